@@ -1,0 +1,62 @@
+"""Compare a Spark result with a DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+TABLES = ["incident_reports", "contact_header", "contact_lines", "pair_features"]
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(data_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        return round(v, 9)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x) for x in v)
+    if hasattr(v, "toArray"):
+        return tuple(norm(float(x)) for x in v.toArray())
+    return v
+
+
+def spark_rows(df) -> list[tuple]:
+    return [tuple(norm(x) for x in row) for row in df.collect()]
+
+
+def duck_rows(data_dir: str, sql: str) -> list[tuple]:
+    con = duck(data_dir)
+    try:
+        return [tuple(norm(x) for x in row) for row in con.execute(sql).fetchall()]
+    finally:
+        con.close()
+
+
+def assert_same_rows(df, data_dir: str, sql: str, ordered: bool = False) -> None:
+    got = spark_rows(df)
+    want = duck_rows(data_dir, sql)
+    if ordered:
+        assert got == want
+        return
+    g, w = Counter(got), Counter(want)
+    missing = list((w - g).elements())[:5]
+    extra = list((g - w).elements())[:5]
+    assert not missing and not extra, f"rows differ: missing {missing}, extra {extra} ({len(got)} vs {len(want)})"
