@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.keyed_draw import keyed_uniform, sample_salt, split_salt
@@ -67,6 +67,28 @@ def class_counts(df: DataFrame, label: str, base_class) -> tuple[int, int]:
     return int(row["base"]), int(row["other"])
 
 
+def balance_condition(
+    df: DataFrame,
+    label: str,
+    base_class=1,
+    ratio: float = 1.0,
+    seed: int = 1234,
+    key: str = "row_id",
+) -> Column:
+    """Keyed keep-condition of ``undersample``: true for every base row and for each
+    other labelled row with probability ``min(1, ratio * n_base / n_other)``.
+
+    Only the two class counts reach the driver.  An input with no base rows or
+    no other rows is an error.
+    """
+    n_base, n_other = class_counts(df, label, base_class)
+    if n_base == 0 or n_other == 0:
+        raise ValueError(f"cannot balance: {n_base} rows of class {base_class!r} and {n_other} other rows")
+    p = min(1.0, ratio * n_base / n_other)
+    kept_other = (F.col(label) != F.lit(base_class)) & (keyed_uniform(key, sample_salt(seed)) < F.lit(p))
+    return (F.col(label) == F.lit(base_class)) | kept_other
+
+
 def undersample(
     df: DataFrame,
     label: str,
@@ -78,18 +100,17 @@ def undersample(
     """Keep every ``base_class`` row and each other row with probability ``min(1, ratio * n_base / n_other)``.
 
     Rows with a null label are dropped.  An input with no base rows or no
-    other rows is an error.  Only the two class counts reach the driver.
+    other rows is an error.  With a ``key`` the draw is keyed and repeatable;
+    without one Spark's per-partition sampler is used.
     """
+    if key is not None:
+        return df.where(balance_condition(df, label, base_class, ratio, seed, key))
     n_base, n_other = class_counts(df, label, base_class)
     if n_base == 0 or n_other == 0:
         raise ValueError(f"cannot balance: {n_base} rows of class {base_class!r} and {n_other} other rows")
     p = min(1.0, ratio * n_base / n_other)
-    base_rows = filter_class(df, label, base_class)
-    if key is None:
-        others = filter_class(df, label, base_class, negate=True).sample(False, p, seed)
-        return union_rows(base_rows, others)
-    kept_other = (F.col(label) != F.lit(base_class)) & (keyed_uniform(key, sample_salt(seed)) < F.lit(p))
-    return df.where((F.col(label) == F.lit(base_class)) | kept_other)
+    others = filter_class(df, label, base_class, negate=True).sample(False, p, seed)
+    return union_rows(filter_class(df, label, base_class), others)
 
 
 def assign_split(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.sources.wide import line_fields
+from tablewright.sources.wide import line_fields, strip_carriage_return
 
 
 def audit_lines(lines: DataFrame, width: int, id_col: str = "line_id", line_col: str = "line") -> DataFrame:
@@ -23,7 +23,7 @@ def audit_lines(lines: DataFrame, width: int, id_col: str = "line_id", line_col:
     digests instead of kilobyte lines, and a text repeated many times is one
     skewed join key that adaptive execution splits.
     """
-    text = F.regexp_replace(F.col(line_col), "\r$", "")
+    text = strip_carriage_return(line_col)
     fields = line_fields(line_col)
     n_fields = F.when(text == "", F.lit(0)).otherwise(F.size(fields)).cast("int")
     n_missing = F.when(text == "", F.lit(0)).otherwise(

@@ -79,9 +79,15 @@ def resolve_positions(names: list[str], wanted: list[str]) -> list[int]:
     return positions
 
 
+def strip_carriage_return(line_col: str = "line"):
+    """The line without one trailing carriage return."""
+    line = F.col(line_col)
+    return F.when(line.endswith("\r"), F.expr(f"substring(`{line_col}`, 1, length(`{line_col}`) - 1)")).otherwise(line)
+
+
 def line_fields(line_col: str = "line"):
-    """The comma-separated fields of a line, after removing one trailing carriage return."""
-    return F.split(F.regexp_replace(F.col(line_col), "\r$", ""), ",")
+    """The comma-separated fields of a line (trailing empty fields kept), after removing one trailing carriage return."""
+    return F.split(strip_carriage_return(line_col), ",", -1)
 
 
 def read_wide(
