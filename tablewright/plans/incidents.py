@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
 from tablewright.functions.incident_time import hour_of_incident, parse_incident_time
 from tablewright.operators import counting, quality, ranking, sketches, versions
-from tablewright.session import work_path
+from tablewright.session import cut_lineage, work_path
 from tablewright.sources import csv_files
 from tablewright.sources.tables import read_table
 
@@ -269,3 +270,52 @@ def write_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> Dat
     out = out or work_path(spark, "incidents_csv")
     csv_files.write_csv(incidents, out)
     return csv_files.read_csv_exact(spark, out, incidents.schema)
+
+
+# ---------------------------------------------------------------- stored report table
+# The report table is stored as Parquet partitioned by a hash bucket of
+# report_id, so a merge reads and rewrites only the buckets its batch touches.
+REPORT_BUCKETS = 16
+BUCKET_COL = "report_bucket"
+
+
+def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
+    return df.withColumn(BUCKET_COL, F.pmod(F.xxhash64("report_id"), F.lit(buckets)).cast("int"))
+
+
+def read_report_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A stored report table without its bucket column (``schema``: the report columns, for a table that may be empty)."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(StructType(list(schema.fields)).add(BUCKET_COL, IntegerType()))
+    return reader.parquet(path).drop(BUCKET_COL)
+
+
+def store_report_table(df: DataFrame, path: str, buckets: int = REPORT_BUCKETS) -> None:
+    """Write a report table (one row per report_id) partitioned by report bucket, replacing it."""
+    _with_bucket(df.select(*INCIDENT_COLUMNS), buckets).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path)
+
+
+def upsert_reports(spark: SparkSession, path: str, batch: DataFrame, buckets: int = REPORT_BUCKETS) -> None:
+    """Merge ``batch`` into the stored report table at ``path`` by report_id.
+
+    Reports absent from the table are inserted; a stored row is replaced when
+    the batch holds a version with a greater ``received_at``.  Only the buckets
+    the batch touches are read (partition pruning) and rewritten (dynamic
+    partition overwrite); the merged rows are checkpointed first so that the
+    overwrite never reads the files it replaces.  Merging the same batch again
+    leaves the table unchanged, so a retried batch is harmless.
+    """
+    incoming = _with_bucket(batch.select(*INCIDENT_COLUMNS), buckets)
+    touched = [r[0] for r in incoming.select(BUCKET_COL).distinct().collect()]  # at most `buckets` values
+    if not touched:
+        return
+    stored = spark.read.schema(incoming.schema).parquet(path).where(F.col(BUCKET_COL).isin(touched))
+    merged = versions.merge_latest(stored.drop(BUCKET_COL), incoming.drop(BUCKET_COL))
+    merged = cut_lineage(_with_bucket(merged, buckets))
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET_COL)
+        .parquet(path)
+    )

@@ -113,6 +113,8 @@ def import_csv(
         header="true",
         multiLine="true",
         escape='"',
+        nullValue=_NULL_SENTINEL,
+        emptyValue="",
         ignoreLeadingWhiteSpace="false",
         ignoreTrailingWhiteSpace="false",
         timestampFormat=TIMESTAMP_FORMAT,
