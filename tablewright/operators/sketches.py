@@ -13,14 +13,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def hll_log_k(max_relative_error: float, sigmas: float = 5.0) -> int:
+    """Smallest HLL ``lgConfigK`` whose relative standard error (about 1.04 / sqrt(2^k))
+    is at most ``max_relative_error / sigmas``."""
+    target = max_relative_error / sigmas
+    for k in range(4, 22):
+        if 1.04 / math.sqrt(2**k) <= target:
+            return k
+    return 21
+
+
 def approx_distinct(df: DataFrame, column: str, max_relative_error: float, out_col: str) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct non-null values.
+    """HyperLogLog estimate of the number of distinct non-null values.
 
-    The sketch's relative standard deviation is set to a fifth of the allowed
-    error, so the allowed error is five standard deviations.
+    The sketch size is chosen so that the allowed error is five standard
+    errors; it does not grow with the data (2^k registers).  Small inputs are
+    counted exactly by the sketch's list and set modes.
     """
-    rsd = max_relative_error / 5.0
-    return df.agg(F.approx_count_distinct(column, rsd=rsd).cast("double").alias(out_col))
+    k = hll_log_k(max_relative_error)
+    return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(column, k)).cast("double").alias(out_col))
 
 
 def approx_top(df: DataFrame, column: str, k: int, max_count_error: float, out_col: str = "est_count") -> DataFrame:

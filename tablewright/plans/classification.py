@@ -260,9 +260,22 @@ def prepare(
     return Prepared(train, test, encoder, max_bins, key, label)
 
 
+def spread_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Rows spread over at least the cluster's parallelism, laid out by key.
+
+    Iterative fits run one task per partition; a small stored table may read
+    back as a single partition.  Hash-partitioning by key and sorting within
+    partitions gives every run the same layout, so seeded fits repeat.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism, key).sortWithinPartitions(key)
+
+
 def predictions(prepared: Prepared, presets: list[models.Preset], seed: int = SEED) -> DataFrame:
     """Fit each preset on the same stored training rows; one row per test row and preset."""
-    train = prepared.train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = spread_by_key(prepared.train, prepared.key).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         frames = []
         for preset in presets:

@@ -23,7 +23,7 @@ _EDGE_SPACE = r"^[ \t\r]+|[ \t\r]+$"
 
 def read_header_text(spark: SparkSession, path: str) -> DataFrame:
     """A header text file as ``(line_no, line)`` rows, numbered from 1."""
-    whole = spark.read.option("wholetext", "true").text(path)
+    whole = spark.read.text(path, wholetext=True)
     return whole.select(F.posexplode(F.split("value", "\n")).alias("pos", "line")).select(
         (F.col("pos") + 1).cast("int").alias("line_no"), "line"
     )
