@@ -102,6 +102,12 @@ FROM labels
 """
 
 
+EXTRACT_COLUMNS_SQL = _HEADER_NAMES_SQL + _LINE_FIELDS_SQL + "SELECT " + ", ".join(
+    f"fields[(SELECT position FROM header_names WHERE name = '{name}') + 1] AS \"{name}\""
+    for name in EXTRACTED_COLUMNS
+) + " FROM split_lines"
+
+
 # ---------------------------------------------------------------- jobs
 def header_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(position, name)`` of every wide-file column in file order, the label last."""
@@ -176,3 +182,16 @@ def extract_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     categorical = [c for c in EXTRACTED_COLUMNS[:-1] if EXTRACTED_TYPES[c] == "string"]
     prepared = classification.prepare(rows, key="line_id", label="class", numeric=numeric, categorical=categorical)
     return classification.compare(prepared, list(models.PRESETS))
+
+
+def extract_columns_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Extract the seven classification columns from the stored wide file, write them as headed CSV, read back.
+
+    Values follow their names (not their file order); short lines give nulls.
+    """
+    from tablewright.session import work_path
+
+    rows = extract_rows(read_contact_lines(spark, data_dir), read_header(spark, data_dir), EXTRACTED_COLUMNS)
+    out = out or work_path(spark, "extracted_columns")
+    csv_files.write_csv(rows, out)
+    return csv_files.read_csv_exact(spark, out, rows.schema)
