@@ -20,21 +20,29 @@ from pyspark.sql import functions as F
 INCIDENT_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2}) (\d{1,2}):(\d{2})$"
 
 
-def _part(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, INCIDENT_TIME_PATTERN, group).cast("int")
-
-
 def parse_incident_time(text: Column | str) -> Column:
-    """``timestamp_ntz`` of an incident time text, seconds zero; null when it does not parse."""
+    """``timestamp_ntz`` of an incident time text, seconds zero; null when it does not parse.
+
+    One regular-expression match checks the whole text; the numbers are then
+    cut out with plain substring searches, and an impossible date or time
+    gives null.
+    """
     text = F.col(text) if isinstance(text, str) else text
+    date_part = F.substring_index(text, " ", 1)
+    time_part = F.substring_index(text, " ", -1)
+    month = F.substring_index(date_part, "/", 1)
+    day = F.substring_index(F.substring_index(date_part, "/", 2), "/", -1)
+    year = F.substring_index(date_part, "/", -1)
+    hour = F.substring_index(time_part, ":", 1)
+    minute = F.substring_index(time_part, ":", -1)
     return F.when(
         text.rlike(INCIDENT_TIME_PATTERN),
         F.try_make_timestamp_ntz(
-            F.lit(2000) + _part(text, 3),
-            _part(text, 1),
-            _part(text, 2),
-            _part(text, 4),
-            _part(text, 5),
+            F.lit(2000) + year.cast("int"),
+            month.cast("int"),
+            day.cast("int"),
+            hour.cast("int"),
+            minute.cast("int"),
             F.lit(0),
         ),
     )

@@ -36,23 +36,41 @@ def first_failure(time_col: str = "cdatetime", text_col: str = "crimedescr") ->
     )
 
 
-def expand_counts(groups: DataFrame, count_col: str, keep: list[str], chunk: int = REPEAT_CHUNK) -> DataFrame:
+def expand_counts(
+    groups: DataFrame, count_col: str, keep: list[str], chunk: int = REPEAT_CHUNK, index_col: str | None = None
+) -> DataFrame:
     """One output row per unit of ``count_col`` in each group, without building large arrays.
 
-    Each group becomes ceil(n / chunk) chunk rows, which are spread over the
-    cluster before being exploded into at most ``chunk`` rows each.
+    Groups of at most ``chunk`` rows are exploded where they are.  Larger
+    groups become ceil(n / chunk) chunk rows, which are spread over the cluster
+    before each is exploded into at most ``chunk`` rows, so a group holding a
+    third of the data is re-emitted by many tasks.  ``index_col`` numbers the
+    rows of each group from 0.  Both paths read the same aggregate, whose
+    shuffle Spark runs once.
     """
-    chunks = groups.select(
+    n = F.col(count_col)
+    small = groups.where((n > 0) & (n <= chunk)).select(
+        *keep, F.posexplode(F.array_repeat(F.lit(True), n.cast("int"))).alias("_index", "_unit")
+    )
+    chunks = groups.where(n > chunk).select(
         *keep,
-        F.col(count_col).alias("_n"),
-        F.explode(F.sequence(F.lit(0), ((F.col(count_col) - 1) / chunk).cast("long"))).alias("_chunk"),
-    ).where(F.col("_n") > 0)
+        n.alias("_n"),
+        F.explode(F.sequence(F.lit(0), ((n - 1) / chunk).cast("long"))).alias("_chunk"),
+    )
     sized = chunks.select(
-        *keep, F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_chunk") * chunk).cast("int").alias("_len")
+        *keep,
+        "_chunk",
+        F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_chunk") * chunk).cast("int").alias("_len"),
     )
     # Spread the chunk rows over the cluster before they are exploded.
     sized = sized.repartition(int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return sized.select(*keep, F.explode(F.array_repeat(F.lit(True), F.col("_len"))).alias("_unit")).drop("_unit")
+    large = sized.select(
+        *keep, "_chunk", F.posexplode(F.array_repeat(F.lit(True), F.col("_len"))).alias("_pos", "_unit")
+    ).select(*keep, (F.col("_chunk") * chunk + F.col("_pos")).alias("_index"))
+    out = small.select(*keep, F.col("_index").cast("long").alias("_index")).unionByName(
+        large.select(*keep, F.col("_index").cast("long").alias("_index"))
+    )
+    return out.withColumnRenamed("_index", index_col) if index_col else out.drop("_index")
 
 
 def quarantine_status(
@@ -61,18 +79,18 @@ def quarantine_status(
     time_col: str = "cdatetime",
     text_col: str = "crimedescr",
 ) -> DataFrame:
-    """``out_cols`` plus ``status`` for every input row."""
+    """``out_cols`` plus ``status`` for every input row.
+
+    One scan and one aggregation: rows are grouped by their full content and
+    first failing check, then each group is re-emitted with its status --
+    the failure for failing rows, else ``ok`` for the first copy and
+    ``repeat`` for the others.
+    """
     checked = df.withColumn("_failure", first_failure(time_col, text_col))
-    failed = checked.where(F.col("_failure").isNotNull()).select(*out_cols, F.col("_failure").alias("status"))
-    passing = checked.where(F.col("_failure").isNull()).drop("_failure")
-    groups = passing.groupBy(*passing.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    firsts = groups.select(*out_cols, F.lit("ok").alias("status"))
-    repeats = expand_counts(
-        groups.select(*out_cols, (F.col("_copies") - 1).alias("_extra")).where(F.col("_extra") > 0),
-        "_extra",
-        list(out_cols),
-    ).withColumn("status", F.lit("repeat"))
-    return failed.unionByName(firsts).unionByName(repeats)
+    groups = checked.groupBy(*df.columns, "_failure").agg(F.count(F.lit(1)).alias("_copies"))
+    rows = expand_counts(groups, "_copies", list(out_cols) + ["_failure"], index_col="_copy")
+    status = F.coalesce(F.col("_failure"), F.when(F.col("_copy") == 0, F.lit("ok")).otherwise(F.lit("repeat")))
+    return rows.select(*out_cols, status.alias("status"))
 
 
 def split_by_status(df: DataFrame, status_col: str = "status") -> tuple[DataFrame, DataFrame]:

@@ -46,14 +46,12 @@ def rank_hours(hour_totals: DataFrame) -> DataFrame:
     """Rank an hour-of-day total table (at most 24 known hours and one null hour).
 
     Known hours get ``rank``; the unknown-time row keeps its total with a null
-    rank.  Rows are ordered by total descending, then hour, unknown last.
+    rank.  Rows are ordered by total descending, then hour, unknown last.  The
+    window runs over the aggregated table (at most 25 rows), ranking known and
+    unknown hours apart so the unknown row never shifts a known hour's rank.
     """
-    known = hour_totals.where(F.col("hour").isNotNull())
-    # At most 24 rows: the hours of a day.
-    ranked = known.withColumn("rank", F.rank().over(Window.orderBy(F.desc("total"))).cast("int"))
-    unknown = hour_totals.where(F.col("hour").isNull()).withColumn("rank", F.lit(None).cast("int"))
-    return (
-        ranked.unionByName(unknown)
-        .select(F.col("hour").cast("int").alias("hour"), "total", "rank")
-        .orderBy(F.col("hour").isNull(), F.desc("total"), F.col("hour"))
+    known_apart = Window.partitionBy(F.col("hour").isNull()).orderBy(F.desc("total"))
+    rank = F.when(F.col("hour").isNotNull(), F.rank().over(known_apart)).cast("int")
+    return hour_totals.select(F.col("hour").cast("int").alias("hour"), "total", rank.alias("rank")).orderBy(
+        F.col("hour").isNull(), F.desc("total"), F.col("hour")
     )
