@@ -12,6 +12,7 @@ layout and task retry gives the same rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -273,13 +274,25 @@ def spread_by_key(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(parallelism, key).sortWithinPartitions(key)
 
 
-def predictions(prepared: Prepared, presets: list[models.Preset], seed: int = SEED) -> DataFrame:
-    """Fit each preset on the same stored training rows; one row per test row and preset."""
+def predictions(prepared: Prepared, presets: list[models.Preset], seed: int = SEED, parallelism: int = 4) -> DataFrame:
+    """Fit each preset on the same stored training rows; one row per test row and preset.
+
+    Presets are independent, so up to ``parallelism`` of them are fitted at
+    once from a thread pool (as MLlib's ``CrossValidator`` does): Spark runs
+    their jobs side by side, which keeps the cluster busy while an iterative
+    fit waits between passes.  Each fit is seeded and reads the same persisted
+    rows, so results do not depend on the order in which fits finish.
+    """
     train = spread_by_key(prepared.train, prepared.key).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+
+        def fit(preset: models.Preset) -> PipelineModel:
+            return models.fit_preset(preset, train, prepared.label, max_bins=prepared.max_bins, seed=seed)
+
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(presets)))) as pool:
+            fitted = list(pool.map(fit, presets))
         frames = []
-        for preset in presets:
-            model = models.fit_preset(preset, train, prepared.label, max_bins=prepared.max_bins, seed=seed)
+        for preset, model in zip(presets, fitted):
             scored = models.score_rows(model, prepared.test)
             score = F.col("score") if preset.threshold is not None else F.lit(None).cast("double")
             frames.append(
