@@ -40,8 +40,11 @@ def category_indexer(columns: list[str], invalid: str = "keep") -> StringIndexer
     )
 
 
-def index_categories(df: DataFrame, columns: list[str], invalid: str = "keep") -> tuple[DataFrame, StringIndexerModel]:
-    """Add ``<column>_index`` for each category column; returns the frame and the fitted model."""
+def index_categories(df: DataFrame, columns: list[str], invalid: str = "error") -> tuple[DataFrame, StringIndexerModel]:
+    """Add ``<column>_index`` for each category column; returns the frame and the fitted model.
+
+    By default a null or unseen value raises; ``invalid="keep"`` gives it index k.
+    """
     model = category_indexer(columns, invalid).fit(df)
     return model.transform(df), model
 
@@ -59,6 +62,11 @@ def feature_assembler(columns: list[str], out_col: str = "features") -> VectorAs
     return VectorAssembler(inputCols=list(columns), outputCol=out_col)
 
 
+def assemble_features(df: DataFrame, columns: list[str], out_col: str = "features") -> DataFrame:
+    """Concatenate numeric, index and vector columns, in the given order, into one vector."""
+    return feature_assembler(columns, out_col).transform(df)
+
+
 def feature_columns(numeric: list[str], categorical: list[str], include_indexes: bool = True) -> list[str]:
     """Vector layout: numbers, then indexes (optional), then indicator blocks, each in column order."""
     return list(numeric) + (index_names(categorical) if include_indexes else []) + one_hot_names(categorical)

@@ -55,3 +55,13 @@ def rank_hours(hour_totals: DataFrame) -> DataFrame:
     return hour_totals.select(F.col("hour").cast("int").alias("hour"), "total", rank.alias("rank")).orderBy(
         F.col("hour").isNull(), F.desc("total"), F.col("hour")
     )
+
+
+def busiest_hours(df: DataFrame, time_col: str = "cdatetime", top: int | None = None) -> DataFrame:
+    """Hours of the day by incidents, ranked; with ``top``, only known hours ranked within it (ties kept)."""
+    from tablewright.operators.counting import count_by_hour
+
+    totals = count_by_hour(df, time_col)
+    if top is None:
+        return rank_hours(totals)
+    return top_with_ties(totals.where(F.col("hour").isNotNull()), "total", top).select("hour", "total", "rank")

@@ -22,8 +22,11 @@ def filter_class(df: DataFrame, label: str, value, negate: bool = False) -> Data
     return df.where(cond)
 
 
-def fill_numeric_nulls(df: DataFrame, columns: list[str], value=0) -> DataFrame:
-    """Replace null (and NaN) in the given numeric columns; other columns are untouched."""
+def fill_numeric_nulls(df: DataFrame, value=0, columns: list[str] | None = None) -> DataFrame:
+    """Replace null (and NaN) in numeric columns (all of them, or ``columns``); text is untouched."""
+    if columns is None:
+        numeric = ("int", "bigint", "smallint", "tinyint", "double", "float")
+        columns = [f.name for f in df.schema.fields if f.dataType.simpleString() in numeric or f.dataType.simpleString().startswith("decimal")]
     return df.fillna(value, subset=list(columns))
 
 

@@ -323,6 +323,27 @@ def compare(prepared: Prepared, presets: list[models.Preset], seed: int = SEED)
     )
 
 
+def compare_presets(
+    df: DataFrame,
+    key: str = KEY,
+    label: str = LABEL,
+    numeric: list[str] = NUMERIC,
+    categorical: list[str] = CATEGORICAL,
+    presets: list[models.Preset] | None = None,
+    balance_on: str = "all",
+    include_indexes: bool = True,
+    seed: int = SEED,
+) -> DataFrame:
+    """Balance, split once, encode on training rows, fit every preset and report each one's test error.
+
+    ``balance_on="train"`` balances only the training rows so the test set
+    keeps its natural class mix; ``include_indexes=False`` leaves the category
+    indexes out of the feature vector (the indicator blocks stay).
+    """
+    prepared = prepare(df, key, label, numeric, categorical, seed, balance_on, include_indexes)
+    return compare(prepared, list(presets or models.PRESETS), seed)
+
+
 def _preset_rows(prepared: Prepared, presets: list[models.Preset], with_score: bool) -> DataFrame:
     rows = predictions(prepared, presets)
     cols = [prepared.key, "preset", prepared.label, "prediction"]
@@ -339,7 +360,7 @@ def filter_class(spark: SparkSession, data_dir: str, value: int = 1, negate: boo
 
 def fill_numeric_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null numeric predictors as 0; text columns and the label untouched."""
-    return sampling.fill_numeric_nulls(read_labelled(spark, data_dir), NUMERIC, 0)
+    return sampling.fill_numeric_nulls(read_labelled(spark, data_dir), 0, NUMERIC)
 
 
 def class_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,7 +419,7 @@ def balanced_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> Data
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency-order index of each category column (null as index k), learned on all rows."""
-    indexed, _ = features.index_categories(read_labelled(spark, data_dir), CATEGORICAL)
+    indexed, _ = features.index_categories(read_labelled(spark, data_dir), CATEGORICAL, invalid="keep")
     return indexed.select(KEY, *features.index_names(CATEGORICAL))
 
 
@@ -409,7 +430,7 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """k indicator slots per category column; null (index k) is all zeros."""
-    indexed, _ = features.index_categories(read_labelled(spark, data_dir), CATEGORICAL)
+    indexed, _ = features.index_categories(read_labelled(spark, data_dir), CATEGORICAL, invalid="keep")
     encoded = features.one_hot(indexed, features.index_names(CATEGORICAL), features.one_hot_names(CATEGORICAL))
     return encoded.select(KEY, *[features.as_array(c).alias(c) for c in features.one_hot_names(CATEGORICAL)])
 
@@ -466,9 +487,9 @@ def score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test error of the ten presets on one shared balanced 70/30 split."""
-    return compare(prepare(read_labelled(spark, data_dir)), list(models.PRESETS))
+    return compare_presets(read_labelled(spark, data_dir))
 
 
 def compare_models_natural_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test error of the ten presets when only training rows are balanced."""
-    return compare(prepare(read_labelled(spark, data_dir), balance_on="train"), list(models.PRESETS))
+    return compare_presets(read_labelled(spark, data_dir), balance_on="train")

@@ -174,14 +174,12 @@ def extracted_labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw wide file: extract and type the seven columns, then compare the ten presets."""
-    from tablewright.operators import models
     from tablewright.plans import classification
 
     rows = extracted_labelled_rows(spark, data_dir)
     numeric = [c for c in EXTRACTED_COLUMNS[:-1] if EXTRACTED_TYPES[c] == "int"]
     categorical = [c for c in EXTRACTED_COLUMNS[:-1] if EXTRACTED_TYPES[c] == "string"]
-    prepared = classification.prepare(rows, key="line_id", label="class", numeric=numeric, categorical=categorical)
-    return classification.compare(prepared, list(models.PRESETS))
+    return classification.compare_presets(rows, key="line_id", label="class", numeric=numeric, categorical=categorical)
 
 
 def extract_columns_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

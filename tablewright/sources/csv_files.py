@@ -98,7 +98,7 @@ def import_csv(
     spark: SparkSession,
     path: str,
     table: str,
-    location: str,
+    location: str | None = None,
     types: dict[str, str] | None = None,
 ) -> DataFrame:
     """Load a headed CSV into the named table ``table`` and return it read back by name.
@@ -107,7 +107,7 @@ def import_csv(
     (an extra pass over the file).  ``types`` overrides the type of chosen
     columns, for example to keep dates or zero-padded codes as text; when every
     column is given no inference pass is made.  The table's files are stored at
-    ``location``.
+    ``location`` (by default, in the session's warehouse).
     """
     reader = spark.read.options(
         header="true",
@@ -128,5 +128,8 @@ def import_csv(
             df = df.select(*[(df[c].cast(types[c]) if c in types else df[c]).alias(c) for c in df.columns])
     else:
         df = reader.option("inferSchema", "true").csv(path)
-    df.write.mode("overwrite").option("path", location).saveAsTable(table)
+    writer = df.write.mode("overwrite")
+    if location:
+        writer = writer.option("path", location)
+    writer.saveAsTable(table)
     return spark.table(table)

@@ -34,17 +34,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def header_columns(header: DataFrame, label: str = LABEL_NAME) -> DataFrame:
+def header_columns(header: DataFrame, label: str = LABEL_NAME, marker: str = INPUTS_MARKER) -> DataFrame:
     """``(position, name)`` for every column of the wide file, in file order, the label last.
 
     Only lines starting with ``@inputs`` contribute: the rest of the line is
     split on commas, each item is trimmed of spaces, tabs and carriage returns,
     and empty items are dropped.
     """
-    inputs = header.where(F.col("line").startswith(INPUTS_MARKER))
+    inputs = header.where(F.col("line").startswith(marker))
     items = inputs.select(
         "line_no",
-        F.posexplode(F.split(F.substring(F.col("line"), len(INPUTS_MARKER) + 1, 1 << 30), ",")).alias("item_no", "raw"),
+        F.posexplode(F.split(F.substring(F.col("line"), len(marker) + 1, 1 << 30), ",")).alias("item_no", "raw"),
     ).select("line_no", "item_no", F.regexp_replace("raw", _EDGE_SPACE, "").alias("name"))
     items = items.where(F.col("name") != "")
     # The header has a fixed size, so numbering its names in one window is cheap.
@@ -56,11 +56,11 @@ def header_columns(header: DataFrame, label: str = LABEL_NAME) -> DataFrame:
     return names.unionByName(label_row)
 
 
-def header_names(header: DataFrame, label: str = LABEL_NAME) -> list[str]:
+def header_names(header: DataFrame, label: str = LABEL_NAME, marker: str = INPUTS_MARKER) -> list[str]:
     """The wide file's column names in file order; raises when no ``@inputs`` line exists."""
-    if header.where(F.col("line").startswith(INPUTS_MARKER)).limit(1).count() == 0:
-        raise ValueError(f"the header has no {INPUTS_MARKER} line")
-    rows = header_columns(header, label).orderBy("position").collect()
+    if header.where(F.col("line").startswith(marker)).limit(1).count() == 0:
+        raise ValueError(f"the header has no {marker} line")
+    rows = header_columns(header, label, marker).orderBy("position").collect()
     return [r["name"] for r in rows]
 
 
@@ -112,6 +112,12 @@ def read_wide(
     )
 
 
+def read_wide_files(spark: SparkSession, data_path: str, header_path: str, wanted: list[str] | None = None) -> DataFrame:
+    """Read a headerless wide text file, its columns named by the header text file at ``header_path``."""
+    names = header_names(read_header_text(spark, header_path))
+    return read_wide(read_lines(spark, data_path), names, wanted)
+
+
 def select_columns(df: DataFrame, names: list[str]) -> DataFrame:
     """Keep ``names`` of ``df`` in the given order; an unknown or repeated name raises."""
     resolve_positions(df.columns, names)

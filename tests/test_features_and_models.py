@@ -9,12 +9,12 @@ from tablewright.plans import classification as jobs
 
 def test_index_order_null_and_unseen(spark):
     df = spark.createDataFrame([("b",), ("a",), ("c",), ("c",)], "x string")
-    _, model = features.index_categories(df, ["x"])
+    _, model = features.index_categories(df, ["x"], invalid="keep")
     probe = spark.createDataFrame([("c",), ("a",), ("b",), ("z",), (None,)], "x string")
     got = [r[0] for r in model.transform(probe).select("x_index").collect()]
     assert got == [0.0, 1.0, 2.0, 3.0, 3.0]
     with pytest.raises(Exception):
-        features.index_categories(df, ["x"], invalid="error")[1].transform(probe).collect()
+        features.index_categories(df, ["x"])[1].transform(probe).collect()
 
 
 def test_vector_length(spark):

@@ -112,3 +112,31 @@ def test_quarantine_statuses_and_large_copy_group(spark):
     many = spark.range(3).select(F.lit(7).alias("k"), F.lit(150_000).alias("n"))
     out = quality.expand_counts(many, "n", ["k"], chunk=65536)
     assert out.count() == 3 * 150_000
+
+
+def test_parse_datetime_with_a_pattern(spark):
+    import pytest
+
+    from tablewright.operators import datetimes
+
+    df = spark.createDataFrame([("2024-03-10 02:30",), ("2024-02-30 01:00",), (None,)], "t string")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        loose = datetimes.parse_datetime(df, "t", "yyyy-MM-dd HH:mm", strict=False, out_col="ts")
+        got = [r["ts"] for r in loose.collect()]
+        assert got == [dt.datetime(2024, 3, 10, 2, 30), None, None]
+        hours = [r["hour"] for r in datetimes.hour_of_day(loose, "ts").collect()]
+        assert hours == [2, None, None]
+        with pytest.raises(Exception):
+            datetimes.parse_datetime(df, "t", "yyyy-MM-dd HH:mm").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_busiest_hours_operator_top(spark):
+    rows = [(t,) for t in ["1/1/24 1:00"] * 3 + ["1/1/24 2:00"] * 3 + ["1/1/24 3:00", "bad", None]]
+    df = spark.createDataFrame(rows, "cdatetime string")
+    top = sorted(tuple(r) for r in ranking.busiest_hours(df, top=1).collect())
+    assert top == [(1, 3, 1), (2, 3, 1)]
+    full = [tuple(r) for r in ranking.busiest_hours(df).collect()]
+    assert full == [(1, 3, 1), (2, 3, 1), (3, 1, 3), (None, 2, None)]
