@@ -66,7 +66,9 @@ def write_csv(df: DataFrame, path: str) -> str:
 def read_csv_exact(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a folder written by ``write_csv`` back with ``schema``.
 
-    The header of every file must name the schema's columns in order.
+    The header of every file must name the schema's columns in order.  Quoted
+    line breaks are allowed, so each file is one read task; ``write_csv``
+    writes one file per task, so the read is as parallel as the write was.
     """
     return spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
 
@@ -100,6 +102,7 @@ def import_csv(
     table: str,
     location: str | None = None,
     types: dict[str, str] | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Load a headed CSV into the named table ``table`` and return it read back by name.
 
@@ -107,11 +110,13 @@ def import_csv(
     (an extra pass over the file).  ``types`` overrides the type of chosen
     columns, for example to keep dates or zero-padded codes as text; when every
     column is given no inference pass is made.  The table's files are stored at
-    ``location`` (by default, in the session's warehouse).
+    ``location`` (by default, in the session's warehouse).  ``multiline`` allows
+    quoted line breaks but makes each file a single read task; leave it off
+    for large files whose text has no line breaks.
     """
     reader = spark.read.options(
         header="true",
-        multiLine="true",
+        multiLine=str(multiline).lower(),
         escape='"',
         nullValue=_NULL_SENTINEL,
         emptyValue="",
@@ -120,7 +125,7 @@ def import_csv(
         timestampFormat=TIMESTAMP_FORMAT,
     )
     if types:
-        header = spark.read.options(header="true", escape='"', multiLine="true").csv(path).columns
+        header = spark.read.options(header="true", escape='"', multiLine=str(multiline).lower()).csv(path).columns
         if set(types) >= set(header):
             df = reader.schema(", ".join(f"`{c}` {types[c]}" for c in header)).csv(path)
         else:
