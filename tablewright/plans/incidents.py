@@ -306,16 +306,19 @@ def upsert_reports(spark: SparkSession, path: str, batch: DataFrame, buckets: in
     overwrite never reads the files it replaces.  Merging the same batch again
     leaves the table unchanged, so a retried batch is harmless.
     """
-    incoming = _with_bucket(batch.select(*INCIDENT_COLUMNS), buckets)
-    touched = [r[0] for r in incoming.select(BUCKET_COL).distinct().collect()]  # at most `buckets` values
-    if not touched:
-        return
-    stored = spark.read.schema(incoming.schema).parquet(path).where(F.col(BUCKET_COL).isin(touched))
-    merged = versions.merge_latest(stored.drop(BUCKET_COL), incoming.drop(BUCKET_COL))
-    merged = cut_lineage(_with_bucket(merged, buckets))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COL)
-        .parquet(path)
-    )
+    incoming = _with_bucket(batch.select(*INCIDENT_COLUMNS), buckets).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = [r[0] for r in incoming.select(BUCKET_COL).distinct().collect()]  # at most `buckets` values
+        if not touched:
+            return
+        stored = spark.read.schema(incoming.schema).parquet(path).where(F.col(BUCKET_COL).isin(touched))
+        merged = versions.merge_latest(stored.drop(BUCKET_COL), incoming.drop(BUCKET_COL))
+        merged = cut_lineage(_with_bucket(merged, buckets))
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET_COL)
+            .parquet(path)
+        )
+    finally:
+        incoming.unpersist()

@@ -35,9 +35,10 @@ def _land(df, landing):
 def _run_twice(spark, scratch_dir, run):
     log = _log(spark)
     landing = os.path.join(scratch_dir, "landing")
-    _land(log.limit(5), landing)
+    early = F.col("received_at") < F.lit(dt.datetime(2024, 1, 4))
+    _land(log.where(early), landing)
     run(streams.read_incident_stream(spark, landing, log.schema))
-    _land(log.exceptAll(log.limit(5)), landing)
+    _land(log.where(~early), landing)
     run(streams.read_incident_stream(spark, landing, log.schema))
     return log
 
