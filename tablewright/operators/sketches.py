@@ -37,11 +37,13 @@ def approx_distinct(df: DataFrame, column: str, max_relative_error: float, out_c
 def approx_top(df: DataFrame, column: str, k: int, max_count_error: float, out_col: str = "est_count") -> DataFrame:
     """The ``k`` most frequent non-null values and their estimated counts.
 
-    Uses a frequent-items sketch (``approx_top_k``) whose a-priori error is
-    below ``max_count_error`` times the number of counted rows.  Items tracked
-    grow as 1 / error, not with the data.
+    Uses a frequent-items sketch (``approx_top_k``).  Its a-priori count error
+    is about 3.5 / (map size) times the number of counted rows, and the map
+    holds at least the tracked items, so tracking 8 / error items keeps the
+    error under half of ``max_count_error``.  Items tracked grow as 1 / error,
+    not with the data.
     """
-    tracked = max(k, int(math.ceil(4.0 / max_count_error)))
+    tracked = max(k, int(math.ceil(8.0 / max_count_error)))
     top = df.where(F.col(column).isNotNull()).agg(
         F.expr(f"approx_top_k(`{column}`, {int(k)}, {tracked})").alias("_top")
     )
