@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.operators import sampling
 from tablewright.plans import classification as jobs
 from tests.conftest import data_root
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 CASES = [
     ("filter_class", jobs.FILTER_CLASS_SQL),

@@ -6,7 +6,7 @@ import pytest
 
 from tablewright.plans import incidents as jobs
 from tests.conftest import data_root
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 CASES = [
     ("count_by_description", jobs.COUNT_BY_DESCRIPTION_SQL),

@@ -8,7 +8,7 @@ from tablewright.operators import wide_lines
 from tablewright.plans import contact as jobs
 from tablewright.sources import wide
 from tests.conftest import data_root
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 CASES = [
     ("header_columns", jobs.HEADER_COLUMNS_SQL),
