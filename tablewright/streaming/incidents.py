@@ -44,14 +44,25 @@ def read_incident_stream(
     )
 
 
-def _run(writer, checkpoint: str) -> None:
-    """Process everything available now, in as many micro-batches as the source allows, then stop."""
-    query: StreamingQuery = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(writer, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
+    """Start the query on ``checkpoint``.
+
+    By default it processes everything available now, in as many micro-batches
+    as the source allows, and stops.  With ``every`` (for example
+    ``"1 minute"``) it keeps running with that processing-time trigger and the
+    started query is returned; stopping it and starting again on the same
+    checkpoint resumes where it stopped.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    if every is not None:
+        return writer.trigger(processingTime=every).start()
+    query: StreamingQuery = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     for progress in query.recentProgress:
         _log_progress(progress)
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
+    return None
 
 
 def _log_progress(progress) -> None:
@@ -82,31 +93,33 @@ def running_hour_totals(stream: DataFrame) -> DataFrame:
     )
 
 
-def count_descriptions(stream: DataFrame, result_path: str, checkpoint: str) -> None:
+def count_descriptions(stream: DataFrame, result_path: str, checkpoint: str, every: str | None = None):
     """Keep the running description counts in the table at ``result_path``."""
     writer = running_description_counts(stream).writeStream.outputMode("complete").foreachBatch(
         _overwrite_table(result_path)
     )
-    _run(writer, checkpoint)
+    return _run(writer, checkpoint, every)
 
 
-def total_hours(stream: DataFrame, result_path: str, checkpoint: str) -> None:
+def total_hours(stream: DataFrame, result_path: str, checkpoint: str, every: str | None = None):
     """Keep the running hourly totals in the table at ``result_path``."""
     writer = running_hour_totals(stream).writeStream.outputMode("complete").foreachBatch(
         _overwrite_table(result_path)
     )
-    _run(writer, checkpoint)
+    return _run(writer, checkpoint, every)
 
 
-def rank_busiest_hours(stream: DataFrame, result_path: str, checkpoint: str) -> None:
+def rank_busiest_hours(stream: DataFrame, result_path: str, checkpoint: str, every: str | None = None):
     """Keep the ranking of hours by incidents (at most 25 rows) in the table at ``result_path``."""
     writer = running_hour_totals(stream).writeStream.outputMode("complete").foreachBatch(
         _overwrite_table(result_path, ranking.rank_hours)
     )
-    _run(writer, checkpoint)
+    return _run(writer, checkpoint, every)
 
 
-def ingest_reports(stream: DataFrame, table_path: str, checkpoint: str, buckets: int = incidents.REPORT_BUCKETS) -> None:
+def ingest_reports(
+    stream: DataFrame, table_path: str, checkpoint: str, buckets: int = incidents.REPORT_BUCKETS, every: str | None = None
+):
     """Upsert each micro-batch into the stored report table by report_id.
 
     The upsert keeps the version with the greatest ``received_at`` and is
@@ -120,7 +133,7 @@ def ingest_reports(stream: DataFrame, table_path: str, checkpoint: str, buckets:
     def upsert(batch: DataFrame, batch_id: int) -> None:
         incidents.upsert_reports(batch.sparkSession, table_path, batch, buckets)
 
-    _run(stream.writeStream.foreachBatch(upsert), checkpoint)
+    return _run(stream.writeStream.foreachBatch(upsert), checkpoint, every)
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
@@ -130,7 +143,7 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def validate_reports(stream: DataFrame, clean_path: str, quarantine_path: str, checkpoint: str) -> None:
+def validate_reports(stream: DataFrame, clean_path: str, quarantine_path: str, checkpoint: str, every: str | None = None):
     """Validate each arriving row; ok rows to the clean table, the rest with their status to quarantine.
 
     Row checks (time text, description) come first and need no state.  A row
@@ -161,7 +174,7 @@ def validate_reports(stream: DataFrame, clean_path: str, quarantine_path: str, c
         finally:
             batch.unpersist()
 
-    _run(combined.writeStream.outputMode("append").foreachBatch(write_statuses), checkpoint)
+    return _run(combined.writeStream.outputMode("append").foreachBatch(write_statuses), checkpoint, every)
 
 
 def batch_statuses(batch: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:

@@ -77,3 +77,17 @@ def test_validation_across_batches(spark, scratch_dir):
     _same(got.select("report_id", "received_at", "status"), quality.quarantine_status(log))
     statuses = sorted(r["status"] for r in got.where(F.col("report_id") == 1).collect())
     assert statuses == ["ok", "ok", "repeat", "repeat"]
+
+
+def test_continuous_trigger_resumes_after_stop(spark, scratch_dir):
+    out, ck = os.path.join(scratch_dir, "counts"), os.path.join(scratch_dir, "ck")
+
+    def run(stream):
+        query = streams.count_descriptions(stream, out, ck, every="1 second")
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    log = _run_twice(spark, scratch_dir, run)
+    _same(spark.read.parquet(out), counting.count_by_category(log, "crimedescr"))
