@@ -62,8 +62,9 @@ def expand_counts(
         "_chunk",
         F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_chunk") * chunk).cast("int").alias("_len"),
     )
-    # Spread the chunk rows over the cluster before they are exploded.
-    sized = sized.repartition(int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Spread the chunk rows over the cluster before they are exploded (hashing
+    # the chunk number sends the chunks of one group to different tasks).
+    sized = sized.repartition(*keep, "_chunk")
     large = sized.select(
         *keep, "_chunk", F.posexplode(F.array_repeat(F.lit(True), F.col("_len"))).alias("_pos", "_unit")
     ).select(*keep, (F.col("_chunk") * chunk + F.col("_pos")).alias("_index"))

@@ -44,7 +44,9 @@ def read_incident_stream(
     )
 
 
-def _run(writer, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
+def _run(
+    spark: SparkSession, writer, checkpoint: str, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery | None:
     """Start the query on ``checkpoint``.
 
     By default it processes everything available now, in as many micro-batches
@@ -52,11 +54,17 @@ def _run(writer, checkpoint: str, every: str | None = None) -> StreamingQuery |
     ``"1 minute"``) it keeps running with that processing-time trigger and the
     started query is returned; stopping it and starting again on the same
     checkpoint resumes where it stopped.
+
+    ``state_partitions`` sets the number of state-store partitions of a new
+    checkpoint (Spark records it there and keeps it on restart); small state,
+    such as one row per hour, needs few.  Otherwise the session's
+    ``spark.sql.shuffle.partitions`` is used.
     """
     writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=every) if every is not None else writer.trigger(availableNow=True)
+    query: StreamingQuery = _start(spark, writer, state_partitions)
     if every is not None:
-        return writer.trigger(processingTime=every).start()
-    query: StreamingQuery = writer.trigger(availableNow=True).start()
+        return query
     query.awaitTermination()
     for progress in query.recentProgress:
         _log_progress(progress)
@@ -65,6 +73,20 @@ def _run(writer, checkpoint: str, every: str | None = None) -> StreamingQuery |
     return None
 
 
+def _start(spark: SparkSession, writer, state_partitions: int | None) -> StreamingQuery:
+    if state_partitions is None:
+        return writer.start()
+    conf = spark.conf
+    key = "spark.sql.shuffle.partitions"
+    before = conf.get(key)
+    conf.set(key, str(int(state_partitions)))
+    try:
+        # The query copies the session's settings when it starts.
+        return writer.start()
+    finally:
+        conf.set(key, before)
+
+
 def _log_progress(progress) -> None:
     import logging
 
@@ -93,28 +115,34 @@ def running_hour_totals(stream: DataFrame) -> DataFrame:
     )
 
 
-def count_descriptions(stream: DataFrame, result_path: str, checkpoint: str, every: str | None = None):
+def count_descriptions(
+    stream: DataFrame, result_path: str, checkpoint: str, every: str | None = None, state_partitions: int | None = None
+):
     """Keep the running description counts in the table at ``result_path``."""
     writer = running_description_counts(stream).writeStream.outputMode("complete").foreachBatch(
         _overwrite_table(result_path)
     )
-    return _run(writer, checkpoint, every)
+    return _run(stream.sparkSession, writer, checkpoint, every, state_partitions)
 
 
-def total_hours(stream: DataFrame, result_path: str, checkpoint: str, every: str | None = None):
+def total_hours(
+    stream: DataFrame, result_path: str, checkpoint: str, every: str | None = None, state_partitions: int | None = None
+):
     """Keep the running hourly totals in the table at ``result_path``."""
     writer = running_hour_totals(stream).writeStream.outputMode("complete").foreachBatch(
         _overwrite_table(result_path)
     )
-    return _run(writer, checkpoint, every)
+    return _run(stream.sparkSession, writer, checkpoint, every, state_partitions)
 
 
-def rank_busiest_hours(stream: DataFrame, result_path: str, checkpoint: str, every: str | None = None):
+def rank_busiest_hours(
+    stream: DataFrame, result_path: str, checkpoint: str, every: str | None = None, state_partitions: int | None = None
+):
     """Keep the ranking of hours by incidents (at most 25 rows) in the table at ``result_path``."""
     writer = running_hour_totals(stream).writeStream.outputMode("complete").foreachBatch(
         _overwrite_table(result_path, ranking.rank_hours)
     )
-    return _run(writer, checkpoint, every)
+    return _run(stream.sparkSession, writer, checkpoint, every, state_partitions)
 
 
 def ingest_reports(
@@ -133,7 +161,7 @@ def ingest_reports(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         incidents.upsert_reports(batch.sparkSession, table_path, batch, buckets)
 
-    return _run(stream.writeStream.foreachBatch(upsert), checkpoint, every)
+    return _run(spark, stream.writeStream.foreachBatch(upsert), checkpoint, every)
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
@@ -143,7 +171,14 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def validate_reports(stream: DataFrame, clean_path: str, quarantine_path: str, checkpoint: str, every: str | None = None):
+def validate_reports(
+    stream: DataFrame,
+    clean_path: str,
+    quarantine_path: str,
+    checkpoint: str,
+    every: str | None = None,
+    state_partitions: int | None = None,
+):
     """Validate each arriving row; ok rows to the clean table, the rest with their status to quarantine.
 
     Row checks (time text, description) come first and need no state.  A row
@@ -174,7 +209,13 @@ def validate_reports(stream: DataFrame, clean_path: str, quarantine_path: str, c
         finally:
             batch.unpersist()
 
-    return _run(combined.writeStream.outputMode("append").foreachBatch(write_statuses), checkpoint, every)
+    return _run(
+        stream.sparkSession,
+        combined.writeStream.outputMode("append").foreachBatch(write_statuses),
+        checkpoint,
+        every,
+        state_partitions,
+    )
 
 
 def batch_statuses(batch: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:

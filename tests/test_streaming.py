@@ -91,3 +91,13 @@ def test_continuous_trigger_resumes_after_stop(spark, scratch_dir):
 
     log = _run_twice(spark, scratch_dir, run)
     _same(spark.read.parquet(out), counting.count_by_category(log, "crimedescr"))
+
+
+def test_state_partitions_apply_to_the_query_only(spark, scratch_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    out, ck = os.path.join(scratch_dir, "hours"), os.path.join(scratch_dir, "ck")
+    log = _run_twice(spark, scratch_dir, lambda s: streams.total_hours(s, out, ck, state_partitions=2))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    _same(spark.read.parquet(out), counting.count_by_hour(log))
+    state = os.path.join(ck, "state", "0")
+    assert sorted(p for p in os.listdir(state) if p.isdigit()) == ["0", "1"]
