@@ -224,27 +224,24 @@ def count_by_description_latest(spark: SparkSession, data_dir: str) -> DataFrame
     return counting.count_by_category(current, "crimedescr")
 
 
-def store_quarantine(statuses: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write ``ok`` rows to the clean table and the others, with their status, to the quarantine table."""
-    statuses.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean, failed = quality.split_by_status(statuses)
-        clean.drop("status").write.mode("overwrite").parquet(clean_path)
-        failed.write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        statuses.unpersist()
+def store_quarantine(statuses: DataFrame, base_path: str) -> tuple[str, str]:
+    """Store ``ok`` rows as the clean table and the others, with their status, as the quarantine table.
+
+    One write, partitioned by ``table``: ``<base>/table=clean`` and
+    ``<base>/table=quarantine`` are each a table of their own.  Writing both
+    from one pass avoids computing the statuses twice or caching them.
+    """
+    kind = F.when(F.col("status") == "ok", F.lit("clean")).otherwise(F.lit("quarantine"))
+    statuses.withColumn("table", kind).write.mode("overwrite").partitionBy("table").parquet(base_path)
+    return f"{base_path}/table=clean", f"{base_path}/table=quarantine"
 
 
-def incident_quarantine(
-    spark: SparkSession, data_dir: str, clean_path: str | None = None, quarantine_path: str | None = None
-) -> DataFrame:
+def incident_quarantine(spark: SparkSession, data_dir: str, base_path: str | None = None) -> DataFrame:
     """Validate every row; store clean rows and failing rows apart; return ``report_id, received_at, status``."""
-    clean_path = clean_path or work_path(spark, "incidents_clean")
-    quarantine_path = quarantine_path or work_path(spark, "incidents_quarantine")
     incidents = read_incidents(spark, data_dir)
     statuses = quality.quarantine_status(incidents, out_cols=tuple(incidents.columns))
-    store_quarantine(statuses, clean_path, quarantine_path)
-    clean = spark.read.parquet(clean_path).select("report_id", "received_at", F.lit("ok").alias("status"))
+    clean_path, quarantine_path = store_quarantine(statuses, base_path or work_path(spark, "incident_validation"))
+    clean = spark.read.parquet(clean_path).select("report_id", "received_at", "status")
     failed = spark.read.parquet(quarantine_path).select("report_id", "received_at", "status")
     return clean.unionByName(failed)
 
