@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INDEX_SUFFIX = "_index"
@@ -107,26 +107,35 @@ def as_array(vector: str | Column) -> Column:
     return vector_to_array(F.col(vector) if isinstance(vector, str) else vector, "float64")
 
 
-def category_vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:
-    """``(column, value, rows, index)``: each column's values with counts and frequency-order indexes.
+# A vocabulary with at most this many (column, value) entries is broadcast to
+# the counts; larger ones are joined with a shuffle.
+BROADCAST_VOCABULARY_LIMIT = 1_000_000
+
 
-    Non-null values get 0.0 ... k-1 by count descending, ties by value; null
-    gets k.  The window runs over the vocabulary (one row per distinct value),
-    never over the data.
+def category_vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``(column, value, rows, index)``: the learned state of the category encoder.
+
+    Indexes come from the fitted indexer itself (values by count descending,
+    ties by value; null as index k); row counts come from one aggregation over
+    the data, all columns at once.  The vocabulary is already on the Spark
+    driver (the indexer keeps it), so it is turned into a small table and
+    joined to the counts, broadcast when its size is under
+    ``BROADCAST_VOCABULARY_LIMIT``.
     """
+    spark = df.sparkSession
+    model = category_indexer(columns, invalid="keep").fit(df)
+    entries = [(c, v, float(i)) for c, labels in zip(columns, model.labelsArray) for i, v in enumerate(labels)]
+    sizes = [(c, float(len(labels))) for c, labels in zip(columns, model.labelsArray)]
+    indexes = spark.createDataFrame(entries, "column string, value string, index double")
+    if len(entries) <= BROADCAST_VOCABULARY_LIMIT:
+        indexes = F.broadcast(indexes)
     stacked = df.select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])
         ).alias("_cell")
     ).select("_cell.*")
     counts = stacked.groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows"))
-    order = Window.partitionBy("column").orderBy(F.desc("rows"), F.asc("value"))
-    known = counts.where(F.col("value").isNotNull())
-    numbered = known.withColumn("index", (F.row_number().over(order) - 1).cast("double"))
-    sizes = known.groupBy("column").agg(F.count(F.lit(1)).cast("double").alias("_k"))
-    nulls = (
-        counts.where(F.col("value").isNull())
-        .join(sizes, "column", "left")
-        .select("column", "value", "rows", F.coalesce(F.col("_k"), F.lit(0.0)).alias("index"))
-    )
-    return numbered.unionByName(nulls)
+    known = counts.where(F.col("value").isNotNull()).join(indexes, ["column", "value"])
+    null_index = F.broadcast(spark.createDataFrame(sizes, "column string, index double"))
+    nulls = counts.where(F.col("value").isNull()).join(null_index, "column")
+    return known.select("column", "value", "rows", "index").unionByName(nulls.select("column", "value", "rows", "index"))
