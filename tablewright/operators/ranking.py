@@ -4,9 +4,9 @@
 rows share a rank and a cut at ``k`` keeps every row tied at the cut.
 
 ``top_with_ties`` never sorts the whole input in one task: Spark finds the
-k largest values with a per-partition top-k (``TakeOrderedAndProject``), only
-the k-th value reaches the driver, the input is filtered against it, and ranks
-come from the at most k distinct values that survive the filter.
+k largest values with a per-partition top-k (``TakeOrderedAndProject``) in a
+scalar subquery, the input is filtered against the k-th value, and ranks come
+from the at most k distinct values that survive the filter -- all in one plan.
 """
 
 from __future__ import annotations
@@ -19,18 +19,17 @@ def top_with_ties(df: DataFrame, value_col: str, k: int, rank_col: str = "rank")
     """Rows whose ``value_col`` ranks within the top ``k`` (descending), with their rank."""
     if k < 1:
         raise ValueError("k must be at least 1")
-    cut_row = (
+    # The k-th largest value, as a scalar subquery of the same plan: a
+    # per-partition top-k, then the smallest of those k values.
+    cut = (
         df.where(F.col(value_col).isNotNull())
         .select(value_col)
         .orderBy(F.desc(value_col))
         .limit(k)
-        .agg(F.min(value_col).alias("cut"))
-        .first()
+        .agg(F.min(value_col))
+        .scalar()
     )
-    cut = cut_row["cut"] if cut_row is not None else None
-    if cut is None:
-        return df.where(F.lit(False)).withColumn(rank_col, F.lit(None).cast("int"))
-    kept = df.where(F.col(value_col) >= F.lit(cut))
+    kept = df.where(F.col(value_col) >= cut)
     # At most k distinct values are >= the k-th largest value, so this table
     # has at most k rows and may be broadcast.
     per_value = kept.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
