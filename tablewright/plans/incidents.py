@@ -220,7 +220,9 @@ def latest_incident_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_by_description_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports per description counted over current versions only."""
-    current = versions.latest_versions(read_incidents(spark, data_dir), versions_col=None)
+    # Only the three columns the count needs travel through the shuffles.
+    log = read_incidents(spark, data_dir).select("report_id", "received_at", "crimedescr")
+    current = versions.latest_versions(log, versions_col=None)
     return counting.count_by_category(current, "crimedescr")
 
 
