@@ -88,3 +88,11 @@ def test_preset_quality(spark, data_dir):
             assert r["test_error"] <= 0.45 + 1 / r["n"] ** 0.5 or r["predicted_classes"] == 1
         else:
             assert r["test_error"] <= bound, r
+
+
+def test_assemble_features_operator_keeps_order(spark):
+    from pyspark.ml.linalg import Vectors
+
+    df = spark.createDataFrame([(1.0, 2.0, Vectors.dense([3.0, 4.0]))], ["a", "b", "v"])
+    out = features.assemble_features(df, ["v", "a", "b"]).select(features.as_array("features")).first()[0]
+    assert out == [3.0, 4.0, 1.0, 2.0]

@@ -83,3 +83,28 @@ def test_extract_columns_from_text_files(spark, scratch_dir):
         f.write("a,b,c,d,1\ne,f,g,h,0\n")
     out = jobs.extract_columns(spark, data_path, header_path, ["f_3", "f_0", "class"], os.path.join(scratch_dir, "out"))
     assert sorted(tuple(r) for r in out.collect()) == [("d", "a", "1"), ("h", "e", "0")]
+
+
+def test_select_columns_by_name(spark):
+    df = spark.createDataFrame([(1, "x", 2.0)], "`PSSM_r1_-4_F` int, b string, c double")
+    assert jobs_select(df, ["c", "PSSM_r1_-4_F"]) == [(2.0, 1)]
+    with pytest.raises(ValueError):
+        wide.select_columns(df, ["nope"])
+    with pytest.raises(ValueError):
+        wide.select_columns(df, ["b", "b"])
+
+
+def jobs_select(df, names):
+    return [tuple(r) for r in wide.select_columns(df, names).collect()]
+
+
+def test_read_wide_files_names_every_field(spark, scratch_dir):
+    header_path = os.path.join(scratch_dir, "h.txt")
+    data_path = os.path.join(scratch_dir, "d.txt")
+    with open(header_path, "w") as f:
+        f.write("@inputs a, b\n@outputs class\n")
+    with open(data_path, "w") as f:
+        f.write("1,2,0\n3\n")
+    df = wide.read_wide_files(spark, data_path, header_path)
+    assert df.columns == ["a", "b", "class"]
+    assert sorted(tuple(r) for r in df.collect()) == [("1", "2", "0"), ("3", None, None)]
