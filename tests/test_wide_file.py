@@ -87,14 +87,14 @@ def test_extract_columns_from_text_files(spark, scratch_dir):
 
 def test_select_columns_by_name(spark):
     df = spark.createDataFrame([(1, "x", 2.0)], "`PSSM_r1_-4_F` int, b string, c double")
-    assert jobs_select(df, ["c", "PSSM_r1_-4_F"]) == [(2.0, 1)]
+    assert _selected(df, ["c", "PSSM_r1_-4_F"]) == [(2.0, 1)]
     with pytest.raises(ValueError):
         wide.select_columns(df, ["nope"])
     with pytest.raises(ValueError):
         wide.select_columns(df, ["b", "b"])
 
 
-def jobs_select(df, names):
+def _selected(df, names):
     return [tuple(r) for r in wide.select_columns(df, names).collect()]
 
 
