@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -154,7 +155,7 @@ def ingest_reports(
     idempotent, so a batch replayed after a failure changes nothing.
     """
     spark = stream.sparkSession
-    if not _table_exists(spark, table_path):
+    if not _table_exists(spark, table_path, stream.schema):
         empty = spark.createDataFrame([], stream.schema)
         incidents.store_report_table(empty, table_path, buckets)
 
@@ -164,11 +165,13 @@ def ingest_reports(
     return _run(spark, stream.writeStream.foreachBatch(upsert), checkpoint, every)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def _table_exists(spark: SparkSession, path: str, schema: StructType) -> bool:
+    """Whether a table folder exists at ``path`` (an empty partitioned table counts)."""
+    try:
+        spark.read.schema(schema).parquet(path).limit(0).collect()
+        return True
+    except AnalysisException:
+        return False
 
 
 def validate_reports(
