@@ -96,3 +96,39 @@ def test_assemble_features_operator_keeps_order(spark):
     df = spark.createDataFrame([(1.0, 2.0, Vectors.dense([3.0, 4.0]))], ["a", "b", "v"])
     out = features.assemble_features(df, ["v", "a", "b"]).select(features.as_array("features")).first()[0]
     assert out == [3.0, 4.0, 1.0, 2.0]
+
+
+@pytest.mark.parametrize("preset", ["svm_1", "lr_light"])
+def test_linear_predictions_follow_their_coefficients(separable, preset):
+    import math
+
+    import numpy as np
+
+    model = models.fit_preset(models.PRESETS_BY_NAME[preset], separable.train, "class")
+    fitted = model.stages[0]
+    w, b = fitted.coefficients.toArray(), fitted.intercept
+    for row in models.score_rows(model, separable.test).select("features", "prediction").collect():
+        margin = float(np.dot(w, row["features"].toArray()) + b)
+        if preset.startswith("svm"):
+            want = 1.0 if margin > 0 else 0.0
+        else:
+            want = 1.0 if 1 / (1 + math.exp(-margin)) > 0.5 else 0.0
+        if abs(margin) > 1e-9:
+            assert row["prediction"] == want
+
+
+def test_presets_equal_directly_configured_estimators(separable):
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.regression import GBTRegressor
+
+    train, test = separable.train, separable.test
+    ours = models.score_rows(models.fit_preset(models.PRESETS_BY_NAME["rf_2"], train, "class", max_bins=separable.max_bins), test)
+    direct = RandomForestClassifier(labelCol="class", numTrees=50, maxDepth=10, seed=1234, maxBins=separable.max_bins).fit(train).transform(test)
+    assert sorted(r[0:2] for r in ours.select("row_id", "prediction").collect()) == sorted(
+        r[0:2] for r in direct.select("row_id", "prediction").collect()
+    )
+    ours = models.score_rows(models.fit_preset(models.PRESETS_BY_NAME["gbt_2"], train, "class", max_bins=separable.max_bins), test)
+    direct = GBTRegressor(labelCol="class", maxIter=20, maxDepth=3, seed=1234, maxBins=separable.max_bins).fit(train).transform(test)
+    got = {r["row_id"]: r["score"] for r in ours.collect()}
+    for r in direct.collect():
+        assert got[r["row_id"]] == r["prediction"]
