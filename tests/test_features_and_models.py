@@ -44,6 +44,7 @@ def test_error_rates(spark):
 
 @pytest.fixture(scope="module")
 def separable(spark):
+    # Labelled rows made up for the test, separable by two predictors.
     rows = []
     for i in range(400):
         label = i % 2

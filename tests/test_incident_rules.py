@@ -78,6 +78,7 @@ def test_normalized_counts_and_variants(spark):
 
 
 def _row(rid, received, desc="THEFT", time_text="1/2/24 3:04"):
+    # An incident row made up for the test.
     return (rid, time_text, "1 A ST", 1, "1A", 10, desc, 100, 38.5, -121.4, received)
 
 

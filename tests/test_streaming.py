@@ -12,6 +12,7 @@ from tests.test_incident_rules import SCHEMA, _row
 
 
 def _log(spark):
+    # A small incident log made up for the test: copies, a correction, a late copy, bad rows.
     t = [dt.datetime(2024, 1, d) for d in range(1, 8)]
     rows = [
         _row(1, t[0], "THEFT", "1/1/24 1:00"),
