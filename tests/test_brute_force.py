@@ -1,5 +1,6 @@
 """Jobs without a SQL statement, checked against independent computations over whole tables."""
 
+import os
 import re
 import unicodedata
 from collections import Counter, defaultdict
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import evaluation
 from tablewright.plans import classification, incidents
+from tests.conftest import data_root
 
 
 def _normal(text):
@@ -20,7 +22,9 @@ def _normal(text):
     return text or None
 
 
-def test_normalized_counts_match_a_python_count(spark, data_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_normalized_counts_match_a_python_count(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
     raw = duckdb.sql(f"SELECT crimedescr FROM '{data_dir}/incident_reports.parquet'").fetchall()
     counts, spellings = Counter(), defaultdict(set)
     for (text,) in raw:
