@@ -81,14 +81,22 @@ def balance_condition(
     """Keyed keep-condition of ``undersample``: true for every base row and for each
     other labelled row with probability ``min(1, ratio * n_base / n_other)``.
 
-    Only the two class counts reach the driver.  An input with no base rows or
-    no other rows is an error.
+    The keep probability is a scalar subquery over one pass of class counts,
+    part of the same plan, so nothing runs until the result is needed.  An input with no base rows or no other
+    rows fails when the plan runs.
     """
-    n_base, n_other = class_counts(df, label, base_class)
-    if n_base == 0 or n_other == 0:
-        raise ValueError(f"cannot balance: {n_base} rows of class {base_class!r} and {n_other} other rows")
-    p = min(1.0, ratio * n_base / n_other)
-    kept_other = (F.col(label) != F.lit(base_class)) & (keyed_uniform(key, sample_salt(seed)) < F.lit(p))
+    sizes = df.agg(
+        F.count_if(F.col(label) == F.lit(base_class)).alias("base"),
+        F.count_if(F.col(label) != F.lit(base_class)).alias("other"),
+    )
+    n_base, n_other = F.col("base"), F.col("other")
+    p = sizes.select(
+        F.when(
+            (n_base == 0) | (n_other == 0),
+            F.raise_error(F.lit(f"cannot balance: class {base_class!r} or the other classes have no rows")),
+        ).otherwise(F.least(F.lit(1.0), F.lit(float(ratio)) * n_base / n_other))
+    ).scalar()
+    kept_other = (F.col(label) != F.lit(base_class)) & (keyed_uniform(key, sample_salt(seed)) < p)
     return (F.col(label) == F.lit(base_class)) | kept_other
 
 

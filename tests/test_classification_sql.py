@@ -70,8 +70,8 @@ def test_sampling_bounds_and_laws(spark, data_dir):
 
 def test_undersample_errors_and_null_labels(spark):
     only_ones = spark.createDataFrame([(1, 1), (2, 1), (3, None)], "row_id long, class int")
-    with pytest.raises(ValueError):
-        sampling.undersample(only_ones, "class", 1, 1.0, 1, key="row_id")
+    with pytest.raises(Exception, match="cannot balance"):
+        sampling.undersample(only_ones, "class", 1, 1.0, 1, key="row_id").collect()
     majority_base = spark.createDataFrame([(i, 1) for i in range(10)] + [(10, 0), (11, None)], "row_id long, class int")
     kept = sampling.undersample(majority_base, "class", 1, 1.0, 1, key="row_id")
     assert sorted(r[0] for r in kept.collect()) == list(range(11))
