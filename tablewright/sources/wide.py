@@ -58,10 +58,11 @@ def header_columns(header: DataFrame, label: str = LABEL_NAME, marker: str = INP
 
 def header_names(header: DataFrame, label: str = LABEL_NAME, marker: str = INPUTS_MARKER) -> list[str]:
     """The wide file's column names in file order; raises when no ``@inputs`` line exists."""
-    if header.where(F.col("line").startswith(marker)).limit(1).count() == 0:
+    names = [r["name"] for r in header_columns(header, label, marker).orderBy("position").collect()]
+    # Only the label came back: either no marker line or marker lines without names.
+    if names == [label] and header.where(F.col("line").startswith(marker)).limit(1).count() == 0:
         raise ValueError(f"the header has no {marker} line")
-    rows = header_columns(header, label, marker).orderBy("position").collect()
-    return [r["name"] for r in rows]
+    return names
 
 
 def resolve_positions(names: list[str], wanted: list[str]) -> list[int]:
