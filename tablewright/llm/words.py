@@ -17,6 +17,8 @@ BLOCK = 1 << 20
 _BLANK = np.zeros(256, bool)
 _BLANK[[32, 9, 10, 11, 12, 13]] = True
 _BYTE = np.random.Generator(np.random.PCG64(20240607)).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+#: The numbers of the bytes in exact hashes.
+EXACT = _BYTE.copy()
 _BYTE[65:91] = _BYTE[97:123]  # capitals hash as small letters
 _BASE = 0x9E3779B97F4A7C15
 _powers = np.ones(1, np.uint64)
@@ -67,8 +69,11 @@ def word_spans(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return starts, ends, np.searchsorted(starts, rows)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the byte spans, which are in order and do not overlap."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, letters: np.ndarray = _BYTE) -> np.ndarray:
+    """64-bit hashes of the byte spans, which are in order and do not overlap.
+
+    ``letters`` gives each byte's number: by default capitals equal small letters.
+    """
     out = np.empty(len(starts), np.uint64)
     i = 0
     while i < len(starts):
@@ -76,7 +81,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         j = max(i + 1, int(np.searchsorted(ends, low + BLOCK, "right")))
         power, inverse = _tables(int(ends[j - 1] - low) + 1)
         part = data[low : ends[j - 1]]
-        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE[part] * power[: len(part)], dtype=np.uint64)))
+        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(letters[part] * power[: len(part)], dtype=np.uint64)))
         a, b = starts[i:j] - low, ends[i:j] - low
         out[i:j] = mix((total[b] - total[a]) * inverse[a] + (b - a).astype(np.uint64))
         i = j
