@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import near_duplicates, packing, token_files, word_bpe
+from tablewright.llm import fingerprints, near_duplicates, packing, quality, repeated_lines, token_files, word_bpe, word_model
 from tablewright.session import work_path
 
 
@@ -47,6 +47,39 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"), width=2)
 
 
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they are."""
+    compared = fingerprints.compare_with_edits(_table(spark, data_dir, "documents"))
+    edited = F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256")
+    return compared.select("doc_id", "n_chars", edited, "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def _remainder(modulus: int) -> Column:
+    """A repeatable split of documents by their ids."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % modulus
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of every document; a tenth of the documents is held out of training."""
+    docs = _table(spark, data_dir, "documents")
+    model = word_model.fit_word_model(docs.filter(_remainder(10) != 0))
+    scored = word_model.score_texts(docs, model)
+    return scored.select("doc_id", (_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from three quarters of the labels."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = quality.fit_quality(docs, _table(spark, data_dir, "labels"), _remainder(4) != 2)
+    scored = quality.score_quality(docs, model)
+    return scored.select("doc_id", (_remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= quality.BOUNDARY).cast("int").alias("predicted"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that match an earlier line of the corpus."""
+    return repeated_lines.remove_repeated_lines(_table(spark, data_dir, "documents")).select("doc_id", "text", "lines_removed")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training sequences of 2048 tokens, each with the corpus's mixture of sources."""
     pieces = packing.pack(_table(spark, data_dir, "documents"), _vocabulary("word_bpe_49k.json"))
