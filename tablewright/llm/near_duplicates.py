@@ -112,8 +112,11 @@ def sketch_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
 def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """The pairs whose union sketch allows the similarity."""
     near = pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
-    # Hashes are compared as signed numbers here and as unsigned ones in the sketch; flipping the top bit makes the orders agree.
-    flip = lambda c: F.transform(c, lambda x: x.bitwiseXOR(F.lit(-(1 << 63))))
+
+    def flip(sketch: str) -> Column:
+        """Sketches are ordered as unsigned numbers, sorting here as signed ones; flipping the top bit makes both agree."""
+        return F.transform(sketch, lambda x: x.bitwiseXOR(F.lit(-(1 << 63))))
+
     union = F.slice(F.sort_array(F.array_union(flip("sketch_a"), flip("sketch_b"))), 1, SKETCH)
     both = F.array_intersect(flip("sketch_a"), flip("sketch_b"))
     return near.filter(F.size(F.array_intersect(union, both)) >= F.size(union) * (percent / 100 - ESTIMATE_ERROR)).select("a", "b")
@@ -146,20 +149,8 @@ def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return found.select("node", "text").dropDuplicates(["node"])
 
 
-def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents whose shingle sets are similar, directly or through others.
-
-    ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Two
-    documents are linked when 100 * |intersection| >= ``percent`` * |union| of
-    their sets of ``width``-word shingles.  Returns one row per input row:
-    ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` that
-    links lead to, itself included) and ``kept`` (it is that document).
-
-    A document with fewer words has its whole word sequence as one shingle; a
-    null or blank text has no shingles and is linked with nothing.  Rows with a
-    null ``doc_id`` are linked like others but never name a component unless
-    no member has an id.  An empty table gives an empty result.
-    """
+def _groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Each row's ``doc_id``, ``text_key`` and ``n_shingles``, and the same of its group's first document."""
     signs = stored(sketch_documents(docs, width, percent), "sketches")
     nodes = stored(
         signs.filter(F.col("node").isNotNull())
@@ -210,11 +201,47 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
                 open_lists = stored(now.join(mixed, "key"), "lists")
 
     if labels is None:
-        groups = nodes.select("node", F.col("low.doc_id").alias("component_id"))
+        groups = nodes.select("node", F.col("low").alias("first"))
     else:
-        named = nodes.select("node", "low.doc_id").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        lowest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-        groups = named.join(lowest, "component").select("node", "component_id")
-    out = signs.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
-    component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return out.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+        named = nodes.select("node", "low").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        groups = named.join(named.groupBy("component").agg(F.min("low").alias("first")), "component").select("node", "first")
+    out = signs.select("doc_id", "text_key", "n_shingles", "node").join(groups, "node", "left")
+    alone = F.col("node").isNull()
+    return out.select(
+        "doc_id",
+        "text_key",
+        "n_shingles",
+        F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("first_id"),
+        F.when(alone, F.col("text_key")).otherwise(F.col("first.text_key")).alias("first_key"),
+    )
+
+
+def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents whose shingle sets are similar, directly or through others.
+
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Two
+    documents are linked when 100 * |intersection| >= ``percent`` * |union| of
+    their sets of ``width``-word shingles.  Returns one row per input row:
+    ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` that
+    links lead to, itself included) and ``kept`` (it is that document).
+
+    A document with fewer words has its whole word sequence as one shingle; a
+    null or blank text has no shingles and is linked with nothing.  Rows with a
+    null ``doc_id`` are linked like others but never name a component unless
+    no member has an id.  An empty table gives an empty result.
+    """
+    groups = _groups(docs, width, percent)
+    return groups.select("doc_id", "n_shingles", F.col("first_id").alias("component_id"), F.col("doc_id").eqNullSafe(F.col("first_id")).alias("kept"))
+
+
+def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one document of each group of ``near_duplicate_groups``, with all its columns.
+
+    It is the one with the smallest ``doc_id``.  Rows that repeat both
+    ``doc_id`` and ``text`` are one document.
+    """
+    first = F.col("doc_id").eqNullSafe(F.col("first_id")) & F.col("text_key").eqNullSafe(F.col("first_key"))
+    kept = _groups(docs, width, percent).filter(first).select(F.coalesce("doc_id", F.lit(-1)).alias("_id"), F.col("doc_id").isNull().alias("_unnamed"), F.col("text_key").alias("_key")).distinct()
+    keyed = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), "_unnamed": F.col("doc_id").isNull(), "_key": F.xxhash64("text")})
+    keys = ["_id", "_unnamed", "_key"]
+    return keyed.join(kept, keys, "left_semi").dropDuplicates(keys).select(*docs.columns)

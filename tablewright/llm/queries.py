@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import fingerprints, near_duplicates, packing, quality, repeated_lines, token_files, word_bpe, word_model
+from tablewright.llm import fingerprints, near_duplicates, packing, page_text, quality, repeated_lines, similar_vectors, token_files, word_bpe, word_model
 from tablewright.session import work_path
 
 
@@ -80,6 +80,16 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     return repeated_lines.remove_repeated_lines(_table(spark, data_dir, "documents")).select("doc_id", "text", "lines_removed")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every web page, laid out as a browser would show it."""
+    return page_text.extract_text(_table(spark, data_dir, "pages")).select("page_id", "url", "text")
+
+
+def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more."""
+    return similar_vectors.similar_vectors(_table(spark, data_dir, "embeddings"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training sequences of 2048 tokens, each with the corpus's mixture of sources."""
     pieces = packing.pack(_table(spark, data_dir, "documents"), _vocabulary("word_bpe_49k.json"))

@@ -67,7 +67,10 @@ def _can_match(percent: int) -> Column:
 
 def _confirmed(pairs: DataFrame, lines: DataFrame, rarity: Column, percent: int) -> DataFrame:
     """Lines (``line``) of the pairs whose full sets reach the similarity with their earlier line."""
-    side = lambda name: lines.select(F.col("line").alias(name), F.col("text").alias(f"{name}_text"))
+
+    def side(name: str) -> DataFrame:
+        return lines.select(F.col("line").alias(name), F.col("text").alias(f"{name}_text"))
+
     full = pairs.join(side("later"), "later").join(side("first"), "first")
     full = full.select("later", _keys(F.col("later_text"), rarity).alias("x"), _keys(F.col("first_text"), rarity).alias("y"))
     both = F.size(F.array_intersect("x", "y"))

@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def ordered_buckets(df: DataFrame, key: str, name: str) -> DataFrame:
+def ordered_buckets(df: DataFrame, key: str, name: str, count: int | None = None) -> DataFrame:
     """Add a bucket number that rises with the numeric column ``key``; nulls have the last one.
 
-    The cut points are quantiles, a few for each shuffle partition, so rows
-    spread evenly; rows of equal key share a bucket.
+    The cut points are quantiles (``count`` buckets; by default a few for each
+    shuffle partition), so rows spread evenly; rows of equal key share a bucket.
     """
-    count = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = count or 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     as_double = df.withColumn(name, F.col(key).cast("double"))
     cuts = sorted(set(as_double.approxQuantile(name, [i / count for i in range(1, count)], 0.2 / count)))
     splits = [-float("inf"), *(cuts or [0.0]), float("inf")]
