@@ -40,7 +40,7 @@ SMALL = 40
 #: Pivots tried for each inverted list before its remaining members meet.
 PIVOTS = 2
 #: Columns of parity bits that bound how much two sets differ.
-PARITIES = ["odd0", "odd1", "odd2", "odd3"]
+PARITIES = [f"odd{k}" for k in range(12)]
 #: The estimate of a sketch lies within this distance of the similarity (over five standard deviations).
 ESTIMATE_ERROR = 0.35
 
@@ -64,19 +64,33 @@ def _list_keys(values: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _parities(sets: list[np.ndarray]) -> list[pa.Array]:
-    """256 bits per set: whether each residue of the hashes occurs an odd number of times."""
-    bits = np.array([np.bincount((s & np.uint64(255)).view(np.int64), minlength=256) & 1 for s in sets], np.uint8).reshape(-1, 256)
+    """Whether each residue of the hashes occurs an odd number of times: 512 bits for all, 256 for an eighth of them."""
+    bits = np.zeros((len(sets), 768), np.uint8)
+    for row, s in zip(bits, sets, strict=True):
+        row[:512] = np.bincount((s & np.uint64(511)).view(np.int64), minlength=512) & 1
+        eighth = s[(s >> np.uint64(9)) & np.uint64(7) == 0] >> np.uint64(12) & np.uint64(255)
+        row[512:] = np.bincount(eighth.view(np.int64), minlength=256) & 1
     return [pa.array(c) for c in np.packbits(bits, axis=1).view(np.int64).T]
 
 
 def _can_match(percent: int) -> Column:
-    """Exact bounds on the similarity of sides ``a`` and ``b`` by their sizes and parities.
+    """Bounds on the similarity of sides ``a`` and ``b`` by their sizes and parities.
 
-    Two sets differ in at least as many shingles as their parity bits do.
+    Two sets differ in at least as many shingles as their parity bits do.  The
+    eighth, which still tells long texts apart, may exceed its share of the
+    differences by five standard deviations.
     """
-    differing = reduce(add, (F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in PARITIES))
+
+    def differing(columns: list[str]) -> Column:
+        return reduce(add, (F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in columns))
+
     n, m = F.col("a.n"), F.col("b.n")
-    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (differing * (100 + percent) <= (n + m) * (100 - percent))
+    most = (n + m) * (100 - percent) / (100 + percent)
+    return (
+        (F.least(n, m) * 100 >= F.greatest(n, m) * percent)
+        & (differing(PARITIES[:8]) <= most)
+        & (differing(PARITIES[8:]) <= most / 8 + 5 * F.sqrt(most * 7 / 64) + 1)
+    )
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -106,7 +120,7 @@ def sketch_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     names=["doc_id", "text_key", "n_shingles", "node", *PARITIES, "sketch", "keys"],
                 )
 
-    return _keyed(docs).mapInArrow(sketches, "doc_id long, text_key long, n_shingles long, node long, odd0 long, odd1 long, odd2 long, odd3 long, sketch array<long>, keys array<long>")
+    return _keyed(docs).mapInArrow(sketches, f"doc_id long, text_key long, n_shingles long, node long, {' long, '.join(PARITIES)} long, sketch array<long>, keys array<long>")
 
 
 def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
