@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The whole-text pattern of an incident time: month/day/yy hour:minute.
-INCIDENT_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2}) (\d{1,2}):(\d{2})$"
+# The whole-text pattern of an incident time: month/day/yy hour:minute.  ``\z`` is the very
+# end of the text, where ``$`` would also match before a last line terminator.
+INCIDENT_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2}) (\d{1,2}):(\d{2})\z"
 
 
 def parse_incident_time(text: Column | str) -> Column:

@@ -107,11 +107,6 @@ def as_array(vector: str | Column) -> Column:
     return vector_to_array(F.col(vector) if isinstance(vector, str) else vector, "float64")
 
 
-# A vocabulary with at most this many (column, value) entries is broadcast to
-# the counts; larger ones are joined with a shuffle.
-BROADCAST_VOCABULARY_LIMIT = 1_000_000
-
-
 def category_vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:
     """``(column, value, rows, index)``: the learned state of the category encoder.
 
@@ -119,16 +114,13 @@ def category_vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:
     ties by value; null as index k); row counts come from one aggregation over
     the data, all columns at once.  The vocabulary is already on the Spark
     driver (the indexer keeps it), so it is turned into a small table and
-    joined to the counts, broadcast when its size is under
-    ``BROADCAST_VOCABULARY_LIMIT``.
+    joined to the counts.
     """
     spark = df.sparkSession
     model = category_indexer(columns, invalid="keep").fit(df)
     entries = [(c, v, float(i)) for c, labels in zip(columns, model.labelsArray) for i, v in enumerate(labels)]
     sizes = [(c, float(len(labels))) for c, labels in zip(columns, model.labelsArray)]
     indexes = spark.createDataFrame(entries, "column string, value string, index double")
-    if len(entries) <= BROADCAST_VOCABULARY_LIMIT:
-        indexes = F.broadcast(indexes)
     stacked = df.select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 def hll_log_k(max_relative_error: float, sigmas: float = 5.0) -> int:
     """Smallest HLL ``lgConfigK`` whose relative standard error (about 1.04 / sqrt(2^k))
-    is at most ``max_relative_error / sigmas``."""
+    is at most ``max_relative_error / sigmas``; an error if the largest sketch is not enough."""
     target = max_relative_error / sigmas
     for k in range(4, 22):
         if 1.04 / math.sqrt(2**k) <= target:
             return k
-    return 21
+    raise ValueError(f"no sketch keeps a relative error of {max_relative_error}; the least is {sigmas * 1.04 / math.sqrt(2**21):.4f}")
 
 
 def approx_distinct(df: DataFrame, column: str, max_relative_error: float, out_col: str) -> DataFrame:
@@ -31,7 +31,9 @@ def approx_distinct(df: DataFrame, column: str, max_relative_error: float, out_c
     counted exactly by the sketch's list and set modes.
     """
     k = hll_log_k(max_relative_error)
-    return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(column, k)).cast("double").alias(out_col))
+    # The sketch passes over empty text, so text is counted with a letter before it.
+    value = F.concat(F.lit("_"), F.col(column)) if dict(df.dtypes)[column] == "string" else F.col(column)
+    return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, k)).cast("double").alias(out_col))
 
 
 def approx_top(df: DataFrame, column: str, k: int, max_count_error: float, out_col: str = "est_count") -> DataFrame:

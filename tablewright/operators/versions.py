@@ -25,16 +25,15 @@ def latest_versions(
     """One row per ``key``: its row with the greatest ``order``, plus the number of distinct ``order`` values."""
     columns = df.columns
     others = [c for c in columns if c not in (key, order)]
+    if not versions_col:
+        current = df.groupBy(key).agg(F.max_by(F.struct(*columns), F.col(order)).alias("_current"))
+        return current.select(*[F.col(f"_current.{c}").alias(c) for c in columns])
     # Copies share key and order: collapse them first (combined map-side).
     distinct_versions = df.groupBy(key, order).agg(*[F.any_value(c).alias(c) for c in others])
-    aggs = [F.max_by(F.struct(*columns), F.col(order)).alias("_current")]
-    if versions_col:
-        aggs.append(F.count(F.lit(1)).alias(versions_col))
+    aggs = [F.max_by(F.struct(*columns), F.col(order)).alias("_current"), F.count(F.lit(1)).alias(versions_col)]
     latest = distinct_versions.groupBy(key).agg(*aggs)
     out = [F.col(f"_current.{c}").alias(c) for c in columns]
-    if versions_col:
-        out.append(F.col(versions_col))
-    return latest.select(*out)
+    return latest.select(*out, versions_col)
 
 
 def merge_latest(target: DataFrame, batch: DataFrame, key: str = "report_id", order: str = "received_at") -> DataFrame:

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from tablewright.sources.wide import line_fields, strip_carriage_return
 
 
+#: Groups that the lines of one repeated text are spread over.
+SALTS = 32
+
+
 def audit_lines(lines: DataFrame, width: int, id_col: str = "line_id", line_col: str = "line") -> DataFrame:
     """Width, missing-value marks, status and repeat flag of every line.
 
@@ -20,8 +24,9 @@ def audit_lines(lines: DataFrame, width: int, id_col: str = "line_id", line_col:
 
     Repeats are found by aggregating a SHA-256 digest of each line to its
     smallest id and joining back on the digest: the shuffle carries 32-byte
-    digests instead of kilobyte lines, and a text repeated many times is one
-    skewed join key that adaptive execution splits.
+    digests instead of kilobyte lines.  Only digests that occur more than once
+    are joined, each repeated for ``SALTS`` groups of lines, so that a text
+    repeated many times is spread over as many tasks.
     """
     text = strip_carriage_return(line_col)
     fields = line_fields(line_col)
@@ -43,9 +48,39 @@ def audit_lines(lines: DataFrame, width: int, id_col: str = "line_id", line_col:
         n_missing.alias("n_missing"),
         status.alias("status"),
     )
-    firsts = checked.groupBy("_digest").agg(F.min(id_col).alias("_first_id"))
-    return checked.join(firsts, "_digest").select(
-        id_col, "n_fields", "n_missing", "status", (F.col(id_col) > F.col("_first_id")).alias("repeat")
+    firsts = checked.groupBy("_digest").agg(F.min(id_col).alias("_first_id"), F.count(F.lit(1)).alias("_copies"))
+    repeated = firsts.where("_copies > 1").select(
+        "_digest", "_first_id", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt")
+    )
+    salted = checked.withColumn("_salt", F.pmod(F.xxhash64(id_col), F.lit(SALTS)).cast("int"))
+    return salted.join(repeated, ["_digest", "_salt"], "left").select(
+        id_col, "n_fields", "n_missing", "status", F.coalesce(F.col(id_col) > F.col("_first_id"), F.lit(False)).alias("repeat")
+    )
+
+
+def profile_columns(lines: DataFrame, names: DataFrame, line_col: str = "line") -> DataFrame:
+    """For each ``(position, name)`` of ``names``: lines with a value, a missing mark or neither, and distinct values.
+
+    Fields are counted per value before the shuffle, so a common value is one
+    row of each task.
+    """
+    cells = lines.select(F.posexplode(line_fields(line_col)).alias("position", "_field"))
+    counts = cells.groupBy("position", F.trim("_field").alias("_value")).agg(F.count(F.lit(1)).alias("_lines"))
+    is_value = ~F.col("_value").isin("", "?")
+    found = counts.groupBy("position").agg(
+        F.sum(F.when(is_value, F.col("_lines"))).alias("_values"),
+        F.sum(F.when(F.col("_value") == "?", F.col("_lines"))).alias("_missing"),
+        F.count_if(is_value).alias("_distinct"),
+    )
+    total = F.broadcast(lines.agg(F.count(F.lit(1)).alias("_all")))  # one row
+    n_values, n_missing = F.coalesce("_values", F.lit(0)), F.coalesce("_missing", F.lit(0))
+    return names.join(found, "position", "left").join(total).select(
+        "position",
+        "name",
+        n_values.alias("n_values"),
+        n_missing.alias("n_missing"),
+        (F.col("_all") - n_values - n_missing).alias("n_absent"),
+        F.coalesce("_distinct", F.lit(0)).alias("n_distinct"),
     )
 
 

@@ -261,17 +261,17 @@ def prepare(
     return Prepared(train, test, encoder, max_bins, key, label)
 
 
-def spread_by_key(df: DataFrame, key: str) -> DataFrame:
-    """Rows spread over at least the cluster's parallelism, laid out by key.
+#: Partitions that models are fitted on.  Seeded fits depend on how rows are laid
+#: out, so the number is fixed; raise it for tables whose partitions grow too large.
+FIT_PARTITIONS = 16
 
-    Iterative fits run one task per partition; a small stored table may read
-    back as a single partition.  Hash-partitioning by key and sorting within
-    partitions gives every run the same layout, so seeded fits repeat.
+
+def spread_by_key(df: DataFrame, key: str, partitions: int = FIT_PARTITIONS) -> DataFrame:
+    """Rows partitioned and sorted by key, whatever layout they were stored in.
+
+    Every run then fits on the same layout, so seeded fits repeat.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism, key).sortWithinPartitions(key)
+    return df.repartition(partitions, key).sortWithinPartitions(key)
 
 
 def predictions(prepared: Prepared, presets: list[models.Preset], seed: int = SEED, parallelism: int = 4) -> DataFrame:

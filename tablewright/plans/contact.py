@@ -90,6 +90,16 @@ SELECT line_id, CAST(n_fields AS INTEGER) AS n_fields, CAST(n_missing AS INTEGER
 FROM measured
 """
 
+WIDE_COLUMN_PROFILE_SQL = _HEADER_NAMES_SQL + _LINE_FIELDS_SQL + r"""
+, cells AS (
+  SELECT h.position, h.name, coalesce(trim(s.fields[h.position + 1]), '') AS value
+  FROM header_names h LEFT JOIN split_lines s ON true
+)
+SELECT position, name, count_if(value NOT IN ('', '?')) AS n_values, count_if(value = '?') AS n_missing,
+       count_if(value = '') AS n_absent, count(DISTINCT value) FILTER (WHERE value NOT IN ('', '?')) AS n_distinct
+FROM cells GROUP BY position, name
+"""
+
 WIDE_CLASS_RATIO_SQL = _HEADER_NAMES_SQL + _LINE_FIELDS_SQL + r"""
 , labels AS (
   SELECT trim(fields[(SELECT position FROM header_names WHERE name = 'class') + 1]) AS label FROM split_lines
@@ -122,6 +132,11 @@ def wide_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide_lines.audit_lines(read_contact_lines(spark, data_dir), len(names))
 
 
+def wide_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values, missing marks, absent fields and distinct values of every wide-file column."""
+    return wide_lines.profile_columns(read_contact_lines(spark, data_dir), header_columns(spark, data_dir))
+
+
 def wide_class_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of class 1 and 0, all other lines, and the ratio of ones to zeros."""
     names = wide.header_names(read_header(spark, data_dir))

@@ -242,10 +242,10 @@ def incident_quarantine(spark: SparkSession, data_dir: str, base_path: str | Non
     """Validate every row; store clean rows and failing rows apart; return ``report_id, received_at, status``."""
     incidents = read_incidents(spark, data_dir)
     statuses = quality.quarantine_status(incidents, out_cols=tuple(incidents.columns))
-    clean_path, quarantine_path = store_quarantine(statuses, base_path or work_path(spark, "incident_validation"))
-    clean = spark.read.parquet(clean_path).select("report_id", "received_at", "status")
-    failed = spark.read.parquet(quarantine_path).select("report_id", "received_at", "status")
-    return clean.unionByName(failed)
+    base_path = base_path or work_path(spark, "incident_validation")
+    store_quarantine(statuses, base_path)
+    # Both tables are read through their folder: either may have no rows and so no files.
+    return spark.read.schema(statuses.schema).parquet(base_path).select("report_id", "received_at", "status")
 
 
 def approx_distinct_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:

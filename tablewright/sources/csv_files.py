@@ -59,7 +59,10 @@ def write_csv(df: DataFrame, path: str) -> str:
     Each task writes its own part file, so nothing passes through one task or
     the driver.
     """
-    df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    options = dict(_WRITE_OPTIONS)
+    if len(df.columns) == 1:
+        options["nullValue"] = _NULL_SENTINEL  # an empty field alone would be a blank line, which readers skip
+    df.write.mode("overwrite").options(**options).csv(path)
     return path
 
 
@@ -85,6 +88,9 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType, sep: str
         .options(
             header="true",
             sep=sep,
+            quote='"',
+            escape='"',
+            multiLine="true",
             enforceSchema="false",
             mode="PERMISSIVE",
             ignoreLeadingWhiteSpace="false",
@@ -102,7 +108,7 @@ def import_csv(
     table: str,
     location: str | None = None,
     types: dict[str, str] | None = None,
-    multiline: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
     """Load a headed CSV into the named table ``table`` and return it read back by name.
 
@@ -111,8 +117,8 @@ def import_csv(
     columns, for example to keep dates or zero-padded codes as text; when every
     column is given no inference pass is made.  The table's files are stored at
     ``location`` (by default, in the session's warehouse).  ``multiline`` allows
-    quoted line breaks but makes each file a single read task; leave it off
-    for large files whose text has no line breaks.
+    quoted line breaks and makes each file a single read task; turn it off for
+    few large files whose text is known to have no line breaks.
     """
     reader = spark.read.options(
         header="true",

@@ -198,7 +198,7 @@ def validate_reports(
     firsts = (
         checked.where(F.col("_failure").isNull())
         .drop("_failure")
-        .dropDuplicates(columns)
+        .dropDuplicates(["report_id", "received_at"])  # rows equal in both are copies
         .withColumn("_first", F.lit(True))
     )
     combined = checked.withColumn("_first", F.lit(False)).unionByName(firsts, allowMissingColumns=True)
@@ -253,6 +253,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_validated(spark: SparkSession, clean_path: str, quarantine_path: str) -> DataFrame:
     """``report_id, received_at, status`` of every validated row."""
-    clean = spark.read.parquet(clean_path).select("report_id", "received_at", F.lit("ok").alias("status"))
-    failed = spark.read.parquet(quarantine_path).select("report_id", "received_at", "status")
+    columns = "report_id long, received_at timestamp, status string"  # either table may have no files
+    clean = spark.read.schema(columns).parquet(clean_path).withColumn("status", F.lit("ok"))
+    failed = spark.read.schema(columns).parquet(quarantine_path)
     return clean.unionByName(failed)

@@ -13,6 +13,7 @@ from tests.sql_check import assert_same_rows
 CASES = [
     ("header_columns", jobs.HEADER_COLUMNS_SQL),
     ("wide_line_audit", jobs.WIDE_LINE_AUDIT_SQL),
+    ("wide_column_profile", jobs.WIDE_COLUMN_PROFILE_SQL),
     ("wide_class_ratio", jobs.WIDE_CLASS_RATIO_SQL),
     ("extract_columns_table", jobs.EXTRACT_COLUMNS_SQL),
 ]
