@@ -15,7 +15,7 @@ from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("head title script style template noscript datalist object iframe audio video canvas svg math".split())
@@ -204,4 +204,4 @@ def extract_text(pages: DataFrame) -> DataFrame:
                 texts = [None if h is None else page_to_text(h) for h in batch.column(kept.index("html")).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*kept, "text"])
 
-    return rows.mapInArrow(extract, rows.withColumn("text", F.lit("").cast("string")).schema)
+    return rows.mapInArrow(extract, StructType([*rows.schema.fields, StructField("text", StringType())]))

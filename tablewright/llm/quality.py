@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tablewright.llm.words import span_hashes, text_bytes, word_spans
 
@@ -153,4 +154,4 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
                 values = pa.array(model.scores(batch.column(kept.index("text"))))
                 yield pa.RecordBatch.from_arrays([*batch.columns, values], names=[*kept, "score"])
 
-    return types.mapInArrow(score, types.withColumn("score", F.lit(0.0)).schema)
+    return types.mapInArrow(score, StructType([*types.schema.fields, StructField("score", DoubleType())]))

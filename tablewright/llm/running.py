@@ -18,7 +18,7 @@ def ordered_buckets(df: DataFrame, key: str, name: str, count: int | None = None
     cuts = sorted(set(as_double.approxQuantile(name, [i / count for i in range(1, count)], 0.2 / count)))
     splits = [-float("inf"), *(cuts or [0.0]), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol=name, outputCol=f"{name}_bucket", handleInvalid="keep").transform(as_double)
-    return ranged.withColumn(name, F.col(f"{name}_bucket").cast("int")).drop(f"{name}_bucket")
+    return ranged.withColumn(name, F.coalesce(F.col(f"{name}_bucket").cast("int"), F.lit(len(splits)))).drop(f"{name}_bucket")
 
 
 def running_total(df: DataFrame, value: str, out: str, bucket: str, order: list[Column], group: list[str] | None = None) -> DataFrame:
