@@ -21,7 +21,7 @@ from tablewright.llm.storage import stored
 #: Lines of fewer words stay as they are.
 LEAST_WORDS = 5
 #: Counters of word frequency; words share one by hash, which affects the order of words alone.
-COUNTERS = 1 << 16
+COUNTERS = 1 << 20
 _MASK = (1 << 56) - 1
 
 
@@ -29,24 +29,33 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[ \t\n\x0B\f\r]+"), lambda w: w != "")
 
 
+def _slot(word: Column) -> Column:
+    return F.pmod(word, F.lit(COUNTERS)).cast("int")
+
+
 def _rarity(docs: DataFrame) -> Column:
-    """An array literal: for each counter the order of magnitude of its words' frequency in all documents."""
-    slot = F.pmod(F.xxhash64("word"), F.lit(COUNTERS))
+    """For each counter one byte: the order of magnitude of its words' frequency in all documents."""
     words = docs.select(F.explode(_words(F.col("text"))).alias("word"))
-    counts = dict(words.groupBy(slot.cast("int").alias("slot")).count().collect())  # at most COUNTERS rows
-    levels = ",".join(str((2 * counts.get(i, 0)).bit_length()) for i in range(COUNTERS))
-    return F.split(F.lit(levels), ",").cast("array<long>")
+    counts = words.groupBy(_slot(F.xxhash64("word")).alias("slot")).count().toPandas()  # at most COUNTERS rows
+    levels = bytearray(COUNTERS)
+    for slot, count in zip(counts["slot"].tolist(), counts["count"].tolist(), strict=True):
+        levels[slot] = (2 * count).bit_length()
+    return F.lit(levels)
 
 
 def _keys(line: Column, rarity: Column) -> Column:
-    """The distinct words of a line as numbers, rare ones first."""
+    """The distinct words of a line as numbers, rare ones first.
+
+    To be selected as it is: ``explode`` keeps Spark from working the array
+    out again for each use.
+    """
 
     def key(word: Column) -> Column:
-        h = F.xxhash64(word)
-        level = F.element_at(rarity, (F.pmod(h, F.lit(COUNTERS)) + 1).cast("int"))
-        return F.shiftleft(level, 56).bitwiseOR(h.bitwiseAND(F.lit(_MASK)))
+        level = F.ascii(F.substring(rarity, _slot(word) + 1, F.lit(1)).cast("string"))
+        return F.shiftleft(level.cast("long"), 56).bitwiseOR(word.bitwiseAND(F.lit(_MASK)))
 
-    return F.sort_array(F.array_distinct(F.transform(_words(line), key)))
+    hashes = F.array_distinct(F.transform(_words(line), lambda w: F.xxhash64(w)))
+    return F.explode(F.array(F.sort_array(F.transform(hashes, key))))
 
 
 def _earlier(a: str, b: str) -> Column:
@@ -72,7 +81,7 @@ def _confirmed(pairs: DataFrame, lines: DataFrame, rarity: Column, percent: int)
         return lines.select(F.col("line").alias(name), F.col("text").alias(f"{name}_text"))
 
     full = pairs.join(side("later"), "later").join(side("first"), "first")
-    full = full.select("later", _keys(F.col("later_text"), rarity).alias("x"), _keys(F.col("first_text"), rarity).alias("y"))
+    full = full.select("later", "first_text", _keys(F.col("later_text"), rarity).alias("x")).select("later", "x", _keys(F.col("first_text"), rarity).alias("y"))
     both = F.size(F.array_intersect("x", "y"))
     return full.filter(both * (100 + percent) >= (F.size("x") + F.size("y")) * percent).select(F.col("later").alias("line")).distinct()
 
@@ -101,6 +110,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     n = F.size("keys")
     first_few = F.slice("keys", 1, n - F.ceil(n * percent / 100).cast("int") + 1)
     entries = sets.select("line", "doc", "line_no", n.alias("n"), parity.alias("parity"), F.posexplode(first_few).alias("at", "word"))
+    entries = entries.filter(F.shiftright("word", 56) > 2)  # a word that occurs once is in no other line
     entries = entries.repartition("word")  # counted and joined where they lie
     common = entries.groupBy("word").agg(F.min(F.struct("doc", "line_no", "line", "n", "parity", "at")).alias("first"), F.count("*").alias("lines"))
     lists = stored(entries.join(common.filter("lines > 1").select("word", "first"), "word"), "word-lists")

@@ -14,5 +14,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     rows whose ids depend on the partitioning keep them.
     """
     path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
