@@ -21,7 +21,8 @@ from tablewright.llm.storage import stored
 #: Lines of fewer words stay as they are.
 LEAST_WORDS = 5
 #: Counters of word frequency; words share one by hash, which affects the order of words alone.
-COUNTERS = 1 << 20
+#: Their values stand in the text of every plan that uses them, so they are few.
+COUNTERS = 1 << 13
 _MASK = (1 << 56) - 1
 
 
