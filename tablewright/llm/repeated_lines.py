@@ -6,9 +6,10 @@ lines of the wanted Jaccard similarity share a word among the first few of
 each, so lines meet on those words; lengths, word positions and parity bits
 then bound the similarity before the full sets confirm it.
 
-Lines first meet the earliest line of each word's list.  Only lines that this
-leaves in place meet the others, so thousands of variants of one line cost as
-many comparisons as there are variants.
+In the list of a word that few lines share, every line meets all earlier ones.
+In a longer list, lines first meet the earliest one; only lines that this leaves
+in place meet the others, so thousands of variants of one line cost as many
+comparisons as there are variants.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from tablewright.llm.storage import stored
 LEAST_WORDS = 5
 #: Counters of word frequency; words share one by hash, which affects the order of words alone.
 #: Their values stand in the text of every plan that uses them, so they are few.
-COUNTERS = 1 << 13
+COUNTERS = 1 << 16
+#: Lists of more lines than this are searched in two steps.  Both ways find the same lines.
+LONG_LIST = 256
 _MASK = (1 << 56) - 1
 
 
@@ -75,16 +78,49 @@ def _can_match(percent: int) -> Column:
     )
 
 
-def _confirmed(pairs: DataFrame, lines: DataFrame, rarity: Column, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Lines (``line``) of the pairs whose full sets reach the similarity with their earlier line."""
 
     def side(name: str) -> DataFrame:
-        return lines.select(F.col("line").alias(name), F.col("text").alias(f"{name}_text"))
+        return texts.select(F.col("line").alias(name), F.col("words").alias(f"{name}_words"))
 
-    full = pairs.join(side("later"), "later").join(side("first"), "first")
-    full = full.select("later", "first_text", _keys(F.col("later_text"), rarity).alias("x")).select("later", "x", _keys(F.col("first_text"), rarity).alias("y"))
-    both = F.size(F.array_intersect("x", "y"))
-    return full.filter(both * (100 + percent) >= (F.size("x") + F.size("y")) * percent).select(F.col("later").alias("line")).distinct()
+    full = pairs.select("first", "later").distinct().join(side("later"), "later").join(side("first"), "first")
+    both = F.size(F.array_intersect("later_words", "first_words"))
+    return full.filter(both * (100 + percent) >= (F.size("later_words") + F.size("first_words")) * percent).select(F.col("later").alias("line")).distinct()
+
+
+def _matched(lines: DataFrame, rarity: Column, percent: int) -> DataFrame:
+    """Lines (``line``) similar to an earlier one; ``lines`` are distinct and have their first place."""
+    sets = lines.select("line", "doc", "line_no", _keys(F.col("text"), rarity).alias("keys")).filter(F.size("keys") >= LEAST_WORDS)
+    parity = F.expr("aggregate(keys, 0L, (bits, k) -> bits ^ shiftleft(1L, cast(k & 63 as int)))")
+    n = F.size("keys")
+    first_few = F.slice("keys", 1, n - F.ceil(n * percent / 100).cast("int") + 1)
+    entries = sets.select("line", "doc", "line_no", n.alias("n"), parity.alias("parity"), F.posexplode(first_few).alias("at", "word"))
+    entries = entries.filter(F.shiftright("word", 56) > 2)  # a word that occurs once is in no other line
+    # Without nulls all uses below have the same plan, so that Spark shuffles the entries once.
+    entries = entries.dropna().repartition("word")
+    common = entries.groupBy("word").agg(F.min(F.struct("doc", "line_no", "line", "n", "parity", "at")).alias("first"), F.count("*").alias("lines"))
+    lists = entries.join(common.filter("lines > 1"), "word")
+
+    short = lists.filter(F.col("lines") <= LONG_LIST).drop("first", "lines")
+    met = entries.alias("a").join(short.alias("b"), (F.col("a.word") == F.col("b.word")) & _earlier("a", "b") & _can_match(percent))
+    met = met.select(F.col("a.line").alias("first_line"), F.col("b.line").alias("line"))
+    found = stored(met.unionByName(lists.filter(F.col("lines") > LONG_LIST).drop("lines"), allowMissingColumns=True), "met-lines")
+
+    pairs = found.filter("word IS NULL").select(F.col("first_line").alias("first"), F.col("line").alias("later"))
+    long = found.filter("word IS NOT NULL")
+    with_first = long.alias("b").select("b.*", F.col("first").alias("a")).filter(F.col("line") != F.col("a.line"))
+    with_first = with_first.select("a", F.struct("line", "n", "parity", "at").alias("b")).filter(_can_match(percent))
+    pairs = pairs.unionByName(with_first.select(F.col("a.line").alias("first"), F.col("b.line").alias("later")))
+
+    needed = pairs.select(F.explode(F.array("first", "later")).alias("line")).unionByName(long.select("line")).distinct()
+    words = F.array_distinct(F.transform(_words(F.col("text")), lambda w: F.xxhash64(w)))
+    texts = stored(lines.select("line", "text").join(needed, "line", "left_semi"), "met-texts").select("line", F.explode(F.array(words)).alias("words"))
+    matched = stored(_confirmed(pairs, texts, percent), "matched")
+
+    long = long.drop("first", "first_line")
+    met = long.alias("a").join(long.join(matched, "line", "left_anti").alias("b"), (F.col("a.word") == F.col("b.word")) & _earlier("a", "b") & _can_match(percent))
+    return matched.unionByName(_confirmed(met.select(F.col("a.line").alias("first"), F.col("b.line").alias("later")), texts, percent))
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -99,36 +135,16 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     repeat both ``doc_id`` and ``text`` are treated alike.
     """
     base = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"), F.xxhash64("text").alias("text_key"), "text")
-    rarity = _rarity(base)
     every = base.select("doc", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
     every = every.filter(F.length("text") >= 2 * LEAST_WORDS - 1).withColumn("line", F.xxhash64("text"))
     lines = stored(
         every.groupBy("line").agg(F.min(F.struct("doc", "line_no")).alias("place"), F.count("*").alias("copies"), F.first("text").alias("text")).select("line", "place.*", "copies", "text"), "lines"
     )
 
-    sets = lines.select("line", "doc", "line_no", _keys(F.col("text"), rarity).alias("keys")).filter(F.size("keys") >= LEAST_WORDS)
-    parity = F.expr("aggregate(keys, 0L, (bits, k) -> bits ^ shiftleft(1L, cast(k & 63 as int)))")
-    n = F.size("keys")
-    first_few = F.slice("keys", 1, n - F.ceil(n * percent / 100).cast("int") + 1)
-    entries = sets.select("line", "doc", "line_no", n.alias("n"), parity.alias("parity"), F.posexplode(first_few).alias("at", "word"))
-    entries = entries.filter(F.shiftright("word", 56) > 2)  # a word that occurs once is in no other line
-    entries = entries.repartition("word")  # counted and joined where they lie
-    common = entries.groupBy("word").agg(F.min(F.struct("doc", "line_no", "line", "n", "parity", "at")).alias("first"), F.count("*").alias("lines"))
-    lists = stored(entries.join(common.filter("lines > 1").select("word", "first"), "word"), "word-lists")
-
-    with_first = lists.alias("b").select("b.*", F.col("first").alias("a")).filter((F.col("line") != F.col("a.line")))
-    pairs = with_first.select("a", F.struct("line", "n", "parity", "at").alias("b")).filter(_can_match(percent))
-    pairs = pairs.select(F.col("a.line").alias("first"), F.col("b.line").alias("later")).distinct()
-    matched = stored(_confirmed(pairs, lines, rarity, percent), "matched")
-
-    open_lines = lists.drop("first").join(matched, "line", "left_anti")
-    met = lists.drop("first").alias("a").join(open_lines.alias("b"), F.col("a.word") == F.col("b.word"))
-    pairs = met.filter(_earlier("a", "b") & _can_match(percent)).select(F.col("a.line").alias("first"), F.col("b.line").alias("later")).distinct()
-    matched = matched.unionByName(_confirmed(pairs, lines, rarity, percent))
-
-    repeated = lines.join(matched.withColumn("matched", F.lit(True)), "line", "left").filter("matched OR copies > 1")
-    repeated = repeated.filter(F.size(F.array_distinct(_words(F.col("text")))) >= LEAST_WORDS)
-    repeated = repeated.select("line", "matched", F.col("doc").alias("first_doc"), F.col("line_no").alias("first_no"))
+    enough = F.when(F.col("copies") > 1, F.size(F.array_distinct(_words(F.col("text")))) >= LEAST_WORDS).otherwise(False)
+    places = lines.select("line", F.col("doc").alias("first_doc"), F.col("line_no").alias("first_no"), enough.alias("copied"))
+    matched = _matched(lines, _rarity(base), percent).withColumn("matched", F.lit(True))
+    repeated = places.join(matched, "line", "left").filter("matched OR copied")
     dropped = every.drop("text").join(repeated, "line").filter("matched OR doc != first_doc OR line_no != first_no")
     dropped = dropped.groupBy("doc", "text_key").agg(F.collect_set("line_no").alias("dropped"))
 

@@ -77,7 +77,9 @@ def test_near_duplicate_groups_equal_all_pairs(spark, rows, width):
     assert kept.count() == len({x for x, s in zip(label, sets, strict=True) if s}) + sum(not s for s in sets)
 
 
-def test_repeated_lines_equal_all_pairs(spark):
+@pytest.mark.parametrize("long_list", [2, repeated_lines.LONG_LIST])
+def test_repeated_lines_equal_all_pairs(spark, monkeypatch, long_list):
+    monkeypatch.setattr(repeated_lines, "LONG_LIST", long_list)
     rows = [r for r in dict.fromkeys(documents()) if r[0] is not None]
     lines = [(r[0], k, frozenset(w for w in re.split(r"[ \t\n\x0B\f\r]+", t.lower()) if w), i) for i, r in enumerate(rows) for k, t in enumerate((r[1] or "").split("\n"))]
     lines = [x for x in lines if len(x[2]) >= repeated_lines.LEAST_WORDS]
