@@ -92,17 +92,19 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 def _matched(lines: DataFrame, rarity: Column, percent: int) -> DataFrame:
     """Lines (``line``) similar to an earlier one; ``lines`` are distinct and have their first place."""
     sets = lines.select("line", "doc", "line_no", _keys(F.col("text"), rarity).alias("keys")).filter(F.size("keys") >= LEAST_WORDS)
-    parity = F.expr("aggregate(keys, 0L, (bits, k) -> bits ^ shiftleft(1L, cast(k & 63 as int)))")
     n = F.size("keys")
+    parity = F.expr("coalesce(aggregate(keys, 0L, (bits, k) -> bits ^ shiftleft(1L, cast(k & 63 as int))), 0L)")
     first_few = F.slice("keys", 1, n - F.ceil(n * percent / 100).cast("int") + 1)
-    entries = sets.select("line", "doc", "line_no", n.alias("n"), parity.alias("parity"), F.posexplode(first_few).alias("at", "word"))
+    bounds = F.struct(n.alias("n"), parity.alias("parity"), first_few.alias("words"))
+    entries = sets.select("line", "doc", "line_no", F.inline(F.array(bounds)))  # worked out once for all words of a line
+    entries = entries.select("line", "doc", "line_no", "n", "parity", F.posexplode("words").alias("at", "word"))
     entries = entries.filter(F.shiftright("word", 56) > 2)  # a word that occurs once is in no other line
-    # Without nulls all uses below have the same plan, so that Spark shuffles the entries once.
-    entries = entries.dropna().repartition("word")
+    # The joins below ask for columns without nulls.  Asked for here, it leaves one plan for all uses, and Spark shuffles the entries once.
+    entries = entries.filter(" AND ".join(f"{c} IS NOT NULL" for c in entries.columns)).repartition("word")
     common = entries.groupBy("word").agg(F.min(F.struct("doc", "line_no", "line", "n", "parity", "at")).alias("first"), F.count("*").alias("lines"))
     lists = entries.join(common.filter("lines > 1"), "word")
 
-    short = lists.filter(F.col("lines") <= LONG_LIST).drop("first", "lines")
+    short = lists.filter((F.col("lines") <= LONG_LIST) & (F.col("line") != F.col("first.line"))).drop("first", "lines")
     met = entries.alias("a").join(short.alias("b"), (F.col("a.word") == F.col("b.word")) & _earlier("a", "b") & _can_match(percent))
     met = met.select(F.col("a.line").alias("first_line"), F.col("b.line").alias("line"))
     found = stored(met.unionByName(lists.filter(F.col("lines") > LONG_LIST).drop("lines"), allowMissingColumns=True), "met-lines")
