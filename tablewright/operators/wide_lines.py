@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.sources.wide import line_fields, strip_carriage_return
@@ -84,6 +84,47 @@ def profile_columns(lines: DataFrame, names: DataFrame, line_col: str = "line")
     )
 
 
+def predictor_strengths(lines: DataFrame, names: DataFrame, class_pos: int, line_col: str = "line") -> DataFrame:
+    """For each ``(position, name)`` of ``names``: how much its values tell about the class, and its rank.
+
+    Only lines of class ``0`` or ``1`` with a value in the column count for it.
+    ``strength`` is the share of class variance that the values explain, less
+    the share expected by chance; it is null unless both classes occur.
+
+    As in ``profile_columns``, fields are counted per value before the shuffle.
+    """
+    fields = line_fields(line_col)
+    label = F.trim(F.get(fields, class_pos))
+    cells = lines.where(label.isin("0", "1")).select(
+        (label == "1").cast("int").alias("_one"), F.posexplode(fields).alias("position", "_field")
+    )
+    values = (
+        cells.groupBy("position", F.trim("_field").alias("_value"))
+        .agg(F.count(F.lit(1)).alias("_lines"), F.sum("_one").alias("_ones"))
+        .where(~F.col("_value").isin("", "?"))
+    )
+    ones = F.col("_ones").cast("double")
+    found = values.groupBy("position").agg(
+        F.sum("_lines").alias("n"),
+        F.count(F.lit(1)).alias("n_distinct"),
+        F.sum("_ones").cast("double").alias("_ones"),
+        F.sum(ones * ones / F.col("_lines")).alias("_squares"),
+    )
+    n, k = F.col("n").cast("double"), F.col("n_distinct")
+    explained = F.try_divide(F.col("_squares") - ones * ones / n, ones * (n - ones) / n)
+    strength = F.round(explained - F.try_divide(k - F.lit(1.0), n - F.lit(1.0)), 9)
+    table = names.join(found, "position", "left").select(
+        "position",
+        "name",
+        F.coalesce("n", F.lit(0)).alias("n"),
+        F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"),
+        strength.alias("strength"),
+    )
+    # The window runs over the column names, not over lines.
+    rank = F.rank().over(Window.orderBy(F.desc_nulls_last("strength")))
+    return table.withColumn("rank", F.when(F.col("strength").isNotNull(), rank).cast("int"))
+
+
 def class_counts(lines: DataFrame, class_pos: int, line_col: str = "line") -> DataFrame:
     """Lines whose label field (trimmed of spaces) is ``1`` or ``0``, the rest, and ones / zeros."""
     label = F.trim(F.get(line_fields(line_col), class_pos))

@@ -291,21 +291,22 @@ def predictions(prepared: Prepared, presets: list[models.Preset], seed: int = SE
 
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(presets)))) as pool:
             fitted = list(pool.map(fit, presets))
-        frames = []
-        for preset, model in zip(presets, fitted):
-            scored = models.score_rows(model, prepared.test)
-            score = F.col("score") if preset.threshold is not None else F.lit(None).cast("double")
-            frames.append(
-                scored.select(
-                    prepared.key,
-                    F.lit(preset.name).alias("preset"),
-                    F.lit(preset.family).alias("family"),
-                    prepared.label,
-                    F.col("prediction").cast("double").alias("prediction"),
-                    score.alias("score"),
-                )
+        # Every model adds its result to the same rows: the test rows are read once.
+        rows = prepared.test
+        for i, (preset, model) in enumerate(zip(presets, fitted)):
+            scored = models.score_rows(model, rows)
+            score = F.col("score") if preset.threshold is not None else F.lit(None)
+            result = F.struct(
+                F.lit(preset.name).alias("preset"),
+                F.lit(preset.family).alias("family"),
+                F.col("prediction").cast("double").alias("prediction"),
+                score.cast("double").alias("score"),
             )
-        return sampling.union_rows(*frames)
+            rows = scored.select(*rows.columns, result.alias(f"_result_{i}"))
+        results = F.explode(F.array(*[f"_result_{i}" for i in range(len(presets))])).alias("_result")
+        return rows.select(prepared.key, prepared.label, results).select(
+            prepared.key, "_result.preset", "_result.family", prepared.label, "_result.prediction", "_result.score"
+        )
     finally:
         train.unpersist()
 

@@ -100,6 +100,28 @@ SELECT position, name, count_if(value NOT IN ('', '?')) AS n_values, count_if(va
 FROM cells GROUP BY position, name
 """
 
+RANK_PREDICTORS_SQL = _HEADER_NAMES_SQL + _LINE_FIELDS_SQL + r"""
+, cells AS (
+  SELECT h.position, trim(s.fields[h.position + 1]) AS value,
+         trim(s.fields[(SELECT position FROM header_names WHERE name = 'class') + 1]) AS label
+  FROM inputs h, split_lines s
+), per_value AS (
+  SELECT position, value, count(*) AS n_v, avg(CAST(label = '1' AS INTEGER)) AS p_v
+  FROM cells WHERE label IN ('0', '1') AND value NOT IN ('', '?') GROUP BY position, value
+), per_column AS (
+  SELECT position, sum(n_v) AS n, count(*) AS k, sum(n_v * p_v) / sum(n_v) AS p FROM per_value GROUP BY position
+), strengths AS (
+  SELECT position, any_value(n) AS n, any_value(k) AS k,
+         CASE WHEN any_value(p) > 1e-12 AND any_value(p) < 1 - 1e-12
+              THEN round(sum(n_v * (p_v - p) * (p_v - p)) / any_value(n * p * (1 - p)) - any_value((k - 1) / (n - 1)), 9)
+         END AS strength
+  FROM per_value JOIN per_column USING (position) GROUP BY position
+)
+SELECT position, name, CAST(coalesce(n, 0) AS BIGINT) AS n, coalesce(k, 0) AS n_distinct, strength,
+       CASE WHEN strength IS NOT NULL THEN CAST(rank() OVER (ORDER BY strength DESC NULLS LAST) AS INTEGER) END AS rank
+FROM inputs LEFT JOIN strengths USING (position)
+"""
+
 WIDE_CLASS_RATIO_SQL = _HEADER_NAMES_SQL + _LINE_FIELDS_SQL + r"""
 , labels AS (
   SELECT trim(fields[(SELECT position FROM header_names WHERE name = 'class') + 1]) AS label FROM split_lines
@@ -137,6 +159,14 @@ def wide_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide_lines.profile_columns(read_contact_lines(spark, data_dir), header_columns(spark, data_dir))
 
 
+def rank_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every input column of the wide file ranked by how much its values tell about the class."""
+    names = wide.header_names(read_header(spark, data_dir))
+    class_pos = wide.resolve_positions(names, [wide.LABEL_NAME])[0]
+    inputs = header_columns(spark, data_dir).where(F.col("position") != class_pos)
+    return wide_lines.predictor_strengths(read_contact_lines(spark, data_dir), inputs, class_pos)
+
+
 def wide_class_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of class 1 and 0, all other lines, and the ratio of ones to zeros."""
     names = wide.header_names(read_header(spark, data_dir))

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from tablewright.functions.incident_time import hour_of_incident, parse_incident_time
-from tablewright.operators import counting, quality, ranking, sketches, versions
-from tablewright.session import cut_lineage, work_path
+from tablewright.functions.text import normalize_description
+from tablewright.operators import anomalies, counting, quality, ranking, sketches, versions
+from tablewright.session import work_path
 from tablewright.sources import csv_files
 from tablewright.sources.tables import read_table
 
@@ -147,6 +148,27 @@ SELECT report_id, received_at,
 FROM checked
 """
 
+INCIDENT_HOTSPOTS_SQL = _CURRENT_VERSIONS_SQL + """
+, cells AS (
+  SELECT CAST(floor(200 * latitude) AS INTEGER) AS cell_lat, CAST(floor(200 * longitude) AS INTEGER) AS cell_lon,
+         count(*) AS reports
+  FROM current
+  WHERE NOT isnan(latitude) AND NOT isnan(longitude)
+    AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+  GROUP BY ALL
+), overall AS (
+  SELECT CAST(count(*) AS DOUBLE) AS n, avg(reports) AS m, stddev_pop(reports) AS d FROM cells
+), blocks AS (
+  SELECT c.cell_lat, c.cell_lon, c.reports, CAST(count(*) AS DOUBLE) AS w, CAST(sum(o.reports) AS DOUBLE) AS s
+  FROM cells c JOIN cells o
+    ON o.cell_lat BETWEEN c.cell_lat - 1 AND c.cell_lat + 1 AND o.cell_lon BETWEEN c.cell_lon - 1 AND c.cell_lon + 1
+  GROUP BY ALL
+)
+SELECT cell_lat, cell_lon, reports,
+       CASE WHEN d > 0 AND w < n THEN round((s - w * m) / (d * sqrt((n * w - w * w) / (n - 1))), 6) END AS z
+FROM blocks, overall
+"""
+
 WRITE_CSV_SQL = """
 SELECT report_id, cdatetime, address, district, beat, grid, crimedescr, ucr_ncic_code,
        latitude, longitude, received_at
@@ -226,6 +248,29 @@ def count_by_description_latest(spark: SparkSession, data_dir: str) -> DataFrame
     return counting.count_by_category(current, "crimedescr")
 
 
+def incident_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hot-spot score of every map cell of 0.005 degrees that has reports, over current versions only."""
+    log = read_incidents(spark, data_dir).select("report_id", "received_at", "latitude", "longitude")
+    return anomalies.hot_cells(versions.latest_versions(log, versions_col=None))
+
+
+def incident_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which an offence was reported far more often than in the four weeks before, over current versions only."""
+    log = read_incidents(spark, data_dir).select("report_id", "received_at", "crimedescr", "cdatetime")
+    current = versions.latest_versions(log, versions_col=None)
+    day = F.to_date(parse_incident_time("cdatetime")).alias("day")
+    # Spellings are brought to their normal form after counting: once per spelling and day.
+    by_spelling = current.groupBy("crimedescr", day).agg(F.count(F.lit(1)).alias("reports"))
+    daily = (
+        by_spelling.where(F.col("day").isNotNull())
+        .select(normalize_description(F.col("crimedescr")).alias("description"), "day", "reports")
+        .where(F.col("description").isNotNull())
+        .groupBy("description", "day")
+        .agg(F.sum("reports").alias("reports"))
+    )
+    return anomalies.daily_spikes(daily, "description")
+
+
 def store_quarantine(statuses: DataFrame, base_path: str) -> tuple[str, str]:
     """Store ``ok`` rows as the clean table and the others, with their status, as the quarantine table.
 
@@ -273,51 +318,82 @@ def write_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> Dat
 
 # ---------------------------------------------------------------- stored report table
 # The report table is stored as Parquet partitioned by a hash bucket of
-# report_id, so a merge reads and rewrites only the buckets its batch touches.
+# report_id and, below it, the version of the bucket.  A merge reads and writes
+# only the buckets its batch touches, each as a new version; readers take the
+# newest version of every bucket.
 REPORT_BUCKETS = 16
 BUCKET_COL = "report_bucket"
+VERSION_COL = "bucket_version"
 
 
 def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
     return df.withColumn(BUCKET_COL, F.pmod(F.xxhash64("report_id"), F.lit(buckets)).cast("int"))
 
 
+def _newest_versions(table: DataFrame) -> dict[int, int]:
+    """The newest version of each bucket; no column of the files is read."""
+    newest = table.groupBy(BUCKET_COL).agg(F.max(VERSION_COL))
+    return {bucket: version for bucket, version in newest.collect()}  # one row per bucket
+
+
+def _at_versions(table: DataFrame, newest: dict[int, int]) -> DataFrame:
+    buckets_at: dict[int, list[int]] = {}
+    for bucket, version in newest.items():
+        buckets_at.setdefault(version, []).append(bucket)
+    chosen = F.lit(False)
+    for version, buckets in buckets_at.items():
+        chosen = chosen | ((F.col(VERSION_COL) == version) & F.col(BUCKET_COL).isin(buckets))
+    return table.where(chosen).drop(BUCKET_COL, VERSION_COL)
+
+
+def _stored_schema(schema: StructType) -> StructType:
+    return StructType(list(schema.fields)).add(BUCKET_COL, IntegerType()).add(VERSION_COL, IntegerType())
+
+
 def read_report_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """A stored report table without its bucket column (``schema``: the report columns, for a table that may be empty)."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(StructType(list(schema.fields)).add(BUCKET_COL, IntegerType()))
-    return reader.parquet(path).drop(BUCKET_COL)
+    """The reports stored at ``path`` as of now (``schema``: the report columns, for a table that may be empty)."""
+    reader = spark.read if schema is None else spark.read.schema(_stored_schema(schema))
+    table = reader.parquet(path)
+    return _at_versions(table, _newest_versions(table))
 
 
 def store_report_table(df: DataFrame, path: str, buckets: int = REPORT_BUCKETS) -> None:
     """Write a report table (one row per report_id) partitioned by report bucket, replacing it."""
-    _with_bucket(df.select(*INCIDENT_COLUMNS), buckets).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path)
+    rows = _with_bucket(df.select(*INCIDENT_COLUMNS), buckets).withColumn(VERSION_COL, F.lit(0))
+    rows.write.mode("overwrite").partitionBy(BUCKET_COL, VERSION_COL).parquet(path)
 
 
-def upsert_reports(spark: SparkSession, path: str, batch: DataFrame, buckets: int = REPORT_BUCKETS) -> None:
-    """Merge ``batch`` into the stored report table at ``path`` by report_id.
+def upsert_reports(spark: SparkSession, path: str, batch: DataFrame, buckets: int = REPORT_BUCKETS) -> dict[int, str]:
+    """Merge ``batch`` into the stored report table at ``path`` by report_id; return the folder written for each bucket.
 
     Reports absent from the table are inserted; a stored row is replaced when
     the batch holds a version with a greater ``received_at``.  Only the buckets
-    the batch touches are read (partition pruning) and rewritten (dynamic
-    partition overwrite); the merged rows are checkpointed first so that the
-    overwrite never reads the files it replaces.  Merging the same batch again
-    leaves the table unchanged, so a retried batch is harmless.
+    the batch touches are read and written, each as a new version beside the
+    one it replaces.  A version's folder is moved into place whole, so a merge
+    that stops halfway leaves every bucket as it was or merged, and merging the
+    same batch again completes it.  One merge may run at a time.
+
+    Replaced versions stay on disk; whoever merges many batches may remove them
+    once no reader uses them.
     """
     incoming = _with_bucket(batch.select(*INCIDENT_COLUMNS), buckets).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         touched = [r[0] for r in incoming.select(BUCKET_COL).distinct().collect()]  # at most `buckets` values
         if not touched:
-            return
-        stored = spark.read.schema(incoming.schema).parquet(path).where(F.col(BUCKET_COL).isin(touched))
-        merged = versions.merge_latest(stored.drop(BUCKET_COL), incoming.drop(BUCKET_COL))
-        merged = cut_lineage(_with_bucket(merged, buckets))
+            return {}
+        table = spark.read.schema(_stored_schema(batch.select(*INCIDENT_COLUMNS).schema)).parquet(path)
+        newest = _newest_versions(table)
+        version = 1 + max(newest.values(), default=-1)
+        stored = _at_versions(table, {b: v for b, v in newest.items() if b in touched})
+        merged = versions.merge_latest(stored, incoming.drop(BUCKET_COL))
         (
-            merged.write.mode("overwrite")
+            _with_bucket(merged, buckets)
+            .withColumn(VERSION_COL, F.lit(version))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET_COL)
+            .partitionBy(BUCKET_COL, VERSION_COL)
             .parquet(path)
         )
+        return {b: f"{path}/{BUCKET_COL}={b}/{VERSION_COL}={version}" for b in touched}
     finally:
         incoming.unpersist()

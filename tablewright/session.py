@@ -28,25 +28,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def enable_checkpoints(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` use the configured shared folder."""
-    root = checkpoint_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path below the checkpoint root for one stored table."""
     return f"{checkpoint_root(spark)}/tablewright/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the checkpoint folder and return a frame reading it.
-
-    Used where a later step must not recompute an earlier one (for example
-    before overwriting a table the plan itself reads) and where a long plan
-    should restart from stored data after an executor is lost.
-    """
-    enable_checkpoints(df.sparkSession)
-    return df.checkpoint(eager=True)
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job wrote itself earlier in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 from tablewright.functions.incident_time import hour_of_incident
 from tablewright.operators import quality, ranking
 from tablewright.plans import incidents
+from tablewright.session import remove_own_folder
 
 BATCH_COL = "batch_id"
 
@@ -146,21 +147,55 @@ def rank_busiest_hours(
     return _run(stream.sparkSession, writer, checkpoint, every, state_partitions)
 
 
+def rank_top_descriptions(
+    stream: DataFrame,
+    result_path: str,
+    checkpoint: str,
+    top: int = 10,
+    every: str | None = None,
+    state_partitions: int | None = None,
+):
+    """Keep the ``top`` most frequent descriptions, ties included, in the table at ``result_path``.
+
+    The state holds the full count of every description, so one that leaves the
+    top and returns later loses nothing.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.where(F.col("crimedescr").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            ranked = ranking.top_with_ties(counts, "count", top).select("crimedescr", "count", "rank")
+            ranked.write.mode("overwrite").parquet(result_path)
+        finally:
+            counts.unpersist()
+
+    writer = running_description_counts(stream).writeStream.outputMode("complete").foreachBatch(write)
+    return _run(stream.sparkSession, writer, checkpoint, every, state_partitions)
+
+
 def ingest_reports(
     stream: DataFrame, table_path: str, checkpoint: str, buckets: int = incidents.REPORT_BUCKETS, every: str | None = None
 ):
     """Upsert each micro-batch into the stored report table by report_id.
 
     The upsert keeps the version with the greatest ``received_at`` and is
-    idempotent, so a batch replayed after a failure changes nothing.
+    idempotent, so a batch replayed after a failure changes nothing.  Bucket
+    versions that this run wrote are removed one merge after they were
+    replaced, so that a reader of the table has time to finish.
     """
     spark = stream.sparkSession
     if not _table_exists(spark, table_path, stream.schema):
         empty = spark.createDataFrame([], stream.schema)
         incidents.store_report_table(empty, table_path, buckets)
 
+    written: dict[int, list[str]] = {}  # this run's version folders of each bucket
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        incidents.upsert_reports(batch.sparkSession, table_path, batch, buckets)
+        for bucket, folder in incidents.upsert_reports(batch.sparkSession, table_path, batch, buckets).items():
+            own = written.setdefault(bucket, [])
+            own.append(folder)
+            if len(own) > 2:
+                remove_own_folder(spark, own.pop(0))
 
     return _run(spark, stream.writeStream.foreachBatch(upsert), checkpoint, every)
 

@@ -20,6 +20,7 @@ CASES = [
     ("latest_incident_versions", jobs.LATEST_INCIDENT_VERSIONS_SQL),
     ("count_by_description_latest", jobs.COUNT_BY_DESCRIPTION_LATEST_SQL),
     ("incident_quarantine", jobs.INCIDENT_QUARANTINE_SQL),
+    ("incident_hotspots", jobs.INCIDENT_HOTSPOTS_SQL),
     ("write_csv", jobs.WRITE_CSV_SQL),
 ]
 

@@ -65,6 +65,13 @@ def test_hour_totals_and_ranking_resume(spark, scratch_dir):
     _same(spark.read.parquet(ranked), ranking.rank_hours(counting.count_by_hour(log)))
 
 
+def test_top_descriptions_resume(spark, scratch_dir):
+    out, ck = os.path.join(scratch_dir, "top"), os.path.join(scratch_dir, "ck")
+    log = _run_twice(spark, scratch_dir, lambda s: streams.rank_top_descriptions(s, out, ck, top=2))
+    counts = counting.count_by_category(log, "crimedescr").where("crimedescr IS NOT NULL")
+    _same(spark.read.parquet(out), ranking.top_with_ties(counts, "count", 2).select("crimedescr", "count", "rank"))
+
+
 def test_ingest_keeps_current_versions(spark, scratch_dir):
     table, ck = os.path.join(scratch_dir, "reports"), os.path.join(scratch_dir, "ck")
     log = _run_twice(spark, scratch_dir, lambda s: streams.ingest_reports(s, table, ck, buckets=4))

@@ -14,6 +14,7 @@ CASES = [
     ("header_columns", jobs.HEADER_COLUMNS_SQL),
     ("wide_line_audit", jobs.WIDE_LINE_AUDIT_SQL),
     ("wide_column_profile", jobs.WIDE_COLUMN_PROFILE_SQL),
+    ("rank_predictors", jobs.RANK_PREDICTORS_SQL),
     ("wide_class_ratio", jobs.WIDE_CLASS_RATIO_SQL),
     ("extract_columns_table", jobs.EXTRACT_COLUMNS_SQL),
 ]
