@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.storage import stored
 
-#: Lines of fewer words stay as they are.
-LEAST_WORDS = 5
 #: Counters of word frequency; words share one by hash, which affects the order of words alone.
 #: Their values stand in the text of every plan that uses them, so they are few.
 COUNTERS = 1 << 16
@@ -91,7 +89,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 def _matched(lines: DataFrame, rarity: Column, percent: int) -> DataFrame:
     """Lines (``line``) similar to an earlier one; ``lines`` are distinct and have their first place."""
-    sets = lines.select("line", "doc", "line_no", _keys(F.col("text"), rarity).alias("keys")).filter(F.size("keys") >= LEAST_WORDS)
+    sets = lines.select("line", "doc", "line_no", _keys(F.col("text"), rarity).alias("keys")).filter(F.size("keys") > 0)
     n = F.size("keys")
     parity = F.expr("coalesce(aggregate(keys, 0L, (bits, k) -> bits ^ shiftleft(1L, cast(k & 63 as int))), 0L)")
     first_few = F.slice("keys", 1, n - F.ceil(n * percent / 100).cast("int") + 1)
@@ -132,18 +130,18 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     without the dropped lines, and ``lines_removed`` tells their number.  Lines
     match when the Jaccard similarity of their word sets (letter case aside) is
     at least ``percent`` / 100.  Lines are ordered by ``doc_id``, then by
-    place; rows without a ``doc_id`` come last.  Lines of fewer than
-    ``LEAST_WORDS`` words always stay, as do null and empty texts.  Rows that
-    repeat both ``doc_id`` and ``text`` are treated alike.
+    place; rows without a ``doc_id`` come last.  Lines without a word always
+    stay, as do null and empty texts.  Rows that repeat both ``doc_id`` and
+    ``text`` are treated alike.
     """
     base = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"), F.xxhash64("text").alias("text_key"), "text")
     every = base.select("doc", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    every = every.filter(F.length("text") >= 2 * LEAST_WORDS - 1).withColumn("line", F.xxhash64("text"))
+    every = every.filter(F.col("text") != "").withColumn("line", F.xxhash64("text"))
     lines = stored(
         every.groupBy("line").agg(F.min(F.struct("doc", "line_no")).alias("place"), F.count("*").alias("copies"), F.first("text").alias("text")).select("line", "place.*", "copies", "text"), "lines"
     )
 
-    enough = F.when(F.col("copies") > 1, F.size(F.array_distinct(_words(F.col("text")))) >= LEAST_WORDS).otherwise(False)
+    enough = F.when(F.col("copies") > 1, F.size(_words(F.col("text"))) > 0).otherwise(False)
     places = lines.select("line", F.col("doc").alias("first_doc"), F.col("line_no").alias("first_no"), enough.alias("copied"))
     matched = _matched(lines, _rarity(base), percent).withColumn("matched", F.lit(True))
     repeated = places.join(matched, "line", "left").filter("matched OR copied")

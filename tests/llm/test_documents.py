@@ -80,13 +80,15 @@ def test_near_duplicate_groups_equal_all_pairs(spark, rows, width):
 @pytest.mark.parametrize("long_list", [2, repeated_lines.LONG_LIST])
 def test_repeated_lines_equal_all_pairs(spark, monkeypatch, long_list):
     monkeypatch.setattr(repeated_lines, "LONG_LIST", long_list)
-    rows = [r for r in dict.fromkeys(documents()) if r[0] is not None]
+    short = ["Amen.\n漢字かな交じりの文\none two three four\n \n", "so be it\namen.\n漢字かな交じりの文\n \none two three four five\nbe it so", "Amen."]
+    rows = [r for r in dict.fromkeys(documents()) if r[0] is not None] + [(900 + i, t, "s0") for i, t in enumerate(short)]
     lines = [(r[0], k, frozenset(w for w in re.split(r"[ \t\n\x0B\f\r]+", t.lower()) if w), i) for i, r in enumerate(rows) for k, t in enumerate((r[1] or "").split("\n"))]
-    lines = [x for x in lines if len(x[2]) >= repeated_lines.LEAST_WORDS]
+    lines = [x for x in lines if x[2]]
     gone = collections.defaultdict(set)
     for doc, k, words, i in lines:
         if any((d, n) < (doc, k) and 180 * len(words & w) >= 80 * (len(words) + len(w)) for d, n, w, _ in lines):
             gone[i].add(k)
+    assert [sorted(gone[len(rows) - k]) for k in (3, 2, 1)] == [[], [1, 2, 4, 5], [0]]
     want = [(r[0], None if r[1] is None else "\n".join(t for k, t in enumerate(r[1].split("\n")) if k not in gone[i]), len(gone[i])) for i, r in enumerate(rows)]
     got = repeated_lines.remove_repeated_lines(frame(spark, rows))
     assert got.columns == [*frame(spark, rows).columns, "lines_removed"] and sum(map(len, gone.values())) > 20
