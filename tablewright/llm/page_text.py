@@ -18,9 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("head title script style template noscript datalist object iframe audio video canvas svg math".split())
+_UNSEEN = set("head title script style template noscript datalist object iframe audio video canvas".split())
+#: Parts of formulas and drawings that describe them or are not drawn where they stand.
+_UNDRAWN = set("annotation annotation-xml desc metadata defs symbol clippath mask marker pattern".split())
+_IN_HEAD = set("head html base link meta title style script noscript template".split())
 _APART = set("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure fieldset".split())  # a blank line around
 _BLOCKS = _APART | set("address article aside body caption center dd details dialog div dt figcaption footer form header hr html legend li main menu nav option search section summary tr".split())
+_LABELS = {"text", "mtd"}  # stand apart from each other in drawings and formulas
 #: Tags that end an open one of the second set, unless a tag of the third set lies between.
 _ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -46,6 +50,7 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = ("", {}, [])
         self._open = [self.root]
+        self._head = False
 
     def _end(self, tags: set[str], within: set[str]) -> None:
         for depth in range(len(self._open) - 1, 0, -1):
@@ -56,14 +61,21 @@ class _Tree(HTMLParser):
             if tag in within:
                 return
 
+    def _leave_head(self) -> None:
+        self._end({"head"}, {"title", "noscript", "template"})
+        self._head = any(node[0] == "head" for node in self._open)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self._head and tag not in _IN_HEAD:
+            self._leave_head()
         if tag in _ENDS:
             self._end(*_ENDS[tag])
         elif tag in _BLOCKS:
             self._end({"p"}, {"td", "th", "table", "button", "object"})
-            if tag != "html":
-                self._end({"head"}, {"body"})
         node = (tag, dict(attrs), [])
+        if tag in _UNDRAWN and any(outer[0] in ("svg", "math") for outer in self._open):
+            node[1]["hidden"] = None
+        self._head = self._head or tag == "head"
         self._open[-1][2].append(node)
         if tag not in _VOID:
             self._open.append(node)
@@ -72,6 +84,8 @@ class _Tree(HTMLParser):
         self._end({tag}, {"table"} - {tag} if tag not in ("body", "html") else set())
 
     def handle_data(self, data: str) -> None:
+        if self._open[-1][0] == "head" and not data.isspace():
+            self._leave_head()
         self._open[-1][2].append(data)
 
 
@@ -149,6 +163,8 @@ def page_to_text(html: str) -> str:
                 page.line(tag in _APART and not (lists and tag in ("ul", "ol")))
             if tag == "br":
                 page.line()
+            elif tag in _LABELS:
+                page.write(" ")
             elif tag in ("ul", "ol", "menu"):
                 lists.append(0 if tag == "ol" else None)
             elif tag == "li":
@@ -169,7 +185,9 @@ def page_to_text(html: str) -> str:
                 pages.append(page)
                 page = _Page()
             continue
-        if tag in ("td", "th") and tables:
+        if tag in _LABELS:
+            page.write(" ")
+        elif tag in ("td", "th") and tables:
             page.line()
             span = attrs.get("colspan") or "1"
             tables[-1][-1] += [page.lines or [""]] + [[""]] * (min(int(span), 100) - 1 if span.isdecimal() else 0)

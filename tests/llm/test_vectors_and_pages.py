@@ -41,6 +41,18 @@ def test_layout_of_a_page():
     assert page_to_text(html) == text
 
 
+def test_formulas_and_labels_of_drawings_are_seen():
+    html = """<p>Area <math><semantics><mrow><mi>a</mi><mo>=</mo><mi>b</mi></mrow><annotation encoding="TeX">no</annotation></semantics></math> holds.
+      <svg><title>no</title><desc>no</desc><metadata>no</metadata><path d="M0 0"/><text>North</text><text>South</text></svg> <desc>yes</desc>"""
+    assert page_to_text(html) == "Area a=b holds. North South yes"
+
+
+def test_an_open_head_ends_where_the_page_begins():
+    assert page_to_text("<head><title>no</title><meta charset=utf-8><a href=x>Link</a> and <b>more</b><p>End") == "Link and more\n\nEnd"
+    assert page_to_text("<html><head><style>no</style>\nText <i>first</i>") == "Text first"
+    assert page_to_text("<head><noscript><img src=x>no</noscript><title>no</title></head><body>Body") == "Body"
+
+
 def test_pages_keep_their_columns(spark):
     pages = spark.createDataFrame([(1, "<p>x", "old"), (2, None, "old"), (3, "", None), (4, "<div>" * 3000 + "deep", "")], "page_id long, html string, text string")
     got = extract_text(pages)
