@@ -1,16 +1,19 @@
-"""A hierarchical Pitman-Yor language model over words and their spelling.
-
-Word tokens are customers of a Chinese restaurant whose dishes are words.  A
-new table there orders its word from the spelling restaurants: the letters of
-a word, each in the restaurant of the two letters before it, which shares its
-parent with all contexts that end in the same letter, and those share one root.
-Seating is drawn by Gibbs sweeps, each given the state that the last one left,
-and the probabilities of the kept sweeps are averaged.
-
-A draw depends only on the word and the sweep, never on partitioning, so the
-word table itself stays distributed and tasks can be repeated.  What reaches
-the driver is the seating of letters, bounded by the number of byte triples.
-Unknown words share the probability that known words leave.
+"""A hierarchical Pitman-Yor language model over word pairs, words and their spelling.
+
+Each word has a Chinese restaurant for what follows it: the customers are the
+tokens after that word, the dishes are words.  A new table there orders its
+word from the restaurant of all words, and a new table there from the spelling
+restaurants: the letters of a word, each in the restaurant of the two letters
+before it, which shares its parent with all contexts that end in the same
+letter, and those share one root.  Seating is drawn by Gibbs sweeps, each given
+the state that the last one left, and the kept sweeps are averaged.
+
+A draw depends only on the words and the sweep, never on partitioning, so the
+tables of words and pairs stay distributed and tasks can be repeated.  A pair
+that occurs once always has one table, so only repeated pairs take part in the
+sweeps.  What reaches the driver is the seating of letters, bounded by the
+number of byte triples.  Unknown words share the probability that known words
+leave.
 """
 
 from __future__ import annotations
@@ -32,10 +35,10 @@ SWEEPS, KEPT = 4, 3
 TOGETHER = 8_000_000
 #: Strength of all restaurants, and discount of the spelling restaurants.
 STRENGTH, LETTER_DISCOUNT = 1.0, 0.5
-#: The token after a document's last word, spelled as a blank, which no word has.
+#: The token after a document's last word, and before its first, spelled as a blank, which no word has.
 _END = mix(np.array([1], np.uint64))[0]
 _LONGS, _INTS, _DOUBLES = pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.float64())
-_DEALT = pa.schema([("shard", pa.int64()), ("block", pa.int64()), ("doc_ids", _LONGS), ("sizes", _LONGS), ("tokens", _LONGS), ("spread", _INTS), ("docs", _INTS), ("counts", _INTS)])
+_DEALT = pa.schema([("shard", pa.int64()), ("block", pa.int64()), ("pairs", pa.bool_()), ("doc_ids", _LONGS), ("sizes", _LONGS), ("tokens", _LONGS), ("spread", _INTS), ("docs", _INTS), ("counts", _INTS)])
 _SUMS = pa.schema([("block", pa.int64()), ("doc_ids", _LONGS), ("sizes", _LONGS), ("docs", _INTS), ("known", _LONGS), ("base", _DOUBLES), ("score", _DOUBLES)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -76,6 +79,8 @@ class Spelling:
 
     keys: np.ndarray
     chances: np.ndarray
+    #: For each level the tables in each dish's restaurant, and the dish's probability in its parent.
+    seats: tuple[tuple[np.ndarray, np.ndarray], ...] = ()
 
     def words(self, letters: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Probability of each word, given its letter keys in one array."""
@@ -85,29 +90,30 @@ class Spelling:
         return np.exp(np.add.reduceat(logs, starts)) if len(starts) else np.zeros(0)
 
 
-def seat_letters(keys: np.ndarray, customers: np.ndarray, sweep: int) -> Spelling:
-    """One sweep over the spelling restaurants, from the longest contexts to the root."""
+def seat_letters(keys: np.ndarray, customers: np.ndarray, sweep: int, last: Spelling) -> Spelling:
+    """One sweep over the spelling restaurants, from the longest contexts to the root, given the last one's state."""
     levels = [(keys, customers.astype(np.float64))]
     seats = []
     for level in range(3):
         keys, count = levels[-1]
         room, place = np.unique(keys >> 8, return_inverse=True)
-        dishes = np.bincount(place)
-        weight = (STRENGTH + LETTER_DISCOUNT * dishes[place]) / 64  # a letter's usual share
+        opened, above = last.seats[level] if last.seats else (np.bincount(place)[place], 1 / 256)  # at first, a table for each dish
+        weight = (STRENGTH + LETTER_DISCOUNT * opened) * above
         tables = seat(count, weight, LETTER_DISCOUNT, mix(keys.astype(np.uint64) + np.uint64((level << 32) + (sweep << 40))))
         seats.append((place, tables, np.bincount(place, tables), np.bincount(place, count)))
         if level < 2:
             below, at = np.unique(keys & (0xFFFF if level == 0 else 0xFF), return_inverse=True)
             levels.append((below, np.bincount(at, tables)))
-    chance = np.full(len(levels[2][0]), 1 / 256)
+    chance, state = np.full(len(levels[2][0]), 1 / 256), []
     for level in (2, 1, 0):
         keys, count = levels[level]
         place, tables, all_tables, all_count = seats[level]
         if level < 2:
             chance = chance[np.searchsorted(levels[level + 1][0], keys & (0xFFFF if level == 0 else 0xFF))]
+        state.insert(0, (all_tables[place], chance))
         own = count - LETTER_DISCOUNT * tables
         chance = (own + (STRENGTH + LETTER_DISCOUNT * all_tables[place]) * chance) / (STRENGTH + all_count[place])
-    return Spelling(levels[0][0], chance)
+    return Spelling(levels[0][0], chance, tuple(state))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -161,59 +167,137 @@ def count_words(docs: DataFrame) -> DataFrame:
     return partial.groupBy("token").agg(F.min("word").alias("word"), F.sum("count").alias("count"))
 
 
+def _sequence(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all rows, each row closed by an end, and the row of each token."""
+    starts, ends, at = word_spans(data, rows)
+    sizes = np.diff(at)
+    tokens = np.full(len(starts) + len(sizes), _END)
+    tokens[np.arange(len(starts)) + np.repeat(np.arange(len(sizes)), sizes)] = span_hashes(data, starts, ends)
+    return tokens, np.repeat(np.arange(len(sizes)), sizes + 1)
+
+
+def pair_keys(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """One hash for each pair of a token and the one before it."""
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
+
+
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """Every distinct token after another: ``before``, ``token`` (hashes) and ``count``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            tokens, _ = _sequence(*text_bytes(block.column("text")))
+            before = np.roll(tokens, 1)  # the end of one row stands before the next
+            _, first, counts = np.unique(pair_keys(before, tokens), return_index=True, return_counts=True)
+            for k in range(0, len(first), 50_000):
+                part = first[k : k + 50_000]
+                yield pa.RecordBatch.from_arrays([pa.array(before[part].view(np.int64)), pa.array(tokens[part].view(np.int64)), pa.array(counts[k : k + 50_000])], names=["before", "token", "count"])
+
+    return docs.select("text").mapInArrow(count, "before long, token long, count long").groupBy("before", "token").agg(F.sum("count").alias("count"))
+
+
 @dataclass
 class WordModel:
-    """A fitted model: the stored word table with ``token``, ``count`` and ``score`` (log10), and its totals."""
+    """A fitted model.
+
+    ``words`` has each ``token``, its ``count``, its ``score`` (log10, whatever
+    stands before it) and ``back``, the log10 share that its own restaurant
+    leaves to that of all words.  ``pairs`` has for each pair seen (``token``,
+    by ``pair_keys``) what it adds to these two.
+    """
 
     words: DataFrame
+    pairs: DataFrame
     tokens: int
     distinct: int
     unknown_score: float
 
 
+def _discount(counted: DataFrame) -> float:
+    """The usual estimate from what occurs once and twice."""
+    once, twice = counted.agg(F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)).first()
+    return min(0.95, max(0.05, once / max(1, once + 2 * twice)))
+
+
+def _table_sums(seats: DataFrame) -> DataFrame:
+    """For each token the tables that ordered it (``customers`` of the next restaurant) and those in its own (``opened``)."""
+    none = F.lit(0.0)
+    ends = F.array(F.struct("token", F.col("tables").alias("customers"), none.alias("opened")), F.struct(F.col("before").alias("token"), none.alias("customers"), F.col("tables").alias("opened")))
+    return seats.select(F.inline(ends)).groupBy("token").agg(F.sum("customers").alias("customers"), F.sum("opened").alias("opened"))
+
+
 def fit_word_model(docs: DataFrame) -> WordModel:
     """Learn from all texts of ``docs`` (null: no words, only the end of a document)."""
-    vocabulary = stored(count_words(docs), "vocabulary")
-    total, distinct, once, twice = vocabulary.agg(F.sum("count"), F.count("*"), F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)).first()
-    total = total or 0
-    discount = min(0.95, max(0.05, once / max(1, once + 2 * twice)))  # the usual estimate from rare words
-    spelling, tables = Spelling(np.zeros(0, np.int64), np.zeros(0)), float(distinct)
-    states: list[tuple[Spelling, float]] = []
+    vocabulary, pairs = stored(count_words(docs), "vocabulary"), stored(count_pairs(docs), "pairs")
+    total, distinct = vocabulary.agg(F.sum("count"), F.count("*")).first()
+    pair_discount = _discount(pairs)
+    one = F.lit(1.0).alias("tables")
+    single = stored(_table_sums(pairs.filter("count = 1").select("before", "token", one)), "single-pairs")
+    seats = pairs.filter("count > 1").select("before", "token", "count", one, F.lit(0.0).alias("kept"))
+    state = vocabulary.select("token", "word", "count", F.lit(0.0).alias("kept_chance"), F.lit(0.0).alias("kept_opened"))
+    spelling, tables, discount = Spelling(np.zeros(0, np.int64), np.zeros(0)), float(distinct), _discount(vocabulary)
 
     def seated(batch: pa.RecordBatch, spelling: Spelling, tables: float, sweep: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         letters, starts = _letter_keys(batch.column("word"))
-        chance = spelling.words(letters, starts)
+        weight = (STRENGTH + discount * tables) * spelling.words(letters, starts)
         seed = batch.column("token").to_numpy().view(np.uint64) + np.uint64(sweep)
-        return seat(batch.column("count").to_numpy(), (STRENGTH + discount * tables) * chance, discount, seed), chance, letters, starts
+        return seat(batch.column("customers").to_numpy(), weight, discount, seed), weight, letters, starts
+
+    for sweep in range(SWEEPS + 1):  # the first only finds the words' chances while each pair has one table
+        keep = float(sweep > SWEEPS - KEPT)
 
-    for sweep in range(SWEEPS):
-        states.append((spelling, tables))
+        def seat_pairs(batches: Iterator[pa.RecordBatch], sweep: int = sweep, keep: float = keep) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                before, token, count, kept, chance, opened = (c.to_numpy() for c in batch.columns)
+                seed = pair_keys(before.view(np.uint64), token.view(np.uint64)) + np.uint64(sweep)
+                found = seat(count, (STRENGTH + pair_discount * opened) * chance, pair_discount, seed)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found), pa.array(kept + keep * found)], names=["before", "token", "count", "tables", "kept"])
+
+        if sweep:
+            given = seats.drop("tables").join(state.select("token", "chance"), "token").join(state.select(F.col("token").alias("before"), "opened"), "before")
+            given = given.select("before", "token", "count", "kept", "chance", "opened")
+            seats = stored(given.mapInArrow(seat_pairs, "before long, token long, count long, tables double, kept double"), "seats")
+        sums = single.unionByName(_table_sums(seats)).groupBy("token").agg(F.sum("customers").alias("customers"), F.sum("opened").alias("opened"))
+        served = stored(state.select("token", "word", "count", "kept_chance", "kept_opened").join(sums, "token"), "served")
 
         def orders(batches: Iterator[pa.RecordBatch], spelling: Spelling = spelling, tables: float = tables, sweep: int = sweep) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 found, _, letters, starts = seated(batch, spelling, tables, sweep)
                 keys, at = np.unique(letters, return_inverse=True)
                 ordered = np.bincount(at, np.repeat(found, np.diff(np.append(starts, len(letters)))))
-                yield pa.RecordBatch.from_arrays([pa.array(np.append(keys, -1)), pa.array(np.append(ordered, found.sum()))], names=["letters", "tables"])
+                whole = [found.sum(), batch.column("customers").to_numpy().sum()]
+                yield pa.RecordBatch.from_arrays([pa.array(np.append(keys, [-1, -2])), pa.array(np.append(ordered, whole))], names=["letters", "tables"])
 
-        sums = vocabulary.mapInArrow(orders, "letters long, tables double").groupBy("letters").agg(F.sum("tables").alias("tables")).toPandas().sort_values("letters")
-        tables = float(sums["tables"][sums["letters"] == -1].sum())
-        sums = sums[sums["letters"] >= 0]
-        spelling = seat_letters(sums["letters"].to_numpy(np.int64), sums["tables"].to_numpy(), sweep)
-    states.append((spelling, tables))
+        found = served.mapInArrow(orders, "letters long, tables double").groupBy("letters").agg(F.sum("tables").alias("tables")).toPandas().sort_values("letters")
+        tables, customers = (float(found["tables"][found["letters"] == k].sum()) for k in (-1, -2))
+        found = found[found["letters"] >= 0]
+        spelling = seat_letters(found["letters"].to_numpy(np.int64), found["tables"].to_numpy(), sweep, spelling)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def chances(batches: Iterator[pa.RecordBatch], spelling: Spelling = spelling, tables: float = tables, customers: float = customers, sweep: int = sweep, keep: float = keep) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                own, weight, _, _ = seated(batch, spelling, tables, sweep + 1)
+                token, word, count, kept_chance, kept_opened, here, opened = batch.columns
+                chance = (here.to_numpy() - discount * own + weight) / (STRENGTH + customers)
+                kept = [pa.array(kept_chance.to_numpy() + keep * chance), pa.array(kept_opened.to_numpy() + keep * opened.to_numpy())]
+                yield pa.RecordBatch.from_arrays([token, word, count, *kept, pa.array(chance), opened], names=["token", "word", "count", "kept_chance", "kept_opened", "chance", "opened"])
+
+        state = stored(served.mapInArrow(chances, "token long, word string, count long, kept_chance double, kept_opened double, chance double, opened double"), "words")
+
+    chance, left = F.col("kept_chance") / KEPT, STRENGTH + pair_discount * F.col("kept_opened") / KEPT
+    words = state.select("token", "count", F.log10(chance).alias("score"), F.log10(left / (STRENGTH + F.col("count"))).alias("back"))
+    known = state.agg(F.sum(chance)).first()[0] or 0.0
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chance = np.zeros(batch.num_rows)
-            for sweep in range(SWEEPS - KEPT + 1, SWEEPS + 1):
-                spelling, tables = states[sweep]
-                own, spelled, _, _ = seated(batch, spelling, tables, sweep)
-                chance += (batch.column("count").to_numpy() - discount * own + (STRENGTH + discount * tables) * spelled) / (STRENGTH + total) / KEPT
-            yield pa.RecordBatch.from_arrays([batch.column("token"), batch.column("count"), pa.array(np.log10(chance)), pa.array(chance)], names=["token", "count", "score", "chance"])
+            before, token, own, chance, left = (c.to_numpy() for c in batch.columns)
+            keys = pair_keys(before.view(np.uint64), token.view(np.uint64)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.log10(1 + own / (left * chance)))], names=["token", "score"])
 
-    words = stored(vocabulary.mapInArrow(score, "token long, count long, score double, chance double"), "words")
-    known = words.agg(F.sum("chance")).first()[0] or 0.0
-    return WordModel(words.drop("chance"), total, distinct, float(np.log10(max(1 - known, 1e-12))))
+    own = seats.select("before", "token", (F.col("count") - pair_discount * F.col("kept") / KEPT).alias("own"))
+    own = own.unionByName(pairs.filter("count = 1").select("before", "token", F.lit(1 - pair_discount).alias("own")))
+    given = own.join(state.select("token", chance.alias("chance")), "token").join(state.select(F.col("token").alias("before"), left.alias("left")), "before")
+    added = stored(given.select("before", "token", "own", "chance", "left").mapInArrow(add, "token long, score double"), "pair-scores")
+    return WordModel(words, added, total or 0, distinct, float(np.log10(max(1 - known, 1e-12))))
 
 
 def score_texts(docs: DataFrame, model: WordModel) -> DataFrame:
@@ -228,24 +312,24 @@ def score_texts(docs: DataFrame, model: WordModel) -> DataFrame:
     unknown_score, base_total = model.unknown_score, np.log10(model.tokens + 0.1 * (model.distinct + 1))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each shard of the tokens: which documents of a block have them, and how often."""
+        """For each shard of the tokens and pairs: which documents of a block have them, and how often."""
         for block in _blocks(batches):
-            data, rows = text_bytes(block.column("text"))
-            starts, ends, at = word_spans(data, rows)
-            sizes, n, number = np.diff(at), block.num_rows, block.column("row")[0].as_py()
-            tokens, place = np.unique(np.append(span_hashes(data, starts, ends), np.full(n, _END)), return_inverse=True)
-            order = np.argsort(tokens.view(np.int64) % shards, kind="stable")
-            tokens, rank = tokens.view(np.int64)[order], np.empty(len(order), np.int64)
-            rank[order] = np.arange(len(order))
-            both, counts = np.unique(rank[place] * n + np.append(np.repeat(np.arange(n), sizes), np.arange(n)), return_counts=True)
-            place, doc = both // n, both % n
-            cuts = np.searchsorted(tokens % shards, np.arange(shards + 1))
-            inner = np.searchsorted(place, cuts)
-            lines = [{"shard": number % shards, "block": number, "doc_ids": block.column("doc_id").to_pylist(), "sizes": sizes + 1}]
-            for k in np.flatnonzero(np.diff(cuts)).tolist():
-                a, b = inner[k], inner[k + 1]
-                spread = np.bincount(place[a:b] - cuts[k])
-                lines.append({"shard": k, "block": number, "tokens": tokens[cuts[k] : cuts[k + 1]], "spread": spread, "docs": doc[a:b], "counts": counts[a:b]})
+            after, row = _sequence(*text_bytes(block.column("text")))
+            n, number = block.num_rows, block.column("row")[0].as_py()
+            lines = [{"shard": number % shards, "block": number, "doc_ids": block.column("doc_id").to_pylist(), "sizes": np.bincount(row, minlength=n)}]
+            for pairs, keys in ((False, after), (True, pair_keys(np.roll(after, 1), after))):
+                tokens, place = np.unique(keys, return_inverse=True)
+                order = np.argsort(tokens.view(np.int64) % shards, kind="stable")
+                tokens, rank = tokens.view(np.int64)[order], np.empty(len(order), np.int64)
+                rank[order] = np.arange(len(order))
+                both, counts = np.unique(rank[place] * n + row, return_counts=True)
+                place, doc = both // n, both % n
+                cuts = np.searchsorted(tokens % shards, np.arange(shards + 1))
+                inner = np.searchsorted(place, cuts)
+                for k in np.flatnonzero(np.diff(cuts)).tolist():
+                    a, b = inner[k], inner[k + 1]
+                    spread = np.bincount(place[a:b] - cuts[k])
+                    lines.append({"shard": k, "block": number, "pairs": pairs, "tokens": tokens[cuts[k] : cuts[k + 1]], "spread": spread, "docs": doc[a:b], "counts": counts[a:b]})
             yield pa.RecordBatch.from_pylist(lines, schema=_DEALT)
 
     def look_up(_: tuple, dealt: pa.Table, words: pa.Table) -> pa.Table:
@@ -262,9 +346,11 @@ def score_texts(docs: DataFrame, model: WordModel) -> DataFrame:
             at = np.minimum(np.searchsorted(known, tokens), max(len(known) - 1, 0))
             found = known[at] == tokens if len(known) else np.zeros(len(tokens), bool)
             seen = np.where(found, count[at], 0) if len(known) else np.zeros(len(tokens))
-            logs = np.where(found, score[at], unknown_score) if len(known) else np.full(len(tokens), unknown_score)
-            n = int(docs.max()) + 1
-            sums = [np.bincount(docs, counts * np.repeat(x, spread), n) for x in (found, np.log10(seen + 0.1), logs)]
+            pairs = line.column("pairs")[0].as_py()
+            missing = 0.0 if pairs else unknown_score
+            logs = np.where(found, score[at], missing) if len(known) else np.full(len(tokens), missing)
+            n, none = int(docs.max()) + 1, np.zeros(len(tokens))
+            sums = [np.bincount(docs, counts * np.repeat(x, spread), n) for x in ((none, none, logs) if pairs else (found, np.log10(seen + 0.1), logs))]
             there = np.flatnonzero(np.bincount(docs, minlength=n))
             lines.append(head | {"docs": there, "known": sums[0][there].astype(np.int64), "base": sums[1][there], "score": sums[2][there]})
         return pa.Table.from_pylist(lines, schema=_SUMS)
@@ -279,7 +365,8 @@ def score_texts(docs: DataFrame, model: WordModel) -> DataFrame:
         return pa.table({"doc_id": pa.array(whole["doc_ids"], pa.int64()), "n_tokens": sizes, "n_known": sums[0].astype(np.int64), "base_score": base, "score": sums[2]})
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.monotonically_increasing_id().alias("row"))
-    dealt = rows.mapInArrow(deal, "shard long, block long, doc_ids array<long>, sizes array<long>, tokens array<long>, spread array<int>, docs array<int>, counts array<int>")
-    words = model.words.withColumn("shard", F.pmod("token", F.lit(shards)))
+    dealt = rows.mapInArrow(deal, "shard long, block long, pairs boolean, doc_ids array<long>, sizes array<long>, tokens array<long>, spread array<int>, docs array<int>, counts array<int>")
+    words = model.words.select("token", "count", (F.col("score") + F.col("back")).alias("score"))
+    words = words.unionByName(model.pairs.select("token", F.lit(0).cast("long").alias("count"), "score")).withColumn("shard", F.pmod("token", F.lit(shards)))
     sums = dealt.groupBy("shard").cogroup(words.groupBy("shard")).applyInArrow(look_up, "block long, doc_ids array<long>, sizes array<long>, docs array<int>, known array<long>, base array<double>, score array<double>")
     return sums.groupBy("block").applyInArrow(add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")

@@ -150,6 +150,19 @@ def test_text_scores_have_exact_counts_and_a_total_of_one(spark, rows):
     assert got[1].score > got[1].base_score
 
 
+def test_text_scores_depend_on_the_word_before(spark, rows):
+    model = word_model.fit_word_model(frame(spark))
+    words, pairs = model.words.toPandas(), dict(map(tuple, model.pairs.collect()))
+    tokens = words["token"].to_numpy().view(np.uint64)
+    for k in range(0, len(words), 50):  # what may follow a word has a total of one
+        added = [pairs.get(x, 0.0) for x in word_model.pair_keys(np.full(len(tokens), tokens[k]), tokens).view(np.int64).tolist()]
+        follows = 10 ** (words["score"] + words["back"][k] + added)
+        assert follows.sum() + 10 ** (model.unknown_score + words["back"][k]) == pytest.approx(1, abs=1e-6)
+    line = "the same closing line stands below many texts"
+    got = {r.doc_id: r.score for r in word_model.score_texts(frame(spark, [(1, line, None), (2, " ".join(reversed(line.split())), None)]), model).collect()}
+    assert got[1] > got[2] + 3
+
+
 def test_seating_follows_the_restaurant():
     customers, weight = np.full(4000, 50), np.full(4000, 2.0)
     tables = word_model.seat(customers, weight, 0.5, np.arange(4000, dtype=np.uint64))
