@@ -154,19 +154,19 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the
     smallest ``vec_id`` that links lead to, itself included) and ``kept`` (it is
     that one).  Vectors that are null, empty or zero, or hold a null, NaN or
-    infinity, link with nothing; so do vectors of another length than most.
+    infinity, link with nothing.  Vectors link with others of their own length.
     """
     e = F.col("embedding").cast("array<float>")
     finite = F.forall(e, lambda x: F.coalesce((x < float("inf")) & (x > -float("inf")), F.lit(False))) & F.exists(e, lambda x: x != 0)
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.when(F.coalesce(finite, F.lit(False)), e).alias("embedding"))
-    usual = rows.filter("embedding IS NOT NULL").groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if usual is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    rows = rows.withColumn("node", F.when(F.size("embedding") == usual[0], F.xxhash64("embedding")))
+    rows = rows.withColumn("node", F.when(F.col("embedding").isNotNull(), F.xxhash64("embedding")))
     classes = rows.filter("node IS NOT NULL").groupBy("node").agg(F.count("*").alias("copies"), F.first("embedding").alias("embedding"), F.min("vec_id").alias("low_id"))
     classes = stored(classes, "vectors")
-    blocks = _blocks(classes.select("node", "copies", "embedding"), least)
-    links = _links(blocks, _near_blocks(blocks, least), least)
+    links = classes.sparkSession.createDataFrame([], "node long, links long, other long")
+    lengths = classes.groupBy(F.size("embedding").alias("length")).count().filter("count > 1").orderBy("length").collect()
+    for length, _ in lengths:
+        blocks = _blocks(classes.filter(F.size("embedding") == length).select("node", "copies", "embedding"), least)
+        links = links.unionByName(_links(blocks, _near_blocks(blocks, least), least))
     labels = connected_components(links.select(F.col("node").alias("a"), F.col("other").alias("b")))
     named = classes.select("node", "copies", "low_id").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = named.groupBy("component").agg(F.min("low_id").alias("component_id"))

@@ -33,6 +33,13 @@ def test_empty_and_unusable_tables(spark):
     assert [tuple(r) for r in similar_vectors(spark.createDataFrame([(1, None, 0)], SCHEMA)).collect()] == [(1, 0, 1, True)]
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    vectors = [[1.0, 0.0, 0.0], [1.0, 0.1, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0], [1.0, 0.0], [1.0, 0.1], [1.0, 0.0], [0.0, 1.0], [2.0], [3.0], [1.0] * 5, [1.0] * 5]
+    got = similar_vectors(spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors)], SCHEMA)).collect()
+    found = {r.vec_id: (r.n_links, r.component_id) for r in got}
+    assert [found[i] for i in range(12)] == [(1, 0), (1, 0), (0, 2), (0, 3), (2, 4), (2, 4), (2, 4), (0, 7), (1, 8), (1, 8), (1, 10), (1, 10)]
+
+
 def test_layout_of_a_page():
     html = """<title>no</title><h1>Head</h1><p>One <b>two</b>three<p>Four<br>five
       <ul><li>a<li>b<ol><li>c<li>d</ol><li>e</ul>tail<div hidden>no</div><div style="display: none">no</div>
