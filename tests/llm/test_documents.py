@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_repeated_lines
 from tablewright.llm import fingerprints, near_duplicates, packing, quality, repeated_lines, token_files, word_bpe, word_model
 from tests.llm.rows import documents, frame
 
@@ -95,6 +96,13 @@ def test_repeated_lines_equal_all_pairs(spark, monkeypatch, long_list):
     assert _key((r.doc_id, r.text, r.lines_removed) for r in got.collect()) == _key(want)
 
 
+def test_documents_of_which_blank_lines_remain_are_dropped(spark):
+    text = "The first of two paragraphs\n\n \t\nAnother one stands below it"
+    docs = spark.createDataFrame([(1, text, len(text)), (2, text, len(text)), (3, text + "\nNew", len(text) + 4), (4, "\n\n", 2)], "doc_id long, text string, n_chars long")
+    kept = {r.doc_id: (r.text, r.n_chars) for r in drop_repeated_lines(spark, docs, "").collect()}
+    assert kept == {1: (text, len(text)), 3: ("\n \t\nNew", 7), 4: ("\n\n", 2)}
+
+
 def test_packed_sequences_are_full_and_hold_each_id_once(spark, rows):
     library = Tokenizer.from_file(_vocabulary("word_bpe_49k.json"))
     pieces = packing.pack(frame(spark), _vocabulary("word_bpe_49k.json"), length=512).collect()
