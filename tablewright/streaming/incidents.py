@@ -288,7 +288,8 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_validated(spark: SparkSession, clean_path: str, quarantine_path: str) -> DataFrame:
     """``report_id, received_at, status`` of every validated row."""
-    columns = "report_id long, received_at timestamp, status string"  # either table may have no files
-    clean = spark.read.schema(columns).parquet(clean_path).withColumn("status", F.lit("ok"))
-    failed = spark.read.schema(columns).parquet(quarantine_path)
-    return clean.unionByName(failed)
+    schema = "report_id long, received_at timestamp, status string"  # either table may have no files
+    columns = ["report_id", "received_at", "status"]  # the batch folders would add their number
+    clean = spark.read.schema(schema).parquet(clean_path).withColumn("status", F.lit("ok"))
+    failed = spark.read.schema(schema).parquet(quarantine_path)
+    return clean.select(columns).unionByName(failed.select(columns))

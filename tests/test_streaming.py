@@ -82,7 +82,8 @@ def test_validation_across_batches(spark, scratch_dir):
     clean, failed, ck = (os.path.join(scratch_dir, n) for n in ("clean", "quarantine", "ck"))
     log = _run_twice(spark, scratch_dir, lambda s: streams.validate_reports(s, clean, failed, ck))
     got = streams.read_validated(spark, clean, failed)
-    _same(got.select("report_id", "received_at", "status"), quality.quarantine_status(log))
+    assert got.columns == ["report_id", "received_at", "status"]
+    _same(got, quality.quarantine_status(log))
     statuses = sorted(r["status"] for r in got.where(F.col("report_id") == 1).collect())
     assert statuses == ["ok", "ok", "repeat", "repeat"]
 
