@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import fingerprints, near_duplicates, packing, page_text, quality, repeated_lines, similar_vectors, token_files, word_bpe, word_model
+from tablewright.llm import fingerprints, near_duplicates, packing, page_text, personal_data, quality, repeated_lines, similar_vectors, token_files, word_bpe, word_model
 from tablewright.session import work_path
 
 
@@ -94,3 +94,15 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training sequences of 2048 tokens, each with the corpus's mixture of sources."""
     pieces = packing.pack(_table(spark, data_dir, "documents"), _vocabulary("word_bpe_49k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places of personal data in every document, and how many plain ones of each kind there are."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents"))
+    plain = F.filter("spans", lambda s: s["plain"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    counts = [F.size(F.filter(plain, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
