@@ -1,10 +1,12 @@
 """Hard negatives, periodic runs and personal data against plain searches."""
 
+import hashlib
 import random
 import re
 
 import numpy as np
 
+from tablewright.llm import queries
 from tablewright.llm.hard_negatives import mine_hard_negatives
 from tablewright.llm.periodic_runs import periodic_runs
 from tablewright.llm.personal_data import find_personal_data, personal_data
@@ -100,9 +102,9 @@ def _plain(text):
     return out + [("phone", *m.span()) for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text) if 8 <= sum(map(str.isdigit, m[0])) <= 15]
 
 
-def test_plain_personal_data_equals_its_definition(spark):
+def test_plain_personal_data_equals_its_definition(spark, tmp_path):
     draw = random.Random(11)
-    rows = [(i, draw.choice(["", " ", ", "]).join(draw.choice(PIECES) for _ in range(draw.randrange(1, 12))), "s") for i in range(4000)] + documents()
+    rows = [(10_000 + i, draw.choice(["", " ", ", "]).join(draw.choice(PIECES) for _ in range(draw.randrange(1, 12))), "s") for i in range(4000)] + documents()
     counts = {}
     for doc_id, text, _ in rows:
         spans = personal_data(text or "")
@@ -112,6 +114,13 @@ def test_plain_personal_data_equals_its_definition(spark):
         for s in plain:
             counts[s[0]] = counts.get(s[0], 0) + 1
     assert min(counts[k] for k in ("email", "ip", "card", "phone")) > 50
+    frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r for r in queries.personal_data_spans(spark, str(tmp_path)).collect()}
+    for doc_id, text, _ in rows[:4000:7]:
+        plain, r = _plain(text), got[doc_id]
+        listed = [",".join("%s:%d:%d" % s[:3] for s in spans) for spans in (plain, personal_data(text))]
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s[0] == k for s in plain) for k in ("email", "ip", "card", "phone")]
+        assert (r.base_sha256, r.spans) == (hashlib.sha256(listed[0].encode()).hexdigest(), listed[1])
     found = find_personal_data(frame(spark, rows[-10:])).collect()
     assert sorted(str([tuple(s) for s in r.spans]) for r in found) == sorted(str(personal_data(t or "")) for _, t, _ in rows[-10:])
 
