@@ -13,7 +13,7 @@ Only the vocabularies reach the driver; rows are encoded by the executors.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,6 +96,12 @@ def encode(model: PipelineModel, df: DataFrame, numeric: list[str]) -> DataFrame
     return model.transform(fill_numbers(df, numeric))
 
 
+def filling_stage(numeric: list[str], value: float = 0) -> SQLTransformer:
+    """``fill_numbers`` as a pipeline stage, so that a saved model can take raw rows."""
+    filled = ", ".join(f"coalesce(`{c}`, {value}) AS `{c}`" for c in numeric)
+    return SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(f'`{c}`' for c in numeric)}), {filled} FROM __THIS__")
+
+
 def vocabulary_sizes(model: PipelineModel | StringIndexerModel) -> list[int]:
     """k for each category column of a fitted encoder (null and unseen values excluded)."""
     indexer = model if isinstance(model, StringIndexerModel) else model.stages[0]

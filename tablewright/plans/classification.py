@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from tablewright.operators import evaluation, features, models, sampling
+from tablewright.operators import evaluation, features, models, naive_bayes, sampling
 from tablewright.session import work_path
 from tablewright.sources.tables import table_path
 
@@ -246,8 +246,20 @@ def prepare(
     include_indexes: bool = True,
 ) -> Prepared:
     """Balance, split, learn encoders on training rows only, and store the encoded rows."""
-    spark = df.sparkSession
-    stored = store_split(balanced_marked(df, key, label, seed, balance_on), work_path(spark, "split"))
+    stored = store_split(balanced_marked(df, key, label, seed, balance_on), work_path(df.sparkSession, "split"))
+    return encode_split(stored, key, label, numeric, categorical, include_indexes)
+
+
+def encode_split(
+    stored: DataFrame,
+    key: str = KEY,
+    label: str = LABEL,
+    numeric: list[str] = NUMERIC,
+    categorical: list[str] = CATEGORICAL,
+    include_indexes: bool = True,
+) -> Prepared:
+    """Learn encoders on the rows whose ``split`` is ``train``, and store all rows encoded."""
+    spark = stored.sparkSession
     train_rows = stored.where(F.col("split") == "train")
     encoder = features.fit_encoders(train_rows, numeric, categorical, include_indexes)
     encoded = features.encode(encoder, stored, numeric).select(key, "split", label, "features")
@@ -494,3 +506,18 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_models_natural_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test error of the ten presets when only training rows are balanced."""
     return compare_presets(read_labelled(spark, data_dir), balance_on="train")
+
+
+def fit_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of a naive Bayes model of all six predictors on the test rows."""
+    rows = store_split(balanced_marked(read_labelled(spark, data_dir)), work_path(spark, "split"))
+    model = naive_bayes.fit_naive_bayes(rows.where(F.col("split") == "train"), LABEL, NUMERIC, CATEGORICAL)
+    scored = naive_bayes.score_naive_bayes(model, rows.where(F.col("split") == "test"))
+    return scored.select(KEY, F.lit("nb_1").alias("preset"), LABEL, "prediction")
+
+
+def fit_perceptron(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of a neural network with one hidden layer on the test rows."""
+    prepared = prepare(read_labelled(spark, data_dir))
+    model = models.fit_perceptron(spread_by_key(prepared.train, KEY), LABEL)
+    return models.score_rows(model, prepared.test).select(KEY, F.lit("mlp_1").alias("preset"), LABEL, "prediction")
