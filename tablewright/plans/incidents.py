@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegerType, StructType
 
 from tablewright.functions.incident_time import hour_of_incident, parse_incident_time
 from tablewright.functions.text import normalize_description
-from tablewright.operators import anomalies, counting, quality, ranking, sketches, versions
+from tablewright.operators import anomalies, counting, density, quality, ranking, sketches, versions
 from tablewright.session import work_path
 from tablewright.sources import csv_files
 from tablewright.sources.tables import read_table
@@ -254,6 +254,11 @@ def incident_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.hot_cells(versions.latest_versions(log, versions_col=None))
 
 
+def incident_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas of any shape in which current reports lie densely, with the scattered reports set apart."""
+    return density.density_clusters(versions.latest_versions(read_incidents(spark, data_dir), versions_col=None))
+
+
 def incident_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which an offence was reported far more often than in the four weeks before, over current versions only."""
     log = read_incidents(spark, data_dir).select("report_id", "received_at", "crimedescr", "cdatetime")
