@@ -1,18 +1,5 @@
 """Intermediate tables in the shared checkpoint folder."""
 
-from __future__ import annotations
+from tablewright.session import stored
 
-from pyspark.sql import DataFrame
-
-from tablewright.session import work_path
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet below the checkpoint folder and read it back.
-
-    Later steps then restart from stored rows when an executor is lost, and
-    rows whose ids depend on the partitioning keep them.
-    """
-    path = work_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]
