@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.pieces import encoded_batches
+from tablewright.llm.pieces import encoded_batches, packed_ids, with_end
 from tablewright.llm.running import ordered_buckets, running_total
 from tablewright.llm.storage import stored
 from tablewright.llm.word_bpe import read_definition, word_bpe
@@ -27,16 +27,21 @@ from tablewright.llm.word_bpe import read_definition, word_bpe
 QUANTUM = 256
 
 
+def _id_type(definition: str) -> str:
+    """The narrowest type of stored ids."""
+    return "<u2" if len(word_bpe(definition).tokens) <= 1 << 16 else "<u4"
+
+
 def tokenize(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
     """Store ``row``, ``doc_id``, ``source``, ``n_tokens`` and the ids as packed bytes, ``end_id`` last."""
     definition = read_definition(vocabulary)
+    number = _id_type(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_bpe(definition).encoder()
-        for rows, ids in encoded_batches(batches, 2, encoder):
-            ended = [np.append(x, np.uint32(end_id)) for x in ids]
-            packed = [x.astype("<u2" if x.max() < 1 << 16 else "<u4").tobytes() for x in ended]
-            yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(map(len, ended), pa.int64()), pa.array(packed, pa.binary())], names=["doc_id", "source", "n_tokens", "packed"])
+        for rows, ids, offsets in encoded_batches(batches, 2, encoder):
+            ids, offsets = with_end(ids, offsets, end_id)
+            yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(np.diff(offsets)), packed_ids(ids.astype(number), offsets)], names=["doc_id", "source", "n_tokens", "packed"])
 
     columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), "text")
     return stored(columns.mapInArrow(encode, "doc_id long, source string, n_tokens long, packed binary").withColumn("row", F.monotonically_increasing_id()), "tokens")
@@ -90,15 +95,19 @@ def pack(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 1,
     pieces = stored(schedule(tokens.select("row", "source", "n_tokens"), length, shares), "pieces")
     by_row = pieces.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "size", "sequence_id", "offset"))).alias("pieces"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                doc_id, n, packed, pieces = (batch.column(i)[k].as_py() for i in range(4))
-                ids = np.frombuffer(packed, "<u2" if len(packed) == 2 * n else "<u4").astype("<u4")
-                yield pa.RecordBatch.from_pylist(
-                    [{"doc_id": doc_id, "start": p["start"], "length": p["size"], "ids": ids[p["start"] : p["start"] + p["size"]].tobytes(), "doc_tokens": n, "sequence_id": p["sequence_id"], "offset": p["offset"]} for p in pieces],
-                    schema=pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())]),
-                )
+    number = _id_type(read_definition(vocabulary))
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for first in range(0, whole.num_rows, 1000):
+                doc_id, n_tokens, packed, pieces = whole.slice(first, 1000).columns
+                doc = np.repeat(np.arange(len(pieces)), np.diff(pieces.offsets.to_numpy()))
+                start, size, sequence, offset = pieces.flatten().flatten()
+                # The pieces of a document follow each other without gaps.
+                ids = np.frombuffer(b"".join(packed.to_pylist()), number).astype("<u4")
+                ends = np.concatenate((np.zeros(1, np.int64), np.cumsum(size.to_numpy())))
+                yield pa.RecordBatch.from_arrays([doc_id.take(pa.array(doc)), start, size, packed_ids(ids, ends), n_tokens.take(pa.array(doc)), sequence, offset], names=names)
+
+    names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
     joined = tokens.join(by_row, "row").select("doc_id", "n_tokens", "packed", "pieces")
     return joined.mapInArrow(cut, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")

@@ -19,7 +19,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.pieces import BLANK, PieceEncoder, encoded_batches, id_lists
+from tablewright.llm.pieces import PieceEncoder, encoded_batches, id_lists
+from tablewright.llm.words import word_spans
 
 _NO_RANK = np.iinfo(np.int64).max
 
@@ -53,13 +54,7 @@ class WordBpe:
         self._keys, self._ranks, self._made = keys[order], order, made
 
     def encoder(self) -> PieceEncoder:
-        return PieceEncoder(self._split, self._encode_pieces)
-
-    @staticmethod
-    def _split(text: str) -> list[str]:
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # str.split takes these for white space, the vocabulary does not
-            return regex.findall(f"[^{BLANK}]+", text)
-        return text.split()
+        return PieceEncoder(word_spans, self._encode_pieces)
 
     def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         words: list[bytes] = []
@@ -146,7 +141,8 @@ def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = word_bpe(definition)
-        for rows, ids in encoded_batches(batches, 1, bpe.encoder()):
-            yield pa.RecordBatch.from_arrays([rows.column(0), id_lists(ids), pa.array(map(bpe.decode, ids), pa.string())], names=["doc_id", "ids", "decoded"])
+        for rows, ids, offsets in encoded_batches(batches, 1, bpe.encoder()):
+            decoded = [bpe.decode(part) for part in np.split(ids, offsets[1:-1])]
+            yield pa.RecordBatch.from_arrays([rows.column(0), id_lists(ids, offsets), pa.array(decoded, pa.string())], names=["doc_id", "ids", "decoded"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, "doc_id long, ids array<int>, decoded string")

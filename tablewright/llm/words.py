@@ -14,8 +14,9 @@ import pyarrow.compute as pc
 #: Bytes hashed at a time; bounds the scratch memory for texts of any length.
 BLOCK = 1 << 20
 
-_BLANK = np.zeros(256, bool)
-_BLANK[[32, 9, 10, 11, 12, 13]] = True
+#: Which bytes are ASCII blanks.
+BLANK = np.zeros(256, bool)
+BLANK[[32, 9, 10, 11, 12, 13]] = True
 _BYTE = np.random.Generator(np.random.PCG64(20240607)).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 #: The numbers of the bytes in exact hashes.
 EXACT = _BYTE.copy()
@@ -61,7 +62,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def word_spans(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and for each row the index of its first word."""
-    word = ~_BLANK[data]
+    word = ~BLANK[data]
     first = np.zeros(len(data) + 1, bool)
     first[rows] = True
     starts = np.flatnonzero(word & (first[:-1] | ~np.concatenate(([False], word[:-1]))))
