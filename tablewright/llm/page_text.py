@@ -9,6 +9,7 @@ cells of a table are aligned in columns.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from itertools import zip_longest
@@ -24,7 +25,7 @@ _UNDRAWN = set("annotation annotation-xml desc metadata defs symbol clippath mas
 _IN_HEAD = set("head html base link meta title style script noscript template".split())
 _APART = set("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure fieldset".split())  # a blank line around
 _BLOCKS = _APART | set("address article aside body caption center dd details dialog div dt figcaption footer form header hr html legend li main menu nav option search section summary tr".split())
-_LABELS = {"text", "mtd"}  # stand apart from each other in drawings and formulas
+_LABELS = {"text", "mtd", "button", "textarea", "select"}  # stand apart from each other in drawings, formulas and forms
 #: Tags that end an open one of the second set, unless a tag of the third set lies between.
 _ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -50,20 +51,22 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = ("", {}, [])
         self._open = [self.root]
+        self._depths: dict[str, list[int]] = defaultdict(list)  # where each tag is open
         self._head = False
 
+    def _last(self, tags: set[str]) -> int:
+        return max((self._depths[t][-1] for t in tags if self._depths[t]), default=0)
+
     def _end(self, tags: set[str], within: set[str]) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
-            tag = self._open[depth][0]
-            if tag in tags:
-                del self._open[depth:]
-                return
-            if tag in within:
-                return
+        depth = self._last(tags)
+        if depth and depth >= self._last(within):
+            for tag, _, _ in self._open[depth:]:
+                self._depths[tag].pop()
+            del self._open[depth:]
 
     def _leave_head(self) -> None:
         self._end({"head"}, {"title", "noscript", "template"})
-        self._head = any(node[0] == "head" for node in self._open)
+        self._head = bool(self._depths["head"])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._head and tag not in _IN_HEAD:
@@ -73,11 +76,12 @@ class _Tree(HTMLParser):
         elif tag in _BLOCKS:
             self._end({"p"}, {"td", "th", "table", "button", "object"})
         node = (tag, dict(attrs), [])
-        if tag in _UNDRAWN and any(outer[0] in ("svg", "math") for outer in self._open):
+        if tag in _UNDRAWN and self._last({"svg", "math"}):
             node[1]["hidden"] = None
         self._head = self._head or tag == "head"
         self._open[-1][2].append(node)
         if tag not in _VOID:
+            self._depths[tag].append(len(self._open))
             self._open.append(node)
 
     def handle_endtag(self, tag: str) -> None:
@@ -95,6 +99,7 @@ class _Page:
     def __init__(self) -> None:
         self.lines: list[str] = []
         self._parts: list[str] = []
+        self._kept: list[str] = []
         self._blank = self._space = False
         self.indent = self.mark = ""
 
@@ -113,12 +118,19 @@ class _Page:
 
     def line(self, apart: bool = False) -> None:
         """End the current line; ``apart`` asks for a blank one before what follows."""
+        if self._kept:
+            kept, self._kept = "".join(self._kept), []
+            self.rows(kept.removesuffix("\n").split("\n"))
         if self._parts:
             self.lines.append(self.indent[: len(self.indent) - len(self.mark)] + self.mark + "".join(self._parts))
             self._parts, self.mark = [], ""
         self._space = False
         self._blank = self._blank or apart
 
+    def keep(self, text: str) -> None:
+        """Text whose spacing and line breaks stay."""
+        self._kept.append(text)
+
     def rows(self, rows: list[str]) -> None:
         """Lines that keep their spacing."""
         self.line()
@@ -133,6 +145,26 @@ def _aligned(table: list[list[list[str]]]) -> list[str]:
     return ["  ".join(part.ljust(width) for part, width in zip(line, widths, strict=False)).rstrip() for row in table for line in zip_longest(*row, fillvalue="")]
 
 
+def _number(text: str | None, default: int) -> int:
+    return int(text) if re.fullmatch(r"\s*-?[0-9]{1,9}\s*", text or "") else default
+
+
+class _Table:
+    """Rows of cells, each a list of lines; ``taken`` tells the last row that a cell above reaches in each column."""
+
+    def __init__(self) -> None:
+        self.rows: list[list[list[str]]] = []
+        self._taken: dict[int, int] = {}
+
+    def add(self, cell: list[str], columns: int, rows: int) -> None:
+        here, row = len(self.rows) - 1, self.rows[-1]
+        while self._taken.get(len(row), -1) >= here:
+            row.append([""])
+        if rows > 1:
+            self._taken |= dict.fromkeys(range(len(row), len(row) + columns), here + rows - 1)
+        row += [cell] + [[""]] * (columns - 1)
+
+
 def _seen(tag: str, attrs: dict[str, str | None]) -> bool:
     return tag not in _UNSEEN and "hidden" not in attrs and not _HIDDEN.search(attrs.get("style") or "")
 
@@ -147,11 +179,7 @@ def page_to_text(html: str) -> str:
     while todo:
         node, leaving = todo.pop()
         if isinstance(node, str):
-            if pre:
-                first, *rest = node.split("\n")
-                page.rows([first, *rest] if rest else [first])
-            else:
-                page.write(node)
+            (page.keep if pre else page.write)(node)
             continue
         tag, attrs, children = node
         if not leaving:
@@ -161,27 +189,32 @@ def page_to_text(html: str) -> str:
             todo += [(c, False) for c in reversed(children)]
             if tag in _BLOCKS:
                 page.line(tag in _APART and not (lists and tag in ("ul", "ol")))
-            if tag == "br":
+            if tag == "br" and pre:
+                page.keep("\n")
+            elif tag == "br":
                 page.line()
             elif tag in _LABELS:
                 page.write(" ")
             elif tag in ("ul", "ol", "menu"):
-                lists.append(0 if tag == "ol" else None)
+                lists.append(_number(attrs.get("start"), 1) - 1 if tag == "ol" else None)
             elif tag == "li":
                 if lists and lists[-1] is not None:
-                    lists[-1] += 1
+                    lists[-1] = _number(attrs.get("value"), lists[-1] + 1)
                 page.mark = f"{lists[-1]}. " if lists and lists[-1] is not None else "- "
                 page.indent += " " * len(page.mark)
                 pages.append(len(page.mark))
             elif tag == "pre":
                 pre += 1
+                if children and isinstance(children[0], str):  # a line break right after the tag does not count
+                    children[0] = children[0].removeprefix("\n")
+                    todo[-1] = (children[0], False)
             elif tag == "table":
-                tables.append([])
+                tables.append(_Table())
             elif tag == "tr" and tables:
-                tables[-1].append([])
+                tables[-1].rows.append([])
             elif tag in ("td", "th") and tables:
-                if not tables[-1]:
-                    tables[-1].append([])
+                if not tables[-1].rows:
+                    tables[-1].rows.append([])
                 pages.append(page)
                 page = _Page()
             continue
@@ -189,12 +222,13 @@ def page_to_text(html: str) -> str:
             page.write(" ")
         elif tag in ("td", "th") and tables:
             page.line()
-            span = attrs.get("colspan") or "1"
-            tables[-1][-1] += [page.lines or [""]] + [[""]] * (min(int(span), 100) - 1 if span.isdecimal() else 0)
+            columns, rows = (min(max(_number(attrs.get(span), 1), 1), 100) for span in ("colspan", "rowspan"))
+            tables[-1].add(page.lines or [""], columns, rows)
             page = pages.pop()
         elif tag == "table":
-            page.rows(_aligned(tables.pop()))
+            page.rows(_aligned(tables.pop().rows))
         elif tag == "pre":
+            page.line()
             pre -= 1
         if tag in _BLOCKS:
             page.line(tag in _APART and not (len(lists) > 1 and tag in ("ul", "ol")))

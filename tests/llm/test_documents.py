@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from corpus_pipeline import drop_repeated_lines
+from corpus_pipeline import drop_repeated_lines, keep_good_documents
 from tablewright.llm import fingerprints, near_duplicates, packing, quality, repeated_lines, token_files, word_bpe, word_model
 from tests.llm.rows import documents, frame
 
@@ -103,6 +103,17 @@ def test_documents_of_which_blank_lines_remain_are_dropped(spark):
     assert kept == {1: (text, len(text)), 3: ("\n \t\nNew", 7), 4: ("\n\n", 2)}
 
 
+def test_stages_pass_columns_through_whose_names_they_use(spark, tmp_path):
+    rows = [(i, f"Some good text, number {i}, with a few words.", 40, 0.5 + i, -i) for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, score double, lines_removed int")
+    spark.createDataFrame([(0, 1)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    for stage in (keep_good_documents, drop_repeated_lines):
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        got = {r.doc_id: (r.score, r.lines_removed) for r in kept.collect()}
+        assert got and got == {i: (r[3], r[4]) for i, r in enumerate(rows) if i in got}
+
+
 def test_packed_sequences_are_full_and_hold_each_id_once(spark, rows):
     library = Tokenizer.from_file(_vocabulary("word_bpe_49k.json"))
     pieces = packing.pack(frame(spark), _vocabulary("word_bpe_49k.json"), length=512).collect()

@@ -1,5 +1,7 @@
 """Linked embeddings against all pairs, and the layout of made-up pages."""
 
+import time
+
 import numpy as np
 
 from tablewright.llm.page_text import extract_text, page_to_text
@@ -60,6 +62,28 @@ def test_an_open_head_ends_where_the_page_begins():
     assert page_to_text("<head><noscript><img src=x>no</noscript><title>no</title></head><body>Body") == "Body"
 
 
+def test_code_keeps_its_lines():
+    assert page_to_text("<p>See<pre>\n<b>def</b> <i>f</i>(x):\n    <span>return</span> x<br>\n\nend\n</pre>done") == "See\n\ndef f(x):\n    return x\n\n\nend\n\ndone"
+    assert page_to_text("<pre>foo <b>bar</b> baz</pre>") == "foo bar baz"
+
+
+def test_cells_over_several_rows_and_columns_keep_tables_aligned():
+    html = "<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td colspan=2>f<td>g</table>"
+    assert page_to_text(html) == "a  b  c\n   d  e\nf     g"
+
+
+def test_numbers_of_lists_and_parts_of_forms():
+    assert page_to_text("<ol start=3><li>a<li value=7>b<li>c<li value=x>d</ol>") == "3. a\n7. b\n8. c\n9. d"
+    assert page_to_text("<textarea>Note</textarea><button>Send</button>") == "Note Send"
+
+
+def test_deep_pages_take_linear_time():
+    start = time.process_time()
+    assert page_to_text("<p><button>" + "<div>" * 40_000 + "deep") == "deep"
+    assert page_to_text("<svg>" * 20_000 + "</i>" * 20_000 + "deep") == "deep"
+    assert time.process_time() - start < 10
+
+
 def test_pages_keep_their_columns(spark):
     pages = spark.createDataFrame([(1, "<p>x", "old"), (2, None, "old"), (3, "", None), (4, "<div>" * 3000 + "deep", "")], "page_id long, html string, text string")
     got = extract_text(pages)
