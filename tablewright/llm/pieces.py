@@ -15,9 +15,9 @@ import pyarrow as pa
 from tablewright.llm.words import EXACT, span_hashes, text_bytes
 
 #: Distinct pieces that a worker remembers before it starts anew.
-REMEMBERED = 2_000_000
+REMEMBERED = 500_000
 #: Bytes of text that are encoded together (a longer text is encoded alone).
-TOGETHER = 4_000_000
+TOGETHER = 2_000_000
 
 #: Finds the pieces of all rows: starts, ends, and for each row the index of its first piece.
 Spans = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]

@@ -88,7 +88,8 @@ def byte_encoder(definition: str) -> PieceEncoder:
         sizes, parts = np.zeros(len(pieces), np.int64), []
         plain = [i for i, p in enumerate(pieces) if not broken.search(p) and not p.isspace()]
         groups = [plain[k : k + _JOINED] for k in range(0, len(plain), _JOINED)]
-        for group, found in zip(groups, library.encode_batch_fast(["\n".join([*(pieces[i] for i in g), ""]) for g in groups], add_special_tokens=False), strict=True):
+        for group in groups:
+            (found,) = library.encode_batch_fast(["\n".join([*(pieces[i] for i in group), ""])], add_special_tokens=False)
             ids = np.array(found.ids, np.uint32)
             ends = np.flatnonzero(ids == line_break)
             sizes[group] = np.diff(ends, prepend=-1) - 1
