@@ -6,6 +6,10 @@ lines of the wanted Jaccard similarity share a word among the first few of
 each, so lines meet on those words; lengths, word positions and parity bits
 then bound the similarity before the full sets confirm it.
 
+Short lines often consist of frequent words.  At most one word may differ
+between two of them, so they meet on digests of the whole set and of the set
+less one word, which only similar lines share.
+
 In the list of a word that few lines share, every line meets all earlier ones.
 In a longer list, lines first meet the earliest one; only lines that this leaves
 in place meet the others, so thousands of variants of one line cost as many
@@ -23,7 +27,7 @@ from tablewright.llm.storage import stored
 #: Their values stand in the text of every plan that uses them, so they are few.
 COUNTERS = 1 << 16
 #: Lists of more lines than this are searched in two steps.  Both ways find the same lines.
-LONG_LIST = 256
+LONG_LIST = 2048
 _MASK = (1 << 56) - 1
 
 
@@ -64,13 +68,35 @@ def _earlier(a: str, b: str) -> Column:
     return (F.col(f"{a}.doc") < F.col(f"{b}.doc")) | ((F.col(f"{a}.doc") == F.col(f"{b}.doc")) & (F.col(f"{a}.line_no") < F.col(f"{b}.line_no")))
 
 
+def _one_word_apart(percent: int) -> float:
+    """Similar lines with fewer words than this in total differ by one word at most."""
+    return 2 * (100 + percent) / (100 - percent) if percent < 100 else float("inf")
+
+
+def _matched_short(sets: DataFrame, percent: int) -> DataFrame:
+    """Short lines (``line``) equal to an earlier one, or with one word more or less."""
+    n, limit, place = F.size("keys"), _one_word_apart(percent), F.struct("doc", "line_no").alias("place")
+    whole = F.expr("aggregate(keys, 0L, (bits, k) -> bits ^ k)")
+    short = sets.filter(2 * n - 1 < limit).select("line", place, F.inline(F.array(F.struct(n.alias("n"), whole.alias("whole"), "keys"))))
+    own = F.when(2 * F.col("n") < limit, F.array(F.struct(F.lit(True).alias("own"), F.xxhash64("n", "whole").alias("digest"))))
+    less = F.transform("keys", lambda k: F.struct(F.lit(False).alias("own"), F.xxhash64(F.col("n") - 1, F.col("whole").bitwiseXOR(k)).alias("digest")))
+    less = F.when((F.col("n") - 1) * 100 >= F.col("n") * percent, less)
+    none = F.expr("array_remove(array(named_struct('own', true, 'digest', 0L)), named_struct('own', true, 'digest', 0L))")
+    entries = short.select("line", "place", F.inline(F.concat(F.coalesce(own, none), F.coalesce(less, none))))
+    firsts = entries.groupBy("digest").agg(F.min(F.when(F.col("own"), F.col("place"))).alias("first_own"), F.min(F.when(~F.col("own"), F.col("place"))).alias("first_less"))
+    met = entries.join(firsts, "digest")
+    earlier = (F.col("first_own") < F.col("place")) | (F.col("own") & (F.col("first_less") < F.col("place")))
+    return met.filter(earlier).select("line").distinct()
+
+
 def _can_match(percent: int) -> Column:
     """Bounds on the similarity of two lines that share the word at positions ``a.at`` and ``b.at``."""
     n, m = F.col("a.n"), F.col("b.n")
     most = F.least(n - F.col("a.at"), m - F.col("b.at"))
     differing = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
     return (
-        (F.least(n, m) * 100 >= F.greatest(n, m) * percent)
+        (n + m >= _one_word_apart(percent))
+        & (F.least(n, m) * 100 >= F.greatest(n, m) * percent)
         & (most * (100 + percent) >= (n + m) * percent)
         & (differing * (100 + percent) <= (n + m) * (100 - percent))
     )
@@ -90,7 +116,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 def _matched(lines: DataFrame, rarity: Column, percent: int) -> DataFrame:
     """Lines (``line``) similar to an earlier one; ``lines`` are distinct and have their first place."""
     sets = lines.select("line", "doc", "line_no", _keys(F.col("text"), rarity).alias("keys")).filter(F.size("keys") > 0)
+    few_words = stored(_matched_short(sets, percent), "matched-short")
     n = F.size("keys")
+    sets = sets.filter(n + F.floor(n * 100 / percent) >= _one_word_apart(percent))
     parity = F.expr("coalesce(aggregate(keys, 0L, (bits, k) -> bits ^ shiftleft(1L, cast(k & 63 as int))), 0L)")
     first_few = F.slice("keys", 1, n - F.ceil(n * percent / 100).cast("int") + 1)
     bounds = F.struct(n.alias("n"), parity.alias("parity"), first_few.alias("words"))
@@ -120,7 +148,8 @@ def _matched(lines: DataFrame, rarity: Column, percent: int) -> DataFrame:
 
     long = long.drop("first", "first_line")
     met = long.alias("a").join(long.join(matched, "line", "left_anti").alias("b"), (F.col("a.word") == F.col("b.word")) & _earlier("a", "b") & _can_match(percent))
-    return matched.unionByName(_confirmed(met.select(F.col("a.line").alias("first"), F.col("b.line").alias("later")), texts, percent))
+    more = _confirmed(met.select(F.col("a.line").alias("first"), F.col("b.line").alias("later")), texts, percent)
+    return matched.unionByName(more).unionByName(few_words).distinct()
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -146,11 +175,13 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     matched = _matched(lines, _rarity(base), percent).withColumn("matched", F.lit(True))
     repeated = places.join(matched, "line", "left").filter("matched OR copied")
     dropped = every.drop("text").join(repeated, "line").filter("matched OR doc != first_doc OR line_no != first_no")
-    dropped = dropped.groupBy("doc", "text_key").agg(F.collect_set("line_no").alias("dropped"))
+    dropped = stored(dropped.groupBy("doc", "text_key").agg(F.collect_set("line_no").alias("dropped")), "dropped-lines")
 
     keyed = docs.withColumn("_doc", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))).withColumn("_key", F.xxhash64("text"))
     found = keyed.join(dropped.toDF("_doc", "_key", "_dropped"), ["_doc", "_key"], "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_dropped", i))
-    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    removed = F.when(F.col("_dropped").isNull(), 0).otherwise(F.size("_dropped"))
+    changed = F.col("_dropped").isNotNull()
+    found = found.withColumn("_lines", F.explode(F.array(F.when(changed, F.split("text", "\n")))))  # split once for all lines
+    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_dropped"), lambda i: F.get("_lines", i))
+    text = F.when(changed, F.array_join(kept, "\n")).otherwise(F.col("text"))
+    removed = F.when(changed, F.size("_dropped")).otherwise(0)
     return found.select(*(text.alias("text") if c == "text" else F.col(c) for c in docs.columns), removed.alias("lines_removed"))

@@ -3,6 +3,7 @@
 import collections
 import math
 import os
+import random
 import re
 
 import numpy as np
@@ -96,6 +97,17 @@ def test_repeated_lines_equal_all_pairs(spark, monkeypatch, long_list):
     assert _key((r.doc_id, r.text, r.lines_removed) for r in got.collect()) == _key(want)
 
 
+@pytest.mark.parametrize("percent", [60, 80, 90])
+def test_short_lines_equal_all_pairs(spark, percent):
+    draw = random.Random(percent)
+    lines = [" ".join(draw.choice("abcdefghijklmnop"[: draw.choice([6, 16])]) for _ in range(draw.randrange(1, 16))) for _ in range(500)]
+    sets = [set(t.split()) for t in lines]
+    gone = {i for i in range(len(lines)) if any((100 + percent) * len(sets[i] & s) >= percent * (len(sets[i]) + len(s)) for s in sets[:i])}
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "doc_id long, text string")
+    got = {r.doc_id for r in repeated_lines.remove_repeated_lines(docs, percent).collect() if r.lines_removed}
+    assert got == gone and 50 < len(gone) < 480
+
+
 def test_documents_of_which_blank_lines_remain_are_dropped(spark):
     text = "The first of two paragraphs\n\n \t\nAnother one stands below it"
     docs = spark.createDataFrame([(1, text, len(text)), (2, text, len(text)), (3, text + "\nNew", len(text) + 4), (4, "\n\n", 2)], "doc_id long, text string, n_chars long")
