@@ -14,8 +14,8 @@ from pyspark.sql.types import IntegerType, StructType
 
 from tablewright.functions.incident_time import hour_of_incident, parse_incident_time
 from tablewright.functions.text import normalize_description
-from tablewright.operators import anomalies, counting, density, quality, ranking, sketches, versions
-from tablewright.session import work_path
+from tablewright.operators import anomalies, counting, density, forecasts, patterns, quality, ranking, sketches, versions
+from tablewright.session import stored, work_path
 from tablewright.sources import csv_files
 from tablewright.sources.tables import read_table
 
@@ -276,6 +276,28 @@ def incident_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.daily_spikes(daily, "description")
 
 
+def forecast_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected reports of each offence for the coming four weeks, and for the last four as a test, over current versions only."""
+    log = read_incidents(spark, data_dir).select("report_id", "received_at", "crimedescr", "cdatetime")
+    day = F.to_date(parse_incident_time("cdatetime"))
+    current = versions.latest_versions(log, versions_col=None).select("crimedescr", day.alias("day"), F.expr("unix_micros(received_at) div 86400000000").alias("received"))
+    by_spelling = current.where(F.unix_date("day") <= F.col("received")).groupBy("crimedescr", "day").agg(F.count(F.lit(1)).alias("reports"))
+    spelled = by_spelling.select(normalize_description(F.col("crimedescr")).alias("description"), "day", "reports")
+    daily = spelled.where(F.col("description").isNotNull()).groupBy("description", "day").agg(F.sum("reports").alias("reports"))
+    return forecasts.forecast_days(stored(daily, "daily-reports"), "description")
+
+
+def incident_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offence, beat, weekday and time of day that go together more than chance explains, over current versions only."""
+    log = read_incidents(spark, data_dir).select("report_id", "received_at", "crimedescr", "beat", "cdatetime")
+    current = versions.latest_versions(log, versions_col=None).withColumn("time", parse_incident_time("cdatetime"))
+    parts = ["beat", (F.weekday("time") + 1).alias("weekday"), F.expr("int(hour(time) div 6 * 6)").alias("hour_from")]
+    by_spelling = current.where("time IS NOT NULL AND beat IS NOT NULL").groupBy("crimedescr", *parts).agg(F.count(F.lit(1)).alias("reports"))
+    spelled = by_spelling.withColumn("description", normalize_description(F.col("crimedescr"))).where(F.col("description").isNotNull())
+    names = ["description", "beat", "weekday", "hour_from"]
+    return patterns.frequent_combinations(stored(spelled.groupBy(*names).agg(F.sum("reports").alias("reports")), "pattern-counts"), names)
+
+
 def store_quarantine(statuses: DataFrame, base_path: str) -> tuple[str, str]:
     """Store ``ok`` rows as the clean table and the others, with their status, as the quarantine table.
 
