@@ -25,10 +25,10 @@ from tablewright.llm.storage import stored
 
 #: Counters of word frequency; words share one by hash, which affects the order of words alone.
 #: Their values stand in the text of every plan that uses them, so they are few.
-COUNTERS = 1 << 16
+COUNTERS = 1 << 18
 #: Lists of more lines than this are searched in two steps.  Both ways find the same lines.
 LONG_LIST = 2048
-_MASK = (1 << 56) - 1
+_MASK = (1 << 50) - 1
 
 
 def _words(text: Column) -> Column:
@@ -52,16 +52,18 @@ def _rarity(docs: DataFrame) -> Column:
 def _keys(line: Column, rarity: Column) -> Column:
     """The distinct words of a line as numbers, rare ones first.
 
-    To be selected as it is: ``explode`` keeps Spark from working the array
-    out again for each use.
+    In a large corpus every counter has many words, so rare words look alike to
+    it; among those of one level, long words are taken for rarer.  To be selected
+    as it is: ``explode`` keeps Spark from working the array out again for each use.
     """
 
     def key(word: Column) -> Column:
-        level = F.ascii(F.substring(rarity, _slot(word) + 1, F.lit(1)).cast("string"))
-        return F.shiftleft(level.cast("long"), 56).bitwiseOR(word.bitwiseAND(F.lit(_MASK)))
+        hashed = F.xxhash64(word)
+        level = F.ascii(F.substring(rarity, _slot(hashed) + 1, F.lit(1)).cast("string"))
+        order = level * 64 + 63 - F.least(F.length(word), F.lit(63))
+        return F.shiftleft(order.cast("long"), 50).bitwiseOR(hashed.bitwiseAND(F.lit(_MASK)))
 
-    hashes = F.array_distinct(F.transform(_words(line), lambda w: F.xxhash64(w)))
-    return F.explode(F.array(F.sort_array(F.transform(hashes, key))))
+    return F.explode(F.array(F.sort_array(F.array_distinct(F.transform(_words(line), key)))))
 
 
 def _earlier(a: str, b: str) -> Column:
@@ -76,10 +78,10 @@ def _one_word_apart(percent: int) -> float:
 def _matched_short(sets: DataFrame, percent: int) -> DataFrame:
     """Short lines (``line``) equal to an earlier one, or with one word more or less."""
     n, limit, place = F.size("keys"), _one_word_apart(percent), F.struct("doc", "line_no").alias("place")
-    whole = F.expr("aggregate(keys, 0L, (bits, k) -> bits ^ k)")
+    whole = F.expr("aggregate(keys, 0L, (bits, k) -> bits ^ xxhash64(k))")
     short = sets.filter(2 * n - 1 < limit).select("line", place, F.inline(F.array(F.struct(n.alias("n"), whole.alias("whole"), "keys"))))
     own = F.when(2 * F.col("n") < limit, F.array(F.struct(F.lit(True).alias("own"), F.xxhash64("n", "whole").alias("digest"))))
-    less = F.transform("keys", lambda k: F.struct(F.lit(False).alias("own"), F.xxhash64(F.col("n") - 1, F.col("whole").bitwiseXOR(k)).alias("digest")))
+    less = F.transform("keys", lambda k: F.struct(F.lit(False).alias("own"), F.xxhash64(F.col("n") - 1, F.col("whole").bitwiseXOR(F.xxhash64(k))).alias("digest")))
     less = F.when((F.col("n") - 1) * 100 >= F.col("n") * percent, less)
     none = F.expr("array_remove(array(named_struct('own', true, 'digest', 0L)), named_struct('own', true, 'digest', 0L))")
     entries = short.select("line", "place", F.inline(F.concat(F.coalesce(own, none), F.coalesce(less, none))))
