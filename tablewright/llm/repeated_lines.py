@@ -25,7 +25,7 @@ from tablewright.llm.storage import stored
 
 #: Counters of word frequency; words share one by hash, which affects the order of words alone.
 #: Their values stand in the text of every plan that uses them, so they are few.
-COUNTERS = 1 << 18
+COUNTERS = 1 << 16
 #: Lists of more lines than this are searched in two steps.  Both ways find the same lines.
 LONG_LIST = 2048
 _MASK = (1 << 50) - 1
@@ -77,11 +77,11 @@ def _one_word_apart(percent: int) -> float:
 
 def _matched_short(sets: DataFrame, percent: int) -> DataFrame:
     """Short lines (``line``) equal to an earlier one, or with one word more or less."""
-    n, limit, place = F.size("keys"), _one_word_apart(percent), F.struct("doc", "line_no").alias("place")
-    whole = F.expr("aggregate(keys, 0L, (bits, k) -> bits ^ xxhash64(k))")
-    short = sets.filter(2 * n - 1 < limit).select("line", place, F.inline(F.array(F.struct(n.alias("n"), whole.alias("whole"), "keys"))))
+    limit, place = _one_word_apart(percent), F.struct("doc", "line_no").alias("place")
+    whole = F.expr("aggregate(words, 0L, (bits, k) -> bits ^ xxhash64(k))")
+    short = sets.filter(2 * F.col("n") - 1 < limit).select("line", place, "n", "words", F.explode(F.array(whole)).alias("whole"))
     own = F.when(2 * F.col("n") < limit, F.array(F.struct(F.lit(True).alias("own"), F.xxhash64("n", "whole").alias("digest"))))
-    less = F.transform("keys", lambda k: F.struct(F.lit(False).alias("own"), F.xxhash64(F.col("n") - 1, F.col("whole").bitwiseXOR(F.xxhash64(k))).alias("digest")))
+    less = F.transform("words", lambda k: F.struct(F.lit(False).alias("own"), F.xxhash64(F.col("n") - 1, F.col("whole").bitwiseXOR(F.xxhash64(k))).alias("digest")))
     less = F.when((F.col("n") - 1) * 100 >= F.col("n") * percent, less)
     none = F.expr("array_remove(array(named_struct('own', true, 'digest', 0L)), named_struct('own', true, 'digest', 0L))")
     entries = short.select("line", "place", F.inline(F.concat(F.coalesce(own, none), F.coalesce(less, none))))
@@ -117,15 +117,17 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 def _matched(lines: DataFrame, rarity: Column, percent: int) -> DataFrame:
     """Lines (``line``) similar to an earlier one; ``lines`` are distinct and have their first place."""
-    sets = lines.select("line", "doc", "line_no", _keys(F.col("text"), rarity).alias("keys")).filter(F.size("keys") > 0)
-    few_words = stored(_matched_short(sets, percent), "matched-short")
-    n = F.size("keys")
-    sets = sets.filter(n + F.floor(n * 100 / percent) >= _one_word_apart(percent))
+    limit, n = _one_word_apart(percent), F.size("keys")
     parity = F.expr("coalesce(aggregate(keys, 0L, (bits, k) -> bits ^ shiftleft(1L, cast(k & 63 as int))), 0L)")
-    first_few = F.slice("keys", 1, n - F.ceil(n * percent / 100).cast("int") + 1)
-    bounds = F.struct(n.alias("n"), parity.alias("parity"), first_few.alias("words"))
-    entries = sets.select("line", "doc", "line_no", F.inline(F.array(bounds)))  # worked out once for all words of a line
-    entries = entries.select("line", "doc", "line_no", "n", "parity", F.posexplode("words").alias("at", "word"))
+    first_few = n - F.ceil(n * percent / 100).cast("int") + 1
+    needed = F.slice("keys", 1, F.when(2 * n - 1 < limit, n).otherwise(first_few))  # short lines are matched on all words
+    keyed = lines.select("line", "doc", "line_no", _keys(F.col("text"), rarity).alias("keys")).filter(n > 0)
+    sets = stored(keyed.select("line", "doc", "line_no", n.alias("n"), parity.alias("parity"), needed.alias("words")), "word-sets")
+    few_words = stored(_matched_short(sets, percent), "matched-short")
+
+    n = F.col("n")
+    sets = sets.filter(n + F.floor(n * 100 / percent) >= limit)
+    entries = sets.select("line", "doc", "line_no", "n", "parity", F.posexplode(F.slice("words", 1, n - F.ceil(n * percent / 100).cast("int") + 1)).alias("at", "word"))
     entries = entries.filter(F.shiftright("word", 56) > 2)  # a word that occurs once is in no other line
     # The joins below ask for columns without nulls.  Asked for here, it leaves one plan for all uses, and Spark shuffles the entries once.
     entries = entries.filter(" AND ".join(f"{c} IS NOT NULL" for c in entries.columns)).repartition("word")
