@@ -27,7 +27,7 @@ from tablewright.llm.storage import stored
 #: Their values stand in the text of every plan that uses them, so they are few.
 COUNTERS = 1 << 16
 #: Lists of more lines than this are searched in two steps.  Both ways find the same lines.
-LONG_LIST = 2048
+LONG_LIST = 256
 _MASK = (1 << 50) - 1
 
 
