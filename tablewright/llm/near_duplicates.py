@@ -6,9 +6,9 @@ values bring similar documents together, the union sketch estimates how
 similar two of them are, and likely pairs are confirmed on their full sets.
 
 Documents of the same set form one class and are compared once.  The members
-of an inverted list are first compared with one pivot of the list; only
-members that this leaves in different components are compared with each
-other.  A list of many copies therefore costs as many comparisons as it has
+of an inverted list are first compared with one pivot of the list, then with
+several; only members that this leaves in different components are compared
+with each other.  A list of many copies therefore costs as many comparisons as it has
 members, and no link that would join two components is left out.
 
 A pair at the least similarity of 0.8 shares no run of three retained values
@@ -37,8 +37,8 @@ SKETCH = 40
 RUN = 3
 #: Sets of up to this size are found by their prefix.
 SMALL = 40
-#: Pivots tried for each inverted list before its remaining members meet.
-PIVOTS = 2
+#: Pivots tried in each turn for every inverted list before its remaining members meet.
+PIVOTS = (1, 16)
 #: Columns of parity bits that bound how much two sets differ.
 PARITIES = [f"odd{k}" for k in range(12)]
 #: The estimate of a sketch lies within this distance of the similarity (over five standard deviations).
@@ -187,10 +187,11 @@ def _groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     links = tried = labels = None
     open_lists = lists.withColumn("label", F.col("node"))
-    for turn in range(PIVOTS + 1):
-        if turn < PIVOTS:
-            first = F.min_by(F.struct("node", "label", "n", *PARITIES), F.xxhash64("node", F.lit(turn)))
-            others = open_lists.groupBy("key").agg(first.alias("pivot")).select("key", "pivot.*")
+    for turn in range(len(PIVOTS) + 1):
+        if turn < len(PIVOTS):
+            drawn = F.xxhash64("node", F.lit(turn))
+            first = F.min_by(F.struct("node", "label", "n", *PARITIES), drawn)
+            others = open_lists.groupBy("key", F.pmod(drawn, F.lit(PIVOTS[turn])).alias("part")).agg(first.alias("pivot")).select("key", "pivot.*")
             apart = F.lit(True)
         else:
             # What is left: members outside their list's main component meet all others.
@@ -200,16 +201,19 @@ def _groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
             apart = (F.col("a.label") == F.col("b.main")) | (F.col("a.node") < F.col("b.node"))
         met = open_lists.alias("a").join(others.alias("b"), F.col("a.key") == F.col("b.key"))
         met = met.filter((F.col("a.label") != F.col("b.label")) & apart & _can_match(percent))
-        pairs = met.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+        # Two pivots meet twice; any other pair keeps its pivot last.
+        pairs = met.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+        pairs = pairs.groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).agg(F.min(F.struct("a", "b")).alias("pair"))
         if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        likely = stored(_likely(pairs, sketches, percent), "likely")
-        tried = likely if tried is None else tried.unionByName(likely)
+            pairs = pairs.join(tried, ["low", "high"], "left_anti")
+        likely = stored(_likely(pairs.select("pair.*"), sketches, percent), "likely")
+        both = likely.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
+        tried = both if tried is None else tried.unionByName(both)
         if not likely.isEmpty():
             found = stored(_confirmed(likely, texts, width, percent), "links")
             links = found if links is None else links.unionByName(found)
             labels = stored(connected_components(links), "labels")
-            if turn < PIVOTS:
+            if turn < len(PIVOTS):
                 now = lists.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
                 mixed = now.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high").select("key")
                 open_lists = stored(now.join(mixed, "key"), "lists")
