@@ -1,5 +1,18 @@
 """Intermediate tables in the shared checkpoint folder."""
 
-from tablewright.session import stored
+from __future__ import annotations
 
-__all__ = ["stored"]
+from pyspark.sql import DataFrame
+
+from tablewright import session
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the checkpoint folder and read it back, then let go of the shuffles that made it.
+
+    Spark deletes a shuffle's files only once its plan is collected as garbage,
+    by default every half hour, so those of large steps would pile up.
+    """
+    out = session.stored(df, name)
+    df.sparkSession._jvm.System.gc()
+    return out
