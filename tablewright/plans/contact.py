@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators import wide_lines
+from tablewright.operators import predictor_choice, wide_lines
 from tablewright.sources import csv_files, wide
 from tablewright.sources.tables import read_table
 
@@ -167,6 +167,13 @@ def rank_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide_lines.predictor_strengths(read_contact_lines(spark, data_dir), inputs, class_pos)
 
 
+def choose_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six columns of the wide file that together tell much about the class without repeating each other."""
+    names = wide.header_names(read_header(spark, data_dir))
+    class_pos = wide.resolve_positions(names, [wide.LABEL_NAME])[0]
+    return predictor_choice.choose_columns(read_contact_lines(spark, data_dir), names, class_pos)
+
+
 def wide_class_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of class 1 and 0, all other lines, and the ratio of ones to zeros."""
     names = wide.header_names(read_header(spark, data_dir))
