@@ -8,8 +8,9 @@ similar two of them are, and likely pairs are confirmed on their full sets.
 Documents of the same set form one class and are compared once.  The members
 of an inverted list are first compared with one pivot of the list, then with
 several; only members that this leaves in different components are compared
-with each other.  A list of many copies therefore costs as many comparisons as it has
-members, and no link that would join two components is left out.
+with each other.  A list of many copies therefore costs comparisons in
+proportion to its members, and no link that would join two components is left
+out.
 
 A pair at the least similarity of 0.8 shares no run of three retained values
 with a probability of about one in two million; sets of up to ``SMALL``
