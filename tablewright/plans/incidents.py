@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegerType, StructType
 
 from tablewright.functions.incident_time import hour_of_incident, parse_incident_time
 from tablewright.functions.text import normalize_description
-from tablewright.operators import anomalies, counting, density, forecasts, patterns, quality, ranking, sketches, versions
+from tablewright.operators import anomalies, counting, density, forecasts, near_repeats, patterns, quality, ranking, sketches, versions
 from tablewright.session import stored, work_path
 from tablewright.sources import csv_files
 from tablewright.sources.tables import read_table
@@ -298,6 +298,21 @@ def incident_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.frequent_combinations(stored(spelled.groupBy(*names).agg(F.sum("reports").alias("reports")), "pattern-counts"), names)
 
 
+def near_repeat_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether incidents of an offence are followed by others nearby within a week more often than chance explains, over current versions only.
+
+    Map cells measure 0.002 degrees; nearby means the same cell or one that touches it.
+    """
+    log = read_incidents(spark, data_dir).select("report_id", "received_at", "crimedescr", "cdatetime", "latitude", "longitude")
+    current = versions.latest_versions(log, versions_col=None).withColumn("day", F.unix_date(F.to_date(parse_incident_time("cdatetime"))))
+    valid = current.where(F.col("day").isNotNull() & F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+    cell = [F.floor(F.lit(500.0) * F.col(c)).alias(name) for c, name in (("latitude", "cell_lat"), ("longitude", "cell_lon"))]
+    by_spelling = valid.groupBy("crimedescr", *cell, "day").agg(F.count(F.lit(1)).alias("events"), F.min("report_id").alias("low"))
+    spelled = by_spelling.withColumn("description", normalize_description(F.col("crimedescr"))).where(F.col("description").isNotNull())
+    counts = spelled.groupBy("description", "cell_lat", "cell_lon", "day").agg(F.sum("events").alias("events"), F.min("low").alias("low"))
+    return near_repeats.near_repeats(stored(counts, "place-day-counts"), "description").withColumnRenamed("events", "reports")
+
+
 def store_quarantine(statuses: DataFrame, base_path: str) -> tuple[str, str]:
     """Store ``ok`` rows as the clean table and the others, with their status, as the quarantine table.
 
