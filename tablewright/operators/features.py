@@ -74,18 +74,21 @@ def feature_columns(numeric: list[str], categorical: list[str], include_indexes:
 
 def feature_pipeline(numeric: list[str], categorical: list[str], include_indexes: bool = True) -> Pipeline:
     """Index, one-hot encode and assemble; fit it on training rows, then transform any rows."""
+    assembler = feature_assembler(feature_columns(numeric, categorical, include_indexes))
+    if not categorical:
+        return Pipeline(stages=[assembler])
     return Pipeline(
         stages=[
             category_indexer(categorical, invalid="keep"),
             one_hot_encoder(index_names(categorical), one_hot_names(categorical)),
-            feature_assembler(feature_columns(numeric, categorical, include_indexes)),
+            assembler,
         ]
     )
 
 
 def fill_numbers(df: DataFrame, numeric: list[str], value: float = 0) -> DataFrame:
     """Numeric predictors with null as ``value``; the label and text columns are untouched."""
-    return df.fillna(value, subset=list(numeric))
+    return df.fillna(value, subset=list(numeric)) if numeric else df
 
 
 def fit_encoders(train: DataFrame, numeric: list[str], categorical: list[str], include_indexes: bool = True) -> PipelineModel:
@@ -105,7 +108,7 @@ def filling_stage(numeric: list[str], value: float = 0) -> SQLTransformer:
 def vocabulary_sizes(model: PipelineModel | StringIndexerModel) -> list[int]:
     """k for each category column of a fitted encoder (null and unseen values excluded)."""
     indexer = model if isinstance(model, StringIndexerModel) else model.stages[0]
-    return [len(labels) for labels in indexer.labelsArray]
+    return [len(labels) for labels in indexer.labelsArray] if isinstance(indexer, StringIndexerModel) else []
 
 
 def as_array(vector: str | Column) -> Column:
