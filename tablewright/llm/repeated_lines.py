@@ -14,10 +14,16 @@ In the list of a word that few lines share, every line meets all earlier ones.
 In a longer list, lines first meet the earliest one; only lines that this leaves
 in place meet the others, so thousands of variants of one line cost as many
 comparisons as there are variants.
+
+Words are dealt into ``TURNS`` parts whose lists are searched one after the
+other, so only a part of all lists is on disk at a time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +34,13 @@ from tablewright.llm.storage import stored
 COUNTERS = 1 << 16
 #: Lists of more lines than this are searched in two steps.  Both ways find the same lines.
 LONG_LIST = 256
+#: Parts of the words that are searched one after the other.
+TURNS = 4
 _MASK = (1 << 50) - 1
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[ \t\n\x0B\f\r]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(text), r"[ \t\n\x0B\f\r]+"), "")
 
 
 def _slot(word: Column) -> Column:
@@ -115,6 +123,25 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return full.filter(both * (100 + percent) >= (F.size("later_words") + F.size("first_words")) * percent).select(F.col("later").alias("line")).distinct()
 
 
+def _in_turns(entries: DataFrame, step: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+    """What ``step`` finds in each part of the words; a part's shuffles are gone before the next one starts."""
+    parts = (entries.filter(F.pmod("word", F.lit(TURNS)) == k) for k in range(TURNS))
+    return reduce(DataFrame.unionByName, [stored(step(part), name) for part in parts])
+
+
+def _met(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs of lines that meet in short lists (``first_line``, ``line``), and whole long lists, each row with the list's first line."""
+    # The joins below ask for columns without nulls.  Asked for here, it leaves one plan for all uses, and Spark shuffles the entries once.
+    entries = entries.filter(" AND ".join(f"{c} IS NOT NULL" for c in entries.columns)).repartition("word")
+    common = entries.groupBy("word").agg(F.min(F.struct("doc", "line_no", "line", "n", "parity", "at")).alias("first"), F.count("*").alias("lines"))
+    lists = entries.join(common.filter("lines > 1"), "word")
+
+    short = lists.filter((F.col("lines") <= LONG_LIST) & (F.col("line") != F.col("first.line"))).drop("first", "lines")
+    met = entries.alias("a").join(short.alias("b"), (F.col("a.word") == F.col("b.word")) & _earlier("a", "b") & _can_match(percent))
+    met = met.select(F.col("a.line").alias("first_line"), F.col("b.line").alias("line"))
+    return met.unionByName(lists.filter(F.col("lines") > LONG_LIST).drop("lines"), allowMissingColumns=True)
+
+
 def _matched(lines: DataFrame, rarity: Column, percent: int) -> DataFrame:
     """Lines (``line``) similar to an earlier one; ``lines`` are distinct and have their first place."""
     limit, n = _one_word_apart(percent), F.size("keys")
@@ -129,15 +156,7 @@ def _matched(lines: DataFrame, rarity: Column, percent: int) -> DataFrame:
     sets = sets.filter(n + F.floor(n * 100 / percent) >= limit)
     entries = sets.select("line", "doc", "line_no", "n", "parity", F.posexplode(F.slice("words", 1, n - F.ceil(n * percent / 100).cast("int") + 1)).alias("at", "word"))
     entries = entries.filter(F.shiftright("word", 56) > 2)  # a word that occurs once is in no other line
-    # The joins below ask for columns without nulls.  Asked for here, it leaves one plan for all uses, and Spark shuffles the entries once.
-    entries = entries.filter(" AND ".join(f"{c} IS NOT NULL" for c in entries.columns)).repartition("word")
-    common = entries.groupBy("word").agg(F.min(F.struct("doc", "line_no", "line", "n", "parity", "at")).alias("first"), F.count("*").alias("lines"))
-    lists = entries.join(common.filter("lines > 1"), "word")
-
-    short = lists.filter((F.col("lines") <= LONG_LIST) & (F.col("line") != F.col("first.line"))).drop("first", "lines")
-    met = entries.alias("a").join(short.alias("b"), (F.col("a.word") == F.col("b.word")) & _earlier("a", "b") & _can_match(percent))
-    met = met.select(F.col("a.line").alias("first_line"), F.col("b.line").alias("line"))
-    found = stored(met.unionByName(lists.filter(F.col("lines") > LONG_LIST).drop("lines"), allowMissingColumns=True), "met-lines")
+    found = _in_turns(entries, lambda part: _met(part, percent), "met-lines")
 
     pairs = found.filter("word IS NULL").select(F.col("first_line").alias("first"), F.col("line").alias("later"))
     long = found.filter("word IS NOT NULL")
@@ -151,8 +170,12 @@ def _matched(lines: DataFrame, rarity: Column, percent: int) -> DataFrame:
     matched = stored(_confirmed(pairs, texts, percent), "matched")
 
     long = long.drop("first", "first_line")
-    met = long.alias("a").join(long.join(matched, "line", "left_anti").alias("b"), (F.col("a.word") == F.col("b.word")) & _earlier("a", "b") & _can_match(percent))
-    more = _confirmed(met.select(F.col("a.line").alias("first"), F.col("b.line").alias("later")), texts, percent)
+
+    def left_over(part: DataFrame) -> DataFrame:
+        met = part.alias("a").join(part.join(matched, "line", "left_anti").alias("b"), (F.col("a.word") == F.col("b.word")) & _earlier("a", "b") & _can_match(percent))
+        return met.select(F.col("a.line").alias("first"), F.col("b.line").alias("later")).distinct()
+
+    more = _confirmed(_in_turns(long, left_over, "left-over"), texts, percent)
     return matched.unionByName(more).unionByName(few_words).distinct()
 
 
