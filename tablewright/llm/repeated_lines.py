@@ -112,13 +112,18 @@ def _can_match(percent: int) -> Column:
     )
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """Lines (``line``) of the pairs whose full sets reach the similarity with their earlier line."""
+    pairs = stored(pairs.select("first", "later").distinct(), "met-pairs")
+    # Stored, so that Spark knows its size: where few lines met, the texts of all others are not shuffled.
+    needed = stored(pairs.select(F.explode(F.array("first", "later")).alias("line")).distinct(), "met")
+    words = F.array_distinct(F.transform(_words(F.col("text")), lambda w: F.xxhash64(w)))
+    texts = stored(lines.select("line", "text").join(needed, "line", "left_semi"), "met-texts").select("line", F.explode(F.array(words)).alias("words"))
 
     def side(name: str) -> DataFrame:
         return texts.select(F.col("line").alias(name), F.col("words").alias(f"{name}_words"))
 
-    full = pairs.select("first", "later").distinct().join(side("later"), "later").join(side("first"), "first")
+    full = pairs.join(side("later"), "later").join(side("first"), "first")
     both = F.size(F.array_intersect("later_words", "first_words"))
     return full.filter(both * (100 + percent) >= (F.size("later_words") + F.size("first_words")) * percent).select(F.col("later").alias("line")).distinct()
 
@@ -164,10 +169,7 @@ def _matched(lines: DataFrame, rarity: Column, percent: int) -> DataFrame:
     with_first = with_first.select("a", F.struct("line", "n", "parity", "at").alias("b")).filter(_can_match(percent))
     pairs = pairs.unionByName(with_first.select(F.col("a.line").alias("first"), F.col("b.line").alias("later")))
 
-    needed = pairs.select(F.explode(F.array("first", "later")).alias("line")).unionByName(long.select("line")).distinct()
-    words = F.array_distinct(F.transform(_words(F.col("text")), lambda w: F.xxhash64(w)))
-    texts = stored(lines.select("line", "text").join(needed, "line", "left_semi"), "met-texts").select("line", F.explode(F.array(words)).alias("words"))
-    matched = stored(_confirmed(pairs, texts, percent), "matched")
+    matched = stored(_confirmed(pairs, lines, percent), "matched")
 
     long = long.drop("first", "first_line")
 
@@ -175,7 +177,7 @@ def _matched(lines: DataFrame, rarity: Column, percent: int) -> DataFrame:
         met = part.alias("a").join(part.join(matched, "line", "left_anti").alias("b"), (F.col("a.word") == F.col("b.word")) & _earlier("a", "b") & _can_match(percent))
         return met.select(F.col("a.line").alias("first"), F.col("b.line").alias("later")).distinct()
 
-    more = _confirmed(_in_turns(long, left_over, "left-over"), texts, percent)
+    more = _confirmed(_in_turns(long, left_over, "left-over"), lines, percent)
     return matched.unionByName(more).unionByName(few_words).distinct()
 
 
