@@ -123,14 +123,17 @@ def _confirmed(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     def side(name: str) -> DataFrame:
         return texts.select(F.col("line").alias(name), F.col("words").alias(f"{name}_words"))
 
-    full = pairs.join(side("later"), "later").join(side("first"), "first")
-    both = F.size(F.array_intersect("later_words", "first_words"))
-    return full.filter(both * (100 + percent) >= (F.size("later_words") + F.size("first_words")) * percent).select(F.col("later").alias("line")).distinct()
+    def similar(part: DataFrame) -> DataFrame:
+        full = part.join(side("later"), "later").join(side("first"), "first")
+        both = F.size(F.array_intersect("later_words", "first_words"))
+        return full.filter(both * (100 + percent) >= (F.size("later_words") + F.size("first_words")) * percent).select(F.col("later").alias("line")).distinct()
 
+    return _in_turns(pairs, similar, "confirmed", "later")
 
-def _in_turns(entries: DataFrame, step: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
-    """What ``step`` finds in each part of the words; a part's shuffles are gone before the next one starts."""
-    parts = (entries.filter(F.pmod("word", F.lit(TURNS)) == k) for k in range(TURNS))
+
+def _in_turns(entries: DataFrame, step: Callable[[DataFrame], DataFrame], name: str, by: str = "word") -> DataFrame:
+    """What ``step`` finds in each part of the rows, dealt by the hash ``by``; a part's shuffles are gone before the next one starts."""
+    parts = (entries.filter(F.pmod(by, F.lit(TURNS)) == k) for k in range(TURNS))
     return reduce(DataFrame.unionByName, [stored(step(part), name) for part in parts])
 
 
