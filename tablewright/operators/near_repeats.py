@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from tablewright.session import stored
 
-#: Events of one cell that a row of the dealing step stands for at most.
-DEALT_AT_ONCE = 64
-_DEALT = "series long, deal int, cell_lat long, cell_lon long, day int"
+#: Map cells along each side of a tile, whose events are dealt together.
+TILE = 32
+#: Events dealt at once, those of all deals together.
+AT_ONCE = 1 << 20
 
 
 def count_near_pairs(counts: DataFrame, keys: list[str], days: int) -> DataFrame:
@@ -60,40 +61,76 @@ def shuffled_places(place: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.
     return out.astype("int64")
 
 
-def _deal_days(deals: int, seed: int):
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count_dealt_pairs(within: int, seed: int):
+    width = TILE + 2  # a tile's cells with one more on either side
+
+    def pairs(row) -> np.ndarray:
+        """Near and soon pairs of a tile's own cells for each deal from ``row.deal`` to ``row.last``."""
+        lat, lon, first, events = (np.array(x, "int64") for x in (row.lat, row.lon, row.first, row.events))
+        cell = (lat - row.tile_lat * TILE) * width + lon - row.tile_lon * TILE + 1
+        calendar, ends, until = np.array(row.days, "int64"), np.cumsum(row.sizes), np.cumsum(events)
+        calendar -= calendar.min()
+        span, block = int(calendar.max()) + within + 1, (TILE + 1) * width
+        own = pd.util.hash_array(np.array([row.series], "int64").astype("uint64"))
+        deals = np.arange(row.deal, row.last + 1)
+        keys = pd.util.hash_array(own ^ (np.uint64(seed << 32) + deals.astype("uint64")))
+        # Events are counted by deal, cell and day, some at a time, so memory follows the number of cells and days.
+        found, counts = np.zeros(0, "int64"), np.zeros(0, "int64")
+        for start in range(0, int(until[-1]) * len(deals), AT_ONCE):
+            deal, event = np.divmod(np.arange(start, min(start + AT_ONCE, int(until[-1]) * len(deals))), until[-1])
+            at = np.searchsorted(until, event, side="right")
+            place = shuffled_places(first[at] + event - (until - events)[at], np.full(len(at), row.total), keys[deal])
+            day = calendar[np.searchsorted(ends, place, side="right")]
+            more, times = np.unique((deal * block + cell[at]) * span + day, return_counts=True)
+            both, where = np.unique(np.concatenate((found, more)), return_inverse=True)
+            found, counts = both, np.bincount(where, np.concatenate((counts, times))).astype("int64")
+        before = np.concatenate(([0], np.cumsum(counts)))
+        line, column = np.divmod(found // span % block, width)
+        inside = (line < TILE) & (column > 0) & (column <= TILE)
+        mine, times = found[inside], counts[inside]
+
+        def soon(step: int) -> np.ndarray:
+            low, high = (np.searchsorted(found, mine + step * span + d, side=side) for d, side in ((-within, "left"), (within, "right")))
+            return before[high] - before[low]
+
+        twice = times * (soon(0) - 1 + 2 * sum(soon(step) for step in (1, width - 1, width, width + 1)))
+        sums = np.concatenate(([0], np.cumsum(twice)))
+        return np.diff(sums[np.searchsorted(mine, np.arange(len(deals) + 1) * block * span)]) // 2
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if batch.empty:
-                continue
-            series = batch.drop_duplicates("series")
-            days, sizes = (np.concatenate(series[c].to_list()) for c in ("days", "sizes"))
-            ends = np.cumsum(sizes)  # of all series of the batch, one behind the other
-            starts = pd.Series(np.cumsum(series["total"]) - series["total"]).set_axis(series["series"])
-            rows = batch.loc[batch.index.repeat(batch["part"]), ["series", "cell_lat", "cell_lon", "first", "total"]]
-            place = rows["first"].to_numpy() + rows.groupby(level=0).cumcount().to_numpy()
-            start, total = starts.loc[rows["series"]].to_numpy(), rows["total"].to_numpy()
-            own = pd.util.hash_array(rows["series"].to_numpy().astype("uint64"))
-            for k in range(1, deals + 1):
-                key = pd.util.hash_array(own ^ np.uint64((seed << 32) + k))
-                day = days[np.searchsorted(ends, start + shuffled_places(place, total, key), side="right")]
-                yield rows[["series", "cell_lat", "cell_lon"]].assign(deal=k, day=day)[["series", "deal", "cell_lat", "cell_lon", "day"]]
-
-    return deal
-
-
-def _dealt(counts: DataFrame, deals: int, seed: int) -> DataFrame:
-    """``counts`` for each of ``deals`` random orders of every series' days."""
+            for row in batch.itertuples(index=False):
+                yield pd.DataFrame({"series": row.series, "deal": range(row.deal, row.last + 1), "pairs": pairs(row)})
+
+    return count
+
+
+def _dealt_pairs(counts: DataFrame, within: int, deals: int, seed: int) -> DataFrame:
+    """Pairs near and at most ``within`` days apart for each of ``deals`` random orders of every series' days.
+
+    Where an event's day goes follows from its place in the series, so a task
+    that has a tile of the map and the cells around it deals their days itself;
+    only the cells travel, not the dealt events.
+    """
     cells = counts.groupBy("series", "cell_lat", "cell_lon").agg(F.sum("events").alias("events"))
     before = Window.partitionBy("series").orderBy("cell_lat", "cell_lon").rowsBetween(Window.unboundedPreceding, -1)
     cells = cells.withColumn("first", F.coalesce(F.sum("events").over(before), F.lit(0)))
-    parts = cells.withColumn("skip", F.explode(F.sequence(F.lit(0).cast("long"), F.col("events") - 1, F.lit(DEALT_AT_ONCE).cast("long"))))
-    parts = parts.select("series", "cell_lat", "cell_lon", (F.col("first") + F.col("skip")).alias("first"), F.least(F.col("events") - F.col("skip"), F.lit(DEALT_AT_ONCE)).alias("part"))
+    for side, steps in (("lat", (0, -1)), ("lon", (0, -1, 1))):
+        tiles = F.array_distinct(F.array(*(F.floor((F.col(f"cell_{side}") + k) / TILE) for k in steps)))
+        cells = cells.withColumn(f"tile_{side}", F.explode(tiles))
+    own = F.max((F.floor(F.col("cell_lat") / TILE) == F.col("tile_lat")) & (F.floor(F.col("cell_lon") / TILE) == F.col("tile_lon")))
+    listed = F.collect_list(F.struct(F.col("cell_lat").alias("lat"), F.col("cell_lon").alias("lon"), "first", "events"))
+    tiles = cells.groupBy("series", "tile_lat", "tile_lon").agg(listed.alias("c"), F.sum("events").alias("n"), own.alias("own")).where("own AND n > 1")
     by_day = counts.groupBy("series", "day").agg(F.sum("events").alias("events")).groupBy("series")
-    calendar = by_day.agg(F.sort_array(F.collect_list(F.struct("day", "events"))).alias("c"), F.sum("events").alias("total"))
-    calendar = calendar.select("series", "total", F.col("c.day").alias("days"), F.col("c.events").alias("sizes")).where("total > 1")
-    spread = parts.join(calendar, "series").repartition("series", "first")
-    dealt = spread.mapInPandas(_deal_days(deals, seed), _DEALT)
-    return dealt.groupBy("series", "deal", "cell_lat", "cell_lon", "day").agg(F.count(F.lit(1)).alias("events"))
+    calendar = by_day.agg(F.sort_array(F.collect_list(F.struct("day", "events"))).alias("d"), F.sum("events").alias("total"))
+    step = F.greatest(F.lit(1), F.least(F.lit(deals), F.expr(f"{AT_ONCE} div n"))).cast("int")
+    split = tiles.withColumn("step", step).withColumn("deal", F.explode(F.sequence(F.lit(1), F.lit(deals), F.col("step"))))
+    last = F.least(F.col("deal") + F.col("step") - 1, F.lit(deals)).alias("last")
+    full = split.join(calendar, "series").select("series", "tile_lat", "tile_lon", "deal", last, "total", "c.lat", "c.lon", "c.first", "c.events", F.col("d.day").alias("days"), F.col("d.events").alias("sizes"))
+    # The rows are few and take long, so their number of tasks must not follow their size.
+    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = full.repartition(tasks, "series", "tile_lat", "tile_lon", "deal").mapInPandas(_count_dealt_pairs(within, seed), "series long, deal int, pairs long")
+    return dealt.groupBy("series", "deal").agg(F.sum("pairs").alias("dealt"))
 
 
 def near_repeats(counts: DataFrame, group: str, days: int = 7, deals: int = 99, seed: int = 1234) -> DataFrame:
@@ -117,7 +154,7 @@ def near_repeats(counts: DataFrame, group: str, days: int = 7, deals: int = 99,
     times = counts.groupBy("series", F.lit(0).alias("cell_lat"), F.lit(0).alias("cell_lon"), "day").agg(F.sum("events").alias("events"))
     found = names.join(pairs(places, "near_pairs"), "series").join(pairs(times, "soon_pairs", days), "series").join(pairs(counts, "pairs", days), "series")
     found = stored(found, "near-repeats")
-    by_chance = count_near_pairs(_dealt(counts, deals, seed), ["series", "deal"], days).withColumnRenamed("pairs", "dealt")
+    by_chance = _dealt_pairs(counts, days, deals, seed)
     fewer = by_chance.join(found.select("series", "pairs"), "series").where("dealt < pairs").groupBy("series").agg(F.count(F.lit(1)).alias("fewer"))
     n = F.col("events").cast("double")
     expected = F.try_divide(F.col("near_pairs").cast("double") * F.col("soon_pairs"), n * (n - 1) / 2)

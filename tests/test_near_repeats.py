@@ -5,8 +5,10 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from tablewright.operators import near_repeats as steps
 from tablewright.operators.near_repeats import near_repeats, shuffled_places
 
 
@@ -52,3 +54,33 @@ def test_pairs_equal_all_pairs_and_only_real_series_stand_out(spark):
     again = {r.kind: r for r in near_repeats(spark.createDataFrame(table[::-1], schema), "kind").collect()}
     assert again == got
     assert near_repeats(spark.createDataFrame([], schema), "kind").count() == 0
+
+
+@pytest.mark.parametrize("at_once", [1 << 20, 1000])
+def test_dealt_days_are_counted_without_a_row_for_each_event(monkeypatch, at_once):
+    """A tile yields one row a deal, with the pairs of its own cells, whose neighbours reach into other tiles."""
+    monkeypatch.setattr(steps, "AT_ONCE", at_once)
+    draw, side = random.Random(5), steps.TILE
+    cells = [(-side, -1), (-side, 0), (-side + 1, -1), (-side + 1, 0), (-1, side - 1), (-1, side), (0, side - 2), (0, side - 1), (-5, 3)]
+    events = [draw.randrange(1, 40) for _ in cells]
+    days, sizes, total = [3, 4, 9, 30, 31, 60], [], sum(events)
+    for _ in days[1:]:
+        sizes.append(draw.randrange(1, total // len(days)))
+    sizes.append(total - sum(sizes))
+    first = np.cumsum(events) - events
+    lat, lon = zip(*cells, strict=True)
+    tile = {"series": 17, "tile_lat": -1, "tile_lon": 0, "deal": 4, "last": 9, "total": total, "lat": lat, "lon": lon, "first": first, "events": events, "days": days, "sizes": sizes}
+    got = pd.concat(steps._count_dealt_pairs(7, 1234)([pd.DataFrame([tile])]))
+    assert list(got["deal"]) == list(range(4, 10))
+
+    own = pd.util.hash_array(np.array([17], "uint64"))
+    where, calendar = np.repeat(np.arange(len(cells)), events), np.repeat(days, sizes)
+    for deal, pairs in zip(got["deal"], got["pairs"], strict=True):
+        key = pd.util.hash_array(own ^ np.uint64((1234 << 32) + deal))
+        day = calendar[shuffled_places(np.arange(total), np.full(total, total), np.repeat(key, total))]
+        want = 0
+        for (a, x), (b, y) in combinations(zip(where, day, strict=True), 2):
+            (up, along), (up_b, along_b) = sorted((cells[a], cells[b]))
+            counted_here = -side <= up < 0 and 0 <= along < side  # a pair belongs to the tile of its first cell
+            want += counted_here and up_b - up <= 1 and abs(along_b - along) <= 1 and abs(int(x) - int(y)) <= 7
+        assert pairs == want
