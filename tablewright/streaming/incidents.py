@@ -35,15 +35,18 @@ BATCH_COL = "batch_id"
 
 
 def read_incident_stream(
-    spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int | None = 1
 ) -> DataFrame:
-    """The incident files landing in ``source_dir``, oldest first, ``files_per_batch`` per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .parquet(source_dir)
-    )
+    """The incident files landing in ``source_dir``, oldest first, ``files_per_batch`` per micro-batch.
+
+    With None, a micro-batch takes all files that have landed.  Use it where an
+    arrival has many files: each micro-batch has a cost of its own, and a merge
+    may rewrite the whole report table.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def _run(
