@@ -6,9 +6,12 @@ import os
 import random
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablewright.functions.text import normalize_text
+from tablewright.operators import density
 from tablewright.operators.density import density_clusters
 from tablewright.streaming import alerts
 from tablewright.streaming.incidents import read_incident_stream
@@ -102,3 +105,18 @@ def test_density_clusters_equal_all_pairs(spark, centre):
     want = _clusters(rows, 8)
     assert got == want and (len({c for c, _ in want.values()}) > 3 or centre[0] < -89)
     assert density_clusters(df.where("report_id > 899")).count() == 0
+
+
+@pytest.mark.parametrize(("lat", "spread"), [(38.5, 0.002), (-90.0, 60.0)])
+def test_crowded_places_are_counted_without_comparing_all(monkeypatch, lat, spread):
+    draw = np.random.default_rng(4)
+    phi, lam = np.radians(lat + np.abs(draw.normal(0, 0.002, 6000))), np.radians(draw.normal(0, spread, 6000))
+    plane = density._Plane(pa.table({"phi": phi, "lam": lam}), 250)
+    every, rows = np.arange(6000), draw.integers(1, 4, 6000)
+    counts = np.concatenate([plane.near(every[k : k + 500, None], every[None, :]) @ rows for k in range(0, 6000, 500)])
+    compared, near = [], plane.near
+    monkeypatch.setattr(density, "PAIRS", 20_000)
+    monkeypatch.setattr(plane, "near", lambda a, b: compared.append(np.broadcast(a, b).size) or near(a, b))
+    for enough in (1, int(np.median(counts)), int(counts.max()), int(counts.max()) + 1):
+        assert (plane.have_near(every, every, rows, enough) == (counts >= enough)).all()
+    assert sum(compared) < 6000 * 6000 / 20
