@@ -35,7 +35,8 @@ def _normal_form_function():
             text = space_run.sub(" ", text).strip().upper()
             return text or None
 
-        return pd.Series([one(v) if isinstance(v, str) else None for v in values], index=values.index, dtype=object)
+        forms = {v: one(v) if isinstance(v, str) else None for v in values.unique()}  # few differ in a log
+        return pd.Series([forms.get(v) for v in values], index=values.index, dtype=object)
 
     return normal_form
 

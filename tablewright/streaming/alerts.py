@@ -12,9 +12,10 @@ change an alert.  The log must be read in the order of arrival.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Iterator
-from math import sqrt
 
+import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,7 @@ DAYS, LEAST = 28, 3
 GROUPS = 32
 
 _PER_DAY = 24 // WINDOW_HOURS
+_WINDOW = ["beat", "description", "window"]
 _FOUND = "beat string, description string, window long, reports long, baseline double, raised long"
 _RAISED = "beat string, description string, window_start timestamp, reports long, baseline double, raised_at timestamp"
 
@@ -47,37 +49,47 @@ def timely_reports(log: DataFrame) -> DataFrame:
     return rows.select("beat", "description", F.expr(f"seconds div {WINDOW_HOURS * 3600}").alias("window"), "report_id", "received")
 
 
-def is_unusual(reports: int, baseline: float) -> bool:
-    return reports >= LEAST and reports > baseline + 3 * sqrt(baseline)
+def is_unusual(reports: pd.Series, baseline: np.ndarray) -> pd.Series:
+    return (reports >= LEAST) & (reports > baseline + 3 * np.sqrt(baseline))
 
 
 def _count(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Alerts of one group's new rows, and a row without a beat for the first day seen, when it changes."""
     kept = json.loads(state.get[0]) if state.exists else {"first": None, "counts": [], "open": []}
-    counts = {(beat, text): dict(map(tuple, windows)) for beat, text, windows in kept["counts"]}
-    seen = {(beat, text, window): set(ids) for beat, text, window, ids in kept["open"]}
     rows = pd.concat(list(frames)).sort_values(["received", "report_id"])
-    alerts = []
-    for beat, text, window, report, received in rows[["beat", "description", "window", "report_id", "received"]].itertuples(index=False, name=None):
-        ids = seen.setdefault((beat, text, window), set())
-        if report in ids:
-            continue
-        ids.add(report)
-        windows = counts.setdefault((beat, text), {})
-        windows[window] = len(ids)
-        baseline = sum(windows.get(window - _PER_DAY * day, 0) for day in range(1, DAYS + 1)) / DAYS
-        if is_unusual(len(ids), baseline) and not is_unusual(len(ids) - 1, baseline):
-            alerts.append((beat, text, window, len(ids), baseline, received))
-    first = int(rows["window"].min()) // _PER_DAY * _PER_DAY
+    first, latest = int(rows["window"].min()) // _PER_DAY * _PER_DAY, int(rows["received"].max())
+    counts = pd.DataFrame([(beat, text, w, n) for beat, text, windows in kept["counts"] for w, n in windows], columns=[*_WINDOW, "reports"])
+    seen = pd.DataFrame([(*window, report) for *window, ids in kept["open"] for report in ids], columns=[*_WINDOW, "report_id"])
+
+    # One number for each window of a beat and description; those of the days before are a fixed step below it.
+    parts = pd.concat([counts, seen, rows], keys=["counts", "seen", "rows"])
+    parts["key"] = parts.groupby(["beat", "description"], sort=False).ngroup().astype("int64") * (1 << 32) + parts["window"].astype("int64")
+    counts = parts.loc["counts"].set_index("key")["reports"].astype("int64") if kept["counts"] else pd.Series(dtype="int64")
+    reports = parts.loc[parts.index.get_level_values(0) != "counts"].drop_duplicates(["key", "report_id"])
+    new = reports[reports.index.get_level_values(0) == "rows"]
+    totals = pd.concat([counts, new.groupby("key").size()]).groupby(level=0).sum()
+
+    new = new.assign(reports=counts.reindex(new["key"]).fillna(0).to_numpy().astype("int64") + new.groupby("key").cumcount() + 1)
+    due = new[new["reports"] >= LEAST]
+    # Rows arrive within half a day, so the days before are complete.
+    before = sum(totals.reindex(due["key"] - _PER_DAY * day).fillna(0).to_numpy() for day in range(1, DAYS + 1)) / DAYS
+    due = due.assign(baseline=before)[is_unusual(due["reports"], before) & ~is_unusual(due["reports"] - 1, before)]
+    alerts = list(due[[*_WINDOW, "reports", "baseline", "received"]].itertuples(index=False, name=None))
     if kept["first"] is None or first < kept["first"]:
         kept["first"] = first
         alerts.append((None, None, first, 0, 0.0, 0))
+
     # Later rows arrive later; a day is left for files that are slightly out of order.
-    now = int(rows["received"].max()) // (WINDOW_HOURS * 3_600_000_000)
+    now = latest // (WINDOW_HOURS * 3_600_000_000)
     closed, old = now - LATEST_HOURS // WINDOW_HOURS - 1 - _PER_DAY, now - (DAYS + 2) * _PER_DAY
-    recent = [(*key, [(w, n) for w, n in windows.items() if w >= old]) for key, windows in counts.items()]
-    kept["counts"] = [group for group in recent if group[2]]
-    kept["open"] = [(*key, list(ids)) for key, ids in seen.items() if key[2] >= closed]
+    named = parts.drop_duplicates("key").set_index("key")[_WINDOW]
+    recent, open_ = defaultdict(list), defaultdict(list)
+    numbers = named.join(totals.rename("reports"), how="inner")
+    for beat, text, window, n in numbers[numbers["window"] >= old].itertuples(index=False, name=None):
+        recent[beat, text].append((window, int(n)))
+    for *window, report in reports.loc[reports["window"] >= closed, [*_WINDOW, "report_id"]].itertuples(index=False, name=None):
+        open_[tuple(window)].append(int(report))
+    kept["counts"], kept["open"] = ([(*key, values) for key, values in x.items()] for x in (recent, open_))
     state.update((json.dumps(kept),))
     yield pd.DataFrame(alerts, columns=[c.split()[0] for c in _FOUND.split(", ")])
 
