@@ -8,7 +8,8 @@ resumes where it stopped: no row is counted twice or missed.
 
 No watermark is set: late rows are counted like any other.  The price is
 state that grows with the number of groups (descriptions, hours, distinct
-rows); on a cluster use the RocksDB state store provider.
+rows).  The keys of validated rows are kept on disk; for other large state use
+the RocksDB state store provider on a cluster.
 
 Results are written with ``foreachBatch`` in ways that make a replayed batch
 harmless: aggregate results overwrite the result table as a whole (they are
@@ -32,6 +33,10 @@ from tablewright.plans import incidents
 from tablewright.session import remove_own_folder
 
 BATCH_COL = "batch_id"
+#: Rows equal in these are copies.
+ROW_KEY = ["report_id", "received_at"]
+#: Keeps state that grows with the log on disk instead of in memory.
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_incident_stream(
@@ -50,7 +55,12 @@ def read_incident_stream(
 
 
 def _run(
-    spark: SparkSession, writer, checkpoint: str, every: str | None = None, state_partitions: int | None = None
+    spark: SparkSession,
+    writer,
+    checkpoint: str,
+    every: str | None = None,
+    state_partitions: int | None = None,
+    settings: dict[str, str] | None = None,
 ) -> StreamingQuery | None:
     """Start the query on ``checkpoint``.
 
@@ -63,11 +73,15 @@ def _run(
     ``state_partitions`` sets the number of state-store partitions of a new
     checkpoint (Spark records it there and keeps it on restart); small state,
     such as one row per hour, needs few.  Otherwise the session's
-    ``spark.sql.shuffle.partitions`` is used.
+    ``spark.sql.shuffle.partitions`` is used.  ``settings`` are further session
+    settings that hold for this query only.
     """
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every is not None else writer.trigger(availableNow=True)
-    query: StreamingQuery = _start(spark, writer, state_partitions)
+    settings = dict(settings or {})
+    if state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(int(state_partitions))
+    query: StreamingQuery = _start(spark, writer, settings)
     if every is not None:
         return query
     query.awaitTermination()
@@ -78,18 +92,16 @@ def _run(
     return None
 
 
-def _start(spark: SparkSession, writer, state_partitions: int | None) -> StreamingQuery:
-    if state_partitions is None:
-        return writer.start()
-    conf = spark.conf
-    key = "spark.sql.shuffle.partitions"
-    before = conf.get(key)
-    conf.set(key, str(int(state_partitions)))
+def _start(spark: SparkSession, writer, settings: dict[str, str]) -> StreamingQuery:
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         # The query copies the session's settings when it starts.
         return writer.start()
     finally:
-        conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def _log_progress(progress) -> None:
@@ -224,10 +236,10 @@ def validate_reports(
 
     Row checks (time text, description) come first and need no state.  A row
     passing them is ``ok`` the first time its exact content is seen and
-    ``repeat`` afterwards.  Spark's streaming ``dropDuplicates`` keeps the seen
-    rows in the state store and emits each distinct row once, in the batch where
+    ``repeat`` afterwards.  Spark's streaming ``dropDuplicates`` keeps the keys of
+    seen rows in the state store, on disk, and emits each once, in the batch where
     it first arrives; the stream carries those first sightings next to the raw
-    rows, and each batch turns them into statuses with two small aggregations.
+    rows, and each batch turns both into statuses with one aggregation.
     Each batch's output goes to ``batch_id`` partitions of the two tables, which
     a replayed batch replaces.
     """
@@ -235,20 +247,20 @@ def validate_reports(
     checked = stream.withColumn("_failure", quality.first_failure())
     firsts = (
         checked.where(F.col("_failure").isNull())
-        .drop("_failure")
-        .dropDuplicates(["report_id", "received_at"])  # rows equal in both are copies
+        .select(*ROW_KEY)
+        .dropDuplicates(ROW_KEY)
         .withColumn("_first", F.lit(True))
     )
     combined = checked.withColumn("_first", F.lit(False)).unionByName(firsts, allowMissingColumns=True)
 
     def write_statuses(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        copies = count_copies(batch, columns).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            clean, failed = batch_statuses(batch, columns)
+            clean, failed = batch_statuses(copies, columns)
             _write_batch(clean, clean_path, batch_id)
             _write_batch(failed, quarantine_path, batch_id)
         finally:
-            batch.unpersist()
+            copies.unpersist()
 
     return _run(
         stream.sparkSession,
@@ -256,27 +268,27 @@ def validate_reports(
         checkpoint,
         every,
         state_partitions,
+        {"spark.sql.streaming.stateStore.providerClass": STATE_ON_DISK},
     )
 
 
-def batch_statuses(batch: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, failing rows with ``status``) of one micro-batch.
+def count_copies(batch: DataFrame, columns: list[str]) -> DataFrame:
+    """Each distinct row of a micro-batch with its number of ``_copies`` and whether it is ``_new``.
 
     ``batch`` holds the raw rows (``_first`` false, ``_failure`` set by the row
-    checks) and the rows first seen in this batch (``_first`` true).
+    checks) and the keys first seen in this batch (``_first`` true).
     """
-    rows = batch.where(~F.col("_first"))
-    failed = rows.where(F.col("_failure").isNotNull()).select(*columns, F.col("_failure").alias("status"))
-    groups = rows.where(F.col("_failure").isNull()).groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    new = batch.where(F.col("_first")).select(*columns, F.lit(1).alias("_new"))
-    same = [groups[c].eqNullSafe(new[c]) for c in columns]
-    joined = groups.join(new, same, "left").select(*[groups[c] for c in columns], "_copies", "_new")
-    clean = joined.where(F.col("_new") == 1).select(*columns)
-    extra = joined.select(*columns, (F.col("_copies") - F.coalesce(F.col("_new"), F.lit(0))).alias("_extra"))
-    repeats = quality.expand_counts(extra.where(F.col("_extra") > 0), "_extra", columns).withColumn(
-        "status", F.lit("repeat")
-    )
-    return clean, failed.unionByName(repeats)
+    others = [F.any_value(c, F.lit(True)).alias(c) for c in columns if c not in ROW_KEY]
+    counts = [F.count_if(~F.col("_first")).alias("_copies"), F.max("_first").alias("_new")]
+    return batch.groupBy(*ROW_KEY, "_failure").agg(*others, *counts)
+
+
+def batch_statuses(copies: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(clean rows, failing rows with ``status``) of one micro-batch, from its ``count_copies``."""
+    clean = copies.where("_new").select(*columns)
+    extra = copies.withColumn("_extra", F.col("_copies") - F.col("_new").cast("long"))
+    failed = extra.withColumn("status", F.coalesce("_failure", F.lit("repeat"))).where(F.col("_extra") > 0)
+    return clean, quality.expand_counts(failed, "_extra", [*columns, "status"])
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:

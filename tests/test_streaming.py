@@ -110,3 +110,11 @@ def test_state_partitions_apply_to_the_query_only(spark, scratch_dir):
     _same(spark.read.parquet(out), counting.count_by_hour(log))
     state = os.path.join(ck, "state", "0")
     assert sorted(p for p in os.listdir(state) if p.isdigit()) == ["0", "1"]
+
+
+def test_validated_keys_are_kept_on_disk(spark, scratch_dir):
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    clean, failed, ck = (os.path.join(scratch_dir, n) for n in ("clean", "quarantine", "ck"))
+    _run_twice(spark, scratch_dir, lambda s: streams.validate_reports(s, clean, failed, ck, state_partitions=1))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+    assert any(name.endswith((".zip", ".changelog")) for name in os.listdir(os.path.join(ck, "state", "0", "0")))
