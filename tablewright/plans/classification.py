@@ -273,16 +273,17 @@ def encode_split(
     return Prepared(train, test, encoder, max_bins, key, label)
 
 
-#: Partitions that models are fitted on.  Seeded fits depend on how rows are laid
-#: out, so the number is fixed; raise it for tables whose partitions grow too large.
-FIT_PARTITIONS = 16
+#: Partitions that models are fitted on, at least, and the most rows of one, about.
+#: Seeded fits depend on how rows are laid out, so the number follows from the rows alone.
+FIT_PARTITIONS, FIT_ROWS = 16, 500_000
 
 
-def spread_by_key(df: DataFrame, key: str, partitions: int = FIT_PARTITIONS) -> DataFrame:
+def spread_by_key(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """Rows partitioned and sorted by key, whatever layout they were stored in.
 
     Every run then fits on the same layout, so seeded fits repeat.
     """
+    partitions = partitions or max(FIT_PARTITIONS, -(-df.count() // FIT_ROWS))
     return df.repartition(partitions, key).sortWithinPartitions(key)
 
 

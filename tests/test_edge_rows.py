@@ -61,6 +61,13 @@ def test_rows_to_fit_have_one_layout_however_they_were_stored(spark, data_dir):
     assert one == eight
 
 
+def test_partitions_to_fit_grow_with_the_rows(spark, monkeypatch):
+    rows = spark.range(4000).withColumnRenamed("id", "row_id")
+    assert classification.spread_by_key(rows, "row_id").rdd.getNumPartitions() == 16
+    monkeypatch.setattr(classification, "FIT_ROWS", 100)
+    assert classification.spread_by_key(rows, "row_id").rdd.getNumPartitions() == 40
+
+
 def test_current_rows_need_one_exchange(spark):
     df = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "c")], "report_id long, received_at int, v string")
     current = versions.latest_versions(df, versions_col=None)
