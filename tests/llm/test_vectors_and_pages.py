@@ -5,7 +5,7 @@ import time
 import numpy as np
 
 from tablewright.llm.page_text import extract_text, page_to_text
-from tablewright.llm.similar_vectors import similar_vectors
+from tablewright.llm.similar_vectors import _tiles, similar_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -42,6 +42,13 @@ def test_vectors_of_every_length_are_linked(spark):
     assert [found[i] for i in range(12)] == [(1, 0), (1, 0), (0, 2), (0, 3), (2, 4), (2, 4), (2, 4), (0, 7), (1, 8), (1, 8), (1, 10), (1, 10)]
 
 
+def test_a_block_is_sent_once_for_each_tile_it_meets(spark):
+    every = {(a, b) for a in range(36) for b in range(a, 36)}
+    sent = _tiles(spark.createDataFrame(sorted(every), "a long, b long"), 3).collect()
+    assert {(r.block, b) for r in sent for b in r.partners} == every and sum(len(r.partners) for r in sent) == len(every)
+    assert len(sent) == 36 * 12
+
+
 def test_layout_of_a_page():
     html = """<title>no</title><h1>Head</h1><p>One <b>two</b>three<p>Four<br>five
       <ul><li>a<li>b<ol><li>c<li>d</ol><li>e</ul>tail<div hidden>no</div><div style="display: none">no</div>
