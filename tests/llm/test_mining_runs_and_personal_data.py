@@ -7,7 +7,7 @@ import re
 import numpy as np
 
 from tablewright.llm import queries
-from tablewright.llm.hard_negatives import mine_hard_negatives
+from tablewright.llm.hard_negatives import _Best, mine_hard_negatives, summarize
 from tablewright.llm.periodic_runs import periodic_runs
 from tablewright.llm.personal_data import find_personal_data, personal_data
 from tests.llm.rows import documents, frame
@@ -41,6 +41,15 @@ def test_hard_negatives_equal_a_plain_search(spark):
     assert sorted(map(tuple, got.collect())) == want and len(want) > 1000
 
 
+def test_an_anchor_is_compared_once_for_all_its_limits():
+    rows = {"id": np.arange(6), "label": np.ones(6, np.int64), "vectors": np.arange(6)[:, None] * np.ones((1, 2), np.int64)}
+    anchors = {"id": np.array([9, 9]), "label": np.zeros(2, np.int64), "vectors": np.ones((2, 2), np.int64), "low": np.array([0, 2]), "high": np.array([4, 8])}
+    best = _Best(anchors | {"summaries": summarize(np.ones((2, 2)))}, 2, own_label=False)
+    best.meet(rows | {"summaries": summarize(rows["vectors"].astype(float))})
+    assert len(best.distinct["id"]) == 1
+    assert best.ids.tolist() == [[2, 1], [4, 3]] and best.scores.tolist() == [[4, 2], [8, 6]]
+
+
 def test_hard_negatives_of_nothing(spark):
     schema = "vec_id long, embedding array<float>, label int"
     for rows in ([], [(1, None, None)], [(10, [1.0], 1)]):
