@@ -45,11 +45,12 @@ def merge_latest(target: DataFrame, batch: DataFrame, key: str = "report_id", or
     """
     columns = target.columns
     incoming = latest_versions(batch.select(*columns), key, order, versions_col=None)
-    t = target.select(key, F.struct(*columns).alias("_t"))
-    b = incoming.select(key, F.struct(*columns).alias("_b"))
+    rest = F.struct(*(c for c in columns if c != key))
+    t = target.select(key, rest.alias("_t"))
+    b = incoming.select(key, rest.alias("_b"))
     merged = t.join(b, key, "full_outer")
     take_batch = F.col("_t").isNull() | (
         F.col("_b").isNotNull() & (F.col(f"_b.{order}") > F.col(f"_t.{order}"))
     )
     chosen = F.when(take_batch, F.col("_b")).otherwise(F.col("_t"))
-    return merged.select(chosen.alias("_row")).select(*[F.col(f"_row.{c}").alias(c) for c in columns])
+    return merged.select(key, chosen.alias("_row")).select(*[F.col(c if c == key else f"_row.{c}").alias(c) for c in columns])

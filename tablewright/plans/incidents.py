@@ -402,7 +402,7 @@ def read_report_table(spark: SparkSession, path: str, schema: StructType | None
 def store_report_table(df: DataFrame, path: str, buckets: int = REPORT_BUCKETS) -> None:
     """Write a report table (one row per report_id) partitioned by report bucket, replacing it."""
     rows = _with_bucket(df.select(*INCIDENT_COLUMNS), buckets).withColumn(VERSION_COL, F.lit(0))
-    rows.write.mode("overwrite").partitionBy(BUCKET_COL, VERSION_COL).parquet(path)
+    rows.write.mode("overwrite").option("compression", "zstd").partitionBy(BUCKET_COL, VERSION_COL).parquet(path)
 
 
 def upsert_reports(spark: SparkSession, path: str, batch: DataFrame, buckets: int = REPORT_BUCKETS) -> dict[int, str]:
@@ -433,6 +433,7 @@ def upsert_reports(spark: SparkSession, path: str, batch: DataFrame, buckets: in
             .withColumn(VERSION_COL, F.lit(version))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
+            .option("compression", "zstd")
             .partitionBy(BUCKET_COL, VERSION_COL)
             .parquet(path)
         )

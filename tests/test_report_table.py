@@ -57,3 +57,11 @@ def test_streamed_merges_leave_two_versions_of_a_bucket(spark, scratch_dir):
     assert len(glob.glob(f"{path}/{jobs.BUCKET_COL}=0/{jobs.VERSION_COL}=*")) == 2
     got = jobs.read_report_table(spark, path).select("report_id", "crimedescr").orderBy("report_id").collect()
     assert [tuple(r) for r in got] == [(1, "DAY 5"), (2, "DAY 5")]
+
+
+def test_every_version_is_stored_densely_packed(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "reports")
+    jobs.store_report_table(_reports(spark, range(40), 1, "THEFT"), path, buckets=2)
+    jobs.upsert_reports(spark, path, _reports(spark, range(20, 60), 2, "BURGLARY"), buckets=2)
+    files = glob.glob(f"{path}/*/*/*.parquet")
+    assert len(files) >= 4 and all(".zstd." in f for f in files)
