@@ -194,6 +194,14 @@ def test_text_scores_depend_on_the_word_before(spark, rows):
     assert got[1] > got[2] + 3
 
 
+def test_a_fitted_word_model_leaves_only_its_own_tables(spark):
+    tables = os.path.join(spark.conf.get("spark.checkpoint.dir"), "tablewright")
+    before = set(os.listdir(tables)) if os.path.isdir(tables) else set()
+    model = word_model.fit_word_model(frame(spark))
+    read = {os.path.basename(os.path.dirname(f)) for f in [*model.words.inputFiles(), *model.pairs.inputFiles()]}
+    assert set(os.listdir(tables)) - before == read
+
+
 def test_seating_follows_the_restaurant():
     customers, weight = np.full(4000, 50), np.full(4000, 2.0)
     tables = word_model.seat(customers, weight, 0.5, np.arange(4000, dtype=np.uint64))
