@@ -202,6 +202,14 @@ def test_a_fitted_word_model_leaves_only_its_own_tables(spark):
     assert set(os.listdir(tables)) - before == read
 
 
+def test_copies_of_a_text_are_each_scored_alike(spark):
+    line = "the same closing line stands below many texts"
+    docs = frame(spark, [(1, line, None), (1, line, None), (1, "other", None), (2, line, None), (None, line, None), (None, None, None)])
+    got = word_model.score_texts(docs, word_model.fit_word_model(docs)).collect()
+    alike = [(r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in got if r.n_tokens == 9]
+    assert len(got) == 6 and len(alike) == 4 and len(set(alike)) == 1
+
+
 def test_seating_follows_the_restaurant():
     customers, weight = np.full(4000, 50), np.full(4000, 2.0)
     tables = word_model.seat(customers, weight, 0.5, np.arange(4000, dtype=np.uint64))
